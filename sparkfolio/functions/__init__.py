@@ -18,6 +18,7 @@ from sparkfolio.functions.numeric import (
     safe_ratio,
 )
 from sparkfolio.functions.text import (
+    PERCENT_PATTERN,
     clean_code,
     code_point_length,
     contains_any_ci,
@@ -31,5 +32,5 @@ __all__ = [
     "shift_period", "summer_month_name", "as_decimal", "div_round",
     "floor_to_multiple", "round_half_even_int", "round_half_up",
     "round_to_multiple", "safe_ratio", "clean_code", "code_point_length",
-    "contains_any_ci", "is_not_applicable", "label_bands", "parse_percent",
+    "contains_any_ci", "is_not_applicable", "label_bands", "parse_percent", "PERCENT_PATTERN",
 ]

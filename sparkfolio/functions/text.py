@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 
 def _col(c: Column | str) -> Column:
@@ -38,11 +39,12 @@ def clean_code(c: Column | str, width: int = 3) -> Column:
 PERCENT_PATTERN = r"^\s*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+))\s*%\s*$"
 
 
-def parse_percent(c: Column | str) -> Column:
-    """'41.27%' -> 41.27 as a double; anything else ('N/a', '', NULL) -> NULL."""
+def parse_percent(c: Column | str, dtype: str | DataType = "double") -> Column:
+    """'41.27%' -> 41.27 (a double unless ``dtype`` says otherwise); anything else
+    ('N/a', '', NULL, or a number too large for ``dtype``) -> NULL."""
     text = _col(c)
     matched = F.regexp_extract(text, PERCENT_PATTERN, 1)
-    return F.when(text.rlike(PERCENT_PATTERN), matched.cast("double"))
+    return F.when(text.rlike(PERCENT_PATTERN), matched.try_cast(dtype))
 
 
 def is_not_applicable(c: Column | str) -> Column:
