@@ -41,7 +41,8 @@ from sparkfolio.operators import (
     value_per_entity,
 )
 from sparkfolio.plans.sqltext import month, rounded_ratio, week
-from sparkfolio.sources import read_table
+from sparkfolio.sources import TableStore, read_table
+from sparkfolio.sources.schemas import DELIVERY_TABLES
 
 MONEY = DecimalType(38, 2)
 
@@ -532,3 +533,61 @@ def hot_users_approx(orders: DataFrame, support: float = 0.01,
 def delivery_hot_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate list of the users with the most order lines."""
     return hot_users_approx(read_table(spark, data_dir, "meal_orders"))
+
+
+# -- loading and the whole job ------------------------------------------------------------------
+
+def load_tables(spark: SparkSession, data_dir: str, store: TableStore) -> DataFrame:
+    """Read meals, meal_orders and meal_stock with declared types and store each unchanged.
+
+    Every column is read and written, so a value that does not fit its type
+    fails the load.  Returns table_name and row_count counted from the stored copies.
+    """
+    out = None
+    for spec in DELIVERY_TABLES:
+        stored = store.save(read_table(spark, data_dir, spec, strict=True), spec.name)
+        row = stored.agg(F.lit(spec.name).alias("table_name"), F.count(F.lit(1)).alias("row_count"))
+        out = row if out is None else out.unionByName(row)
+    return out
+
+
+def delivery_load_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the three delivery sources with declared types and store them as tables."""
+    return load_tables(spark, data_dir, TableStore.for_session(spark, "delivery"))
+
+
+LOAD_TABLES_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}"
+    for t in ("meals", "meal_orders", "meal_stock"))
+
+
+def kpi_report(spark: SparkSession, data_dir: str, store: TableStore) -> DataFrame:
+    """Whole delivery-metrics job: load the sources, compute the nine KPIs, store each one.
+
+    The KPIs read the stored copies, so all nine describe exactly the loaded
+    data.  Returns one row per stored KPI table with its row count.
+    """
+    load_tables(spark, data_dir, store).collect()
+    meals, orders, stock = (store.load(s.name, s.schema) for s in DELIVERY_TABLES)
+    results = {
+        "monthly_profit": profit(meals, orders, stock, "month", "delivr_month"),
+        "registrations": registrations(orders),
+        "mau_growth": growth(orders, "user_id"),
+        "order_growth": growth(orders, "order_id"),
+        "retention": monthly_retention(orders),
+        "weekly_arpu": arpu(meals, orders, "week", "delivr_week"),
+        "revenue_histogram": revenue_histogram(meals, orders),
+        "order_buckets": order_buckets(orders),
+        "revenue_iqr": revenue_iqr(meals, orders),
+    }
+    out = None
+    for name, df in results.items():
+        stored = store.save(df, f"kpi_{name}")
+        row = stored.agg(F.lit(name).alias("kpi"), F.count(F.lit(1)).alias("rows"))
+        out = row if out is None else out.unionByName(row)
+    return out
+
+
+def delivery_kpi_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole delivery-metrics job: load, compute the nine KPI results and store each one."""
+    return kpi_report(spark, data_dir, TableStore.for_session(spark, "delivery"))

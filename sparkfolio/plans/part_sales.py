@@ -36,14 +36,27 @@ def net_amount(sales: DataFrame, keys: list[Column], out: str = "net_revenue") -
         money_sum(F.col("total") * (F.lit(1) - F.col("payment_fee"))).alias(out))
 
 
+def wholesale_groups(sales: DataFrame) -> DataFrame:
+    """Wholesale net revenue per product line, summer month name and warehouse, unsorted.
+
+    Works on batch and streaming DataFrames alike; only ``client_type`` equal
+    to ``Wholesale`` exactly counts, and months other than June to August (or
+    a NULL date) give a NULL month.
+    """
+    wholesale = sales.where(F.col("client_type") == WHOLESALE)
+    return net_amount(wholesale, [F.col("product_line"), summer_month_name("date").alias("month"),
+                                  F.col("warehouse")])
+
+
+def report_order(df: DataFrame) -> DataFrame:
+    """Product line, then month name as text (NULL last), then revenue descending."""
+    return df.orderBy(F.asc_nulls_last("product_line"), F.asc_nulls_last("month"),
+                      F.desc_nulls_first("net_revenue"), F.asc_nulls_last("warehouse"))
+
+
 def wholesale_net_revenue(sales: DataFrame) -> DataFrame:
     """Wholesale net revenue after fees per product line, summer month name and warehouse."""
-    wholesale = sales.where(F.col("client_type") == WHOLESALE)
-    return (net_amount(wholesale, [F.col("product_line"),
-                                   summer_month_name("date").alias("month"),
-                                   F.col("warehouse")])
-            .orderBy(F.asc_nulls_last("product_line"), F.asc_nulls_last("month"),
-                     F.desc_nulls_first("net_revenue"), F.asc_nulls_last("warehouse")))
+    return report_order(wholesale_groups(sales))
 
 
 def moto_wholesale_net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

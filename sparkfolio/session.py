@@ -52,13 +52,18 @@ def shared_dir(spark: SparkSession, required: bool = True) -> str | None:
 
     Stored tables, stream checkpoints and lineage cuts live below it, so they
     survive the loss of any executor.  The value is read from the session;
-    this library never invents a machine-local folder.
+    when the cluster names no checkpoint folder, the session's table
+    warehouse (``spark.sql.warehouse.dir``, shared storage on a cluster) is
+    used instead.  This library never invents a machine-local folder.
     """
     directory = spark.sparkContext.getCheckpointDir()
     if not directory:
         directory = spark.conf.get("spark.checkpoint.dir", None)
     if not directory:
         directory = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not directory:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        directory = join_path(warehouse, "sparkfolio") if warehouse else None
     if not directory and required:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; name a shared folder for stored "
