@@ -119,3 +119,14 @@ def assert_same(df, con, sql, ordered: bool = False, rel: float = 1e-9):
         got, want = sorted(got, key=_key), sorted(want, key=_key)
     for g, w in zip(got, want):
         assert all(_close(x, y, rel) for x, y in zip(g, w)), (g, w)
+
+
+def make_df(spark, rows, schema):
+    """A small DataFrame built by a test (values are made up for the test)."""
+    return spark.createDataFrame(rows, schema)
+
+
+def sql_cases(module, pairs, dirs=("sf0.001", "odd")):
+    """(data folder key, query name, function, sql) combinations for parametrized tests."""
+    return [(d, name, getattr(module, name), getattr(module, sql)) for d in dirs
+            for name, sql in pairs]
