@@ -4,19 +4,22 @@ Exact percentiles at scale
 --------------------------
 Spark's exact ``percentile`` merges every distinct value into one buffer in a
 single task.  :func:`exact_quantiles` avoids that: a mergeable
-Greenwald-Khanna sketch (``percentile_approx``) first brackets each target rank
-within a narrow value range, one pass counts the values below each bracket,
-and only the values inside a bracket - grouped by value, so ties collapse - are
-ranked in order.  A bracket holds about ``8 / accuracy`` of the data, so the
-ordered step is small whatever the table size; with fewer than
-``4 * accuracy`` values every value is a candidate and the answer is still exact.
-All three steps read the same input subplan, which Spark plans once and reuses.
+Greenwald-Khanna sketch (``percentile_approx``, rank error at most
+``N / accuracy``) first brackets each target rank within a narrow value range
+(``q +- 3 / accuracy``).  One distributed pass then counts the values below
+each bracket and groups the values inside it by value, so ties collapse; only
+those few groups are ranked in order, per quantile.  A bracket holds about
+``6 / accuracy`` of the data, so the ordered step stays small whatever the
+table size; with fewer than ``4 * accuracy`` values every value is a candidate
+and the answer is exact by construction.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from decimal import Decimal
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,8 +28,6 @@ from pyspark.sql.types import DecimalType
 from sparkfolio.functions import floor_to_multiple, round_to_multiple
 
 DEFAULT_ACCURACY = 10_000
-_WEIGHT = DecimalType(12, 10)
-_COUNT = DecimalType(20, 0)
 
 
 def histogram(df: DataFrame, value: str, width_exponent: int = 2, mode: str = "nearest",
@@ -52,76 +53,82 @@ def _bracket(q: float, accuracy: int) -> tuple[float, float]:
     return max(0.0, q - margin), min(1.0, q + margin)
 
 
+def _target_ranks(q: float, n: int, kind: str) -> tuple[int, int, Decimal]:
+    """1-based ranks to read and the interpolation weight, computed exactly."""
+    fq = Fraction(str(q))
+    if kind == "disc":
+        r = max(math.ceil(fq * n), 1)
+        return r, r, Decimal(0)
+    h = 1 + fq * (n - 1)
+    lo, hi = math.floor(h), math.ceil(h)
+    frac = h - lo
+    return lo, hi, Decimal(frac.numerator) / Decimal(frac.denominator)
+
+
 def exact_quantiles(df: DataFrame, value: str, qs: Sequence[float], kind: str = "cont",
                     accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
     """Exact percentiles of a column over its non-NULL values, as one row.
 
     ``kind="cont"`` interpolates linearly between the two nearest ranks
     (``percentile_cont``); ``kind="disc"`` returns the smallest observed value
-    whose cumulative share reaches q (``percentile_disc``).  Columns are
-    ``q0, q1, ...`` in the order of ``qs`` plus ``n``, the number of values;
-    with no values every quantile is NULL.
+    whose cumulative share reaches q (``percentile_disc``).  Columns are ``n``
+    (the number of values) and ``q0, q1, ...`` in the order of ``qs``; with no
+    values every quantile is NULL.
+
+    The value count and the bracket bounds (two numbers per quantile) are
+    fetched first; the returned DataFrame then reads the input once more.
     """
     if kind not in ("cont", "disc"):
         raise ValueError("kind is 'cont' or 'disc'")
+    vtype = df.schema[value].dataType
     vals = df.select(F.col(value).alias("_v")).where(F.col("_v").isNotNull())
     pcts: list[float] = []
     for q in qs:
         pcts.extend(_bracket(q, accuracy))
-    stats = vals.agg(F.count(F.lit(1)).alias("_n"),
-                     F.percentile_approx("_v", pcts, accuracy).alias("_b"))
-    small = F.col("_n") < 4 * accuracy
-    tagged = vals.crossJoin(F.broadcast(stats))
-
-    # Values strictly below each bracket.
-    below = tagged.agg(*[
-        F.count_if(~small & (F.col("_v") < F.col("_b")[2 * i])).alias(f"_below{i}")
-        for i in range(len(qs))])
-
-    # Candidate values inside each bracket, ties collapsed, ranked in value order.
-    inside = F.array(*[
-        F.when(small | F.col("_v").between(F.col("_b")[2 * i], F.col("_b")[2 * i + 1]),
-               F.lit(i)) for i in range(len(qs))])
-    cand = (tagged.select("_v", F.explode(F.array_compact(inside)).alias("_qi"))
-            .groupBy("_qi", "_v").agg(F.count(F.lit(1)).alias("_c")))
-    w = Window.partitionBy("_qi").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    cand = cand.withColumn("_cum", F.sum("_c").over(w))
-
-    # Target ranks (1-based) for each quantile; the interpolation weight is exact.
-    n = F.col("_n")
-    is_decimal = isinstance(df.schema[value].dataType, DecimalType)
-    per_q = []
-    for i, q in enumerate(qs):
-        if kind == "disc":
-            lo_rank = F.greatest(F.ceil(F.lit(q) * n), F.lit(1))
-            hi_rank, frac = lo_rank, F.lit(0)
+    head = vals.agg(F.count(F.lit(1)).alias("n"),
+                    F.percentile_approx("_v", pcts, accuracy).alias("b")).first()
+    n, bounds = head["n"], head["b"]
+    spark = df.sparkSession
+    if n == 0:
+        return spark.range(1).select(F.lit(0).cast("bigint").alias("n"), *[
+            F.lit(None).cast(vtype if kind == "disc" or isinstance(vtype, DecimalType)
+                             else "double").alias(f"q{i}") for i in range(len(qs))])
+    small = n < 4 * accuracy
+    v = F.col("_v")
+    entries = []
+    for i in range(len(qs)):
+        inside = F.struct(F.lit(i).alias("qi"), v.alias("v"))
+        if small:
+            entries.append(inside)
         else:
-            h = F.lit(1) + F.lit(Decimal(str(q))).cast(_WEIGHT) * (n - 1).cast(_COUNT)
-            lo_rank, hi_rank = F.floor(h), F.ceil(h)
-            frac = (h - F.floor(h)).cast(_WEIGHT)
-        per_q.append((i, lo_rank, hi_rank, frac))
-
-    ranks = stats.crossJoin(below).select(
-        "_n",
-        *[F.struct((lo - F.col(f"_below{i}")).alias("lo"), (hi - F.col(f"_below{i}")).alias("hi"),
-                   fr.alias("frac")).alias(f"_r{i}") for i, lo, hi, fr in per_q])
-    # For each quantile pick the first candidate whose cumulative count reaches each rank.
-    out = stats.select(F.col("_n").alias("n"))
-    for i, _, _, _ in per_q:
-        c = cand.where(F.col("_qi") == i).crossJoin(F.broadcast(ranks.select(f"_r{i}")))
-        lo_v = F.min(F.when(F.col("_cum") >= F.col(f"_r{i}.lo"), F.col("_v")))
-        hi_v = F.min(F.when(F.col("_cum") >= F.col(f"_r{i}.hi"), F.col("_v")))
+            lo, hi = F.lit(bounds[2 * i]), F.lit(bounds[2 * i + 1])
+            below = F.struct(F.lit(i).alias("qi"), F.lit(None).cast(vtype).alias("v"))
+            entries.append(F.when(v < lo, below).when(v <= hi, inside))
+    # Rows below a bracket collapse into one (qi, NULL) count; rows inside it
+    # are grouped by value, so ties collapse too.  Each row is read once.
+    counted = (vals.select(F.explode(F.array_compact(F.array(*entries))).alias("_e"))
+               .select("_e.qi", "_e.v")
+               .groupBy("qi", "v").agg(F.count(F.lit(1)).alias("_c")))
+    w = (Window.partitionBy("qi").orderBy(F.asc_nulls_first("v"))
+         .rowsBetween(Window.unboundedPreceding, 0))
+    ranked = counted.withColumn("_cum", F.sum("_c").over(w))
+    picks, outs = [], []
+    for i, q in enumerate(qs):
+        lo_rank, hi_rank, frac = _target_ranks(q, n, kind)
+        mine = F.col("qi") == i
+        picks.append(F.min(F.when(mine & (F.col("_cum") >= lo_rank), F.col("v"))).alias(f"_lo{i}"))
+        picks.append(F.min(F.when(mine & (F.col("_cum") >= hi_rank), F.col("v"))).alias(f"_hi{i}"))
+        lo_v, hi_v = F.col(f"_lo{i}"), F.col(f"_hi{i}")
         if kind == "disc":
-            pick = c.agg(lo_v.alias(f"q{i}"))
+            outs.append(lo_v.alias(f"q{i}"))
+            continue
+        if not isinstance(vtype, DecimalType):
+            lo_v, hi_v = lo_v.cast("double"), hi_v.cast("double")
+            weight = F.lit(float(frac))
         else:
-            lo, hi = F.col("_lo"), F.col("_hi")
-            if not is_decimal:
-                lo, hi = lo.cast("double"), hi.cast("double")
-            pick = (c.agg(lo_v.alias("_lo"), hi_v.alias("_hi"),
-                          F.first(F.col(f"_r{i}.frac")).alias("_f"))
-                    .select((lo + F.col("_f") * (hi - lo)).alias(f"q{i}")))
-        out = out.crossJoin(pick)
-    return out
+            weight = F.lit(frac)
+        outs.append((lo_v + weight * (hi_v - lo_v)).alias(f"q{i}"))
+    return ranked.agg(*picks).select(F.lit(n).cast("bigint").alias("n"), *outs)
 
 
 def within_band(df: DataFrame, value: str, lo: Column, hi: Column) -> DataFrame:
