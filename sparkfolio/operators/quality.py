@@ -28,24 +28,19 @@ def key_violations(df: DataFrame, table_name: str, key: str,
     """
     key_out = key_out or key
     k = F.col(key)
-    nulls = df.where(k.isNull()).select(
-        F.lit(table_name).alias("table_name"), k.alias(key_out), F.lit("null_key").alias("rule"))
+    # One pass over the rows: an array of the rules each row breaks, exploded.
+    rules = [F.when(k.isNull(), F.lit("null_key"))]
+    rules += [F.when(code_point_length(c) > limit, F.lit(f"too_long:{c}"))
+              for c, limit in max_lengths.items()]
+    per_row = (df.select(k.alias(key_out), F.array_compact(F.array(*rules)).alias("_rules"))
+               .where(F.size("_rules") > 0)
+               .select(F.lit(table_name).alias("table_name"), key_out,
+                       F.explode("_rules").alias("rule")))
     dups = (df.where(k.isNotNull()).groupBy(k.alias(key_out))
             .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
             .select(F.lit(table_name).alias("table_name"), key_out,
                     F.lit("duplicate_key").alias("rule")))
-    out = nulls.unionByName(dups)
-    if max_lengths:
-        # One pass over the table: an array of broken rules per row, exploded.
-        broken = F.array_compact(F.array(*[
-            F.when(code_point_length(c) > limit, F.lit(f"too_long:{c}"))
-            for c, limit in max_lengths.items()]))
-        long_rows = (df.select(k.alias(key_out), broken.alias("_rules"))
-                     .where(F.size("_rules") > 0)
-                     .select(F.lit(table_name).alias("table_name"), key_out,
-                             F.explode("_rules").alias("rule")))
-        out = out.unionByName(long_rows)
-    return out
+    return per_row.unionByName(dups)
 
 
 def repeated_rows(df: DataFrame, cols: Sequence[str] | None = None,

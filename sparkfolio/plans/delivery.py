@@ -543,10 +543,11 @@ def load_tables(spark: SparkSession, data_dir: str, store: TableStore) -> DataFr
     Every column is read and written, so a value that does not fit its type
     fails the load.  Returns table_name and row_count counted from the stored copies.
     """
+    stored = store.save_all({spec.name: read_table(spark, data_dir, spec, strict=True)
+                             for spec in DELIVERY_TABLES})
     out = None
-    for spec in DELIVERY_TABLES:
-        stored = store.save(read_table(spark, data_dir, spec, strict=True), spec.name)
-        row = stored.agg(F.lit(spec.name).alias("table_name"), F.count(F.lit(1)).alias("row_count"))
+    for name, df in stored.items():
+        row = df.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"))
         out = row if out is None else out.unionByName(row)
     return out
 
@@ -567,7 +568,7 @@ def kpi_report(spark: SparkSession, data_dir: str, store: TableStore) -> DataFra
     The KPIs read the stored copies, so all nine describe exactly the loaded
     data.  Returns one row per stored KPI table with its row count.
     """
-    load_tables(spark, data_dir, store).collect()
+    load_tables(spark, data_dir, store)
     meals, orders, stock = (store.load(s.name, s.schema) for s in DELIVERY_TABLES)
     results = {
         "monthly_profit": profit(meals, orders, stock, "month", "delivr_month"),
@@ -580,10 +581,10 @@ def kpi_report(spark: SparkSession, data_dir: str, store: TableStore) -> DataFra
         "order_buckets": order_buckets(orders),
         "revenue_iqr": revenue_iqr(meals, orders),
     }
+    stored = store.save_all({f"kpi_{name}": df for name, df in results.items()})
     out = None
-    for name, df in results.items():
-        stored = store.save(df, f"kpi_{name}")
-        row = stored.agg(F.lit(name).alias("kpi"), F.count(F.lit(1)).alias("rows"))
+    for name in results:
+        row = stored[f"kpi_{name}"].agg(F.lit(name).alias("kpi"), F.count(F.lit(1)).alias("rows"))
         out = row if out is None else out.unionByName(row)
     return out
 

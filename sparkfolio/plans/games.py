@@ -360,14 +360,13 @@ def golden_age_report(spark: SparkSession, data_dir: str, store: TableStore) ->
     """
     sales = read_table(spark, data_dir, "game_sales", strict=True)
     reviews = read_table(spark, data_dir, "game_reviews", strict=True)
-    store.save(top_critic_years(sales, reviews), "top_critic_years")
-    critic = store.save(top_critic_years_supported(sales, reviews),
-                        "top_critic_years_more_than_four_games")
-    user = store.save(top_user_years_supported(sales, reviews),
-                      "top_user_years_more_than_four_games")
-    critic = store.load("top_critic_years_more_than_four_games", critic.schema)
-    user = store.load("top_user_years_more_than_four_games", user.schema)
-    return consensus_sales(sales, consensus_years(critic, user))
+    stored = store.save_all({
+        "top_critic_years": top_critic_years(sales, reviews),
+        "top_critic_years_more_than_four_games": top_critic_years_supported(sales, reviews),
+        "top_user_years_more_than_four_games": top_user_years_supported(sales, reviews),
+    })
+    return consensus_sales(sales, consensus_years(stored["top_critic_years_more_than_four_games"],
+                                                  stored["top_user_years_more_than_four_games"]))
 
 
 def games_golden_age_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,8 @@ there is always exactly one copy of each table.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -42,3 +44,16 @@ class TableStore:
         if schema is not None:
             reader = reader.schema(schema)
         return reader.parquet(self.path(name))
+
+    def save_all(self, tables: dict[str, DataFrame], parallelism: int = 8) -> dict[str, DataFrame]:
+        """Write several independent tables at once and return the stored copies.
+
+        Each write is its own Spark job; submitting them from a small thread
+        pool lets the scheduler run their tasks side by side, which keeps a
+        cluster busy when every table alone is small.
+        """
+        if not tables:
+            return {}
+        with ThreadPoolExecutor(max_workers=min(parallelism, len(tables))) as pool:
+            futures = {name: pool.submit(self.save, df, name) for name, df in tables.items()}
+            return {name: f.result() for name, f in futures.items()}
