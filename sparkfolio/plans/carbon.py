@@ -168,3 +168,40 @@ def emissions_report(spark: SparkSession, data_dir: str, store: TableStore) -> D
 def carbon_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole emissions job: load footprints and store the 2017 industry footprint summary."""
     return emissions_report(spark, data_dir, TableStore.for_session(spark, "carbon"))
+
+
+def footprint_intensity(emissions: DataFrame) -> DataFrame:
+    """Footprint per kilogram by industry group and year over distinct records.
+
+    Records need a footprint and a positive weight.  intensity = total
+    footprint / total weight, exact and rounded half away from zero to 3 decimals.
+    """
+    rows = (emissions.where(F.col("carbon_footprint_pcf").isNotNull()
+                            & (F.col("weight_kg") > 0) & F.col("year").isNotNull())
+            .distinct())
+    agg = rows.groupBy("industry_group", "year").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.sum("carbon_footprint_pcf").alias("total_footprint"),
+        F.sum("weight_kg").alias("total_weight_kg"))
+    return agg.select("industry_group", "year", "records",
+                      F.col("total_footprint").cast(DecimalType(38, 3)),
+                      F.col("total_weight_kg").cast(DecimalType(38, 3)),
+                      F.round(F.col("total_footprint") / F.col("total_weight_kg"), 3)
+                      .cast(DecimalType(38, 3)).alias("intensity"))
+
+
+def carbon_footprint_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carbon footprint per kilogram of product by industry group and year."""
+    return footprint_intensity(_load(spark, data_dir))
+
+
+FOOTPRINT_INTENSITY_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM product_emissions
+           WHERE carbon_footprint_pcf IS NOT NULL AND weight_kg > 0 AND year IS NOT NULL),
+a AS (SELECT industry_group, year, count(*) AS records,
+             sum(carbon_footprint_pcf) AS f, sum(weight_kg) AS w FROM d GROUP BY 1, 2)
+SELECT industry_group, year, records, CAST(f AS DECIMAL(38,3)) AS total_footprint,
+       CAST(w AS DECIMAL(38,3)) AS total_weight_kg,
+       {rounded_ratio('f * 1000', 'w * 1000', 3, 0, 'decimal')} AS intensity
+FROM a
+"""

@@ -592,3 +592,47 @@ def kpi_report(spark: SparkSession, data_dir: str, store: TableStore) -> DataFra
 def delivery_kpi_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole delivery-metrics job: load, compute the nine KPI results and store each one."""
     return kpi_report(spark, data_dir, TableStore.for_session(spark, "delivery"))
+
+
+# -- stock planning ---------------------------------------------------------------------------
+
+def stock_coverage(orders: DataFrame, stock: DataFrame) -> DataFrame:
+    """Per month and meal: units ordered, units stocked and stocked / ordered.
+
+    Both sides are aggregated on (month, meal_id) before a full outer join, so
+    meals that were ordered but never stocked (or stocked but never ordered)
+    appear with NULL on the missing side.  Both aggregates are hash-partitioned
+    on the join keys, so the join itself adds no shuffle.
+    """
+    ordered = (orders.where(F.col("order_date").isNotNull() & F.col("meal_id").isNotNull())
+               .groupBy(period_start("order_date", "month").alias("delivr_month"), "meal_id")
+               .agg(F.sum("order_quantity").cast("bigint").alias("ordered_units")))
+    stocked = (stock.where(F.col("stocking_date").isNotNull() & F.col("meal_id").isNotNull())
+               .groupBy(period_start("stocking_date", "month").alias("delivr_month"), "meal_id")
+               .agg(F.sum("stocked_quantity").cast("bigint").alias("stocked_units")))
+    both = ordered.join(stocked, ["delivr_month", "meal_id"], "full")
+    coverage = F.when(F.col("ordered_units") > 0,
+                      F.col("stocked_units").cast("double") / F.col("ordered_units"))
+    return both.select("delivr_month", "meal_id", "ordered_units", "stocked_units",
+                       coverage.alias("coverage"))
+
+
+def delivery_stock_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units stocked against units ordered per meal and month."""
+    return stock_coverage(read_table(spark, data_dir, "meal_orders"),
+                          read_table(spark, data_dir, "meal_stock"))
+
+
+STOCK_COVERAGE_SQL = f"""
+WITH o AS (SELECT {month('order_date')} AS delivr_month, meal_id,
+                  CAST(sum(order_quantity) AS BIGINT) AS ordered_units
+           FROM meal_orders WHERE order_date IS NOT NULL AND meal_id IS NOT NULL GROUP BY 1, 2),
+s AS (SELECT {month('stocking_date')} AS delivr_month, meal_id,
+             CAST(sum(stocked_quantity) AS BIGINT) AS stocked_units
+      FROM meal_stock WHERE stocking_date IS NOT NULL AND meal_id IS NOT NULL GROUP BY 1, 2)
+SELECT coalesce(o.delivr_month, s.delivr_month) AS delivr_month,
+       coalesce(o.meal_id, s.meal_id) AS meal_id, o.ordered_units, s.stocked_units,
+       CASE WHEN o.ordered_units > 0 THEN CAST(s.stocked_units AS DOUBLE) / o.ordered_units END
+         AS coverage
+FROM o FULL JOIN s ON o.delivr_month = s.delivr_month AND o.meal_id = s.meal_id
+"""

@@ -34,6 +34,7 @@ PAIRS = [
     ("delivery_unmatched_lines", "UNMATCHED_LINES_SQL", False),
     ("delivery_completeness", "COMPLETENESS_SQL", False),
     ("delivery_repeated_lines", "REPEATED_LINES_SQL", False),
+    ("delivery_stock_coverage", "STOCK_COVERAGE_SQL", False),
 ]
 
 ORDERS = "order_id long, user_id long, order_date date, meal_id long, order_quantity int"
