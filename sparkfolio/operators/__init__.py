@@ -1,10 +1,17 @@
 """Reusable analytic operators over any DataFrame."""
 
-from sparkfolio.operators.distributions import exact_quantiles, histogram, within_band
+from sparkfolio.operators.distributions import (
+    discrete_percentile,
+    exact_quantiles,
+    histogram,
+    within_percentiles,
+)
 from sparkfolio.operators.metrics import (
     active_entities,
     cohort_activity,
+    net_amount,
     new_entities,
+    per_capita,
     period_growth,
     period_profit,
     period_sum,
@@ -14,6 +21,7 @@ from sparkfolio.operators.metrics import (
 from sparkfolio.operators.quality import (
     completeness,
     key_violations,
+    missing_matches,
     one_sided_keys,
     repeated_rows,
     unmatched_keys,
@@ -31,7 +39,8 @@ from sparkfolio.operators.sketches import heavy_hitters
 from sparkfolio.operators.stats import correlation, linear_fit
 
 __all__ = [
-    "exact_quantiles", "histogram", "within_band", "active_entities", "cohort_activity",
+    "discrete_percentile", "exact_quantiles", "histogram",
+    "within_percentiles", "net_amount", "per_capita", "missing_matches", "active_entities", "cohort_activity",
     "new_entities", "period_growth", "period_profit", "period_sum", "retention",
     "value_per_entity", "completeness", "key_violations", "one_sided_keys",
     "repeated_rows", "unmatched_keys", "dropped_entries", "leaderboard",

@@ -131,6 +131,29 @@ def exact_quantiles(df: DataFrame, value: str, qs: Sequence[float], kind: str =
     return ranked.agg(*picks).select(F.lit(n).cast("bigint").alias("n"), *outs)
 
 
-def within_band(df: DataFrame, value: str, lo: Column, hi: Column) -> DataFrame:
-    """Rows whose value lies in [lo, hi] (inclusive); bounds from a one-row DataFrame."""
-    return df.where(F.col(value).between(lo, hi))
+def within_percentiles(df: DataFrame, value: str, lo: float = 0.25, hi: float = 0.75,
+                       places: int | None = 2,
+                       accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+    """Rows whose value lies between two exact continuous percentiles (inclusive).
+
+    The percentiles are rounded to ``places`` decimals (half away from zero)
+    before the comparison when ``places`` is given; the values are compared
+    unrounded.  Rows with a NULL value are never inside.  The bounds form a
+    one-row DataFrame joined by broadcast.
+    """
+    q = exact_quantiles(df, value, [lo, hi], kind="cont", accuracy=accuracy)
+    lo_c, hi_c = F.col("q0"), F.col("q1")
+    if places is not None:
+        lo_c, hi_c = F.round(lo_c, places), F.round(hi_c, places)
+    bounds = q.select(lo_c.alias("_lo"), hi_c.alias("_hi"))
+    return (df.crossJoin(F.broadcast(bounds))
+            .where(F.col(value).between(F.col("_lo"), F.col("_hi")))
+            .drop("_lo", "_hi"))
+
+
+def discrete_percentile(df: DataFrame, value: str, p: float = 0.5,
+                        accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+    """One row: ``n`` non-NULL values and ``percentile``, the smallest observed value
+    whose cumulative share reaches ``p`` (of 1, 2, 3, 4 the median is 2)."""
+    return exact_quantiles(df, value, [p], kind="disc", accuracy=accuracy) \
+        .select("n", F.col("q0").alias("percentile"))

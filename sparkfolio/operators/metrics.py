@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from sparkfolio.functions import (
     div_round,
@@ -129,3 +130,35 @@ def cohort_activity(df: DataFrame, entity: str, date: str) -> DataFrame:
     size = F.max(F.when(F.col("months_since") == 0, F.col("active_users"))).over(
         Window.partitionBy("cohort_month"))
     return counts.withColumn("cohort_size", size)
+
+
+def net_amount(df: DataFrame, keys: list[Column], gross: str, fee_rate: str,
+               out: str = "net", places: int = 2) -> DataFrame:
+    """Per group: sum of ``gross * (1 - fee_rate)`` over rows with both values.
+
+    The fee is a fraction of the gross amount.  Each row's amount is fixed to
+    10 decimals and summed exactly, so the total does not depend on how rows
+    are partitioned; it is rounded once, half away from zero, and returned as
+    a double (NULL when no row counts).
+    """
+    amount = (F.col(gross) * (F.lit(1) - F.col(fee_rate))).cast(DecimalType(38, 10))
+    return df.groupBy(*keys).agg(F.round(F.sum(amount), places).cast("double").alias(out))
+
+
+def per_capita(facts: DataFrame, stats: DataFrame, on: list[tuple[Column, Column]],
+               keys: list[str], value: Column, population: str,
+               out_total: str = "total", out_rate: str = "per_capita") -> DataFrame:
+    """Total of ``value`` per group divided by the population of the matching stats row.
+
+    ``on`` pairs fact columns with stats columns (for example country and
+    year); stats rows without a population are dropped before the join.  The
+    population may be text; it is cast to a double, so a malformed value fails
+    the job rather than silently becoming NULL.
+    """
+    cond = None
+    for f_col, s_col in on:
+        test = f_col == s_col
+        cond = test if cond is None else cond & test
+    joined = facts.join(stats.where(F.col(population).isNotNull()), cond, "inner")
+    return (joined.groupBy(*keys).agg(F.sum(value).alias(out_total))
+            .withColumn(out_rate, F.col(out_total) / F.col(population).cast("double")))

@@ -70,3 +70,16 @@ def one_sided_keys(a: DataFrame, b: DataFrame, key: str, a_name: str, b_name: st
     return (both.where(F.col("_a").isNull() | F.col("_b").isNull())
             .select(key, F.when(F.col("_b").isNull(), F.lit(b_name))
                     .otherwise(F.lit(a_name)).alias(out)))
+
+
+def missing_matches(left: DataFrame, right: DataFrame, key: str,
+                    cols: list[str]) -> DataFrame:
+    """Rows of ``left`` with no matching ``right`` row, or whose match has every one
+    of ``cols`` NULL (a LEFT JOIN followed by ``cols IS NULL`` tests)."""
+    marked = right.select(key, F.lit(True).alias("_matched"), *cols)
+    joined = left.join(marked, key, "left")
+    all_null = None
+    for c in cols:
+        test = F.col(c).isNull()
+        all_null = test if all_null is None else all_null & test
+    return joined.where(F.col("_matched").isNull() | all_null).drop("_matched", *cols)

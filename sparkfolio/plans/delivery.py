@@ -27,7 +27,7 @@ from sparkfolio.operators import (
     active_entities,
     cohort_activity,
     completeness,
-    exact_quantiles,
+    discrete_percentile,
     heavy_hitters,
     histogram,
     new_entities,
@@ -39,6 +39,7 @@ from sparkfolio.operators import (
     share_of_total,
     top_per_group,
     value_per_entity,
+    within_percentiles,
 )
 from sparkfolio.plans.sqltext import month, rounded_ratio, week
 from sparkfolio.sources import TableStore, read_table
@@ -281,10 +282,7 @@ FROM u GROUP BY 1
 def revenue_iqr(meals: DataFrame, orders: DataFrame) -> DataFrame:
     """Number of users whose lifetime revenue lies within the rounded quartiles."""
     rev = user_revenue(meals, orders).where(F.col("revenue").isNotNull())
-    q = exact_quantiles(rev, "revenue", [0.25, 0.75], kind="cont")
-    bounds = q.select(F.round("q0", 2).alias("_p25"), F.round("q1", 2).alias("_p75"))
-    inside = rev.crossJoin(F.broadcast(bounds)).where(
-        F.col("revenue").between(F.col("_p25"), F.col("_p75")))
+    inside = within_percentiles(rev, "revenue", 0.25, 0.75, places=2)
     return inside.agg(F.count(F.lit(1)).alias("users"))
 
 
@@ -305,9 +303,9 @@ SELECT count(*) AS users FROM r, b WHERE r.revenue BETWEEN b.p25 AND b.p75
 
 def user_revenue_median(meals: DataFrame, orders: DataFrame) -> DataFrame:
     """Number of users with revenue and the discrete median of their revenue."""
-    rev = user_revenue(meals, orders)
-    q = exact_quantiles(rev, "revenue", [0.5], kind="disc")
-    return q.select(F.col("n").alias("users"), F.col("q0").cast(MONEY).alias("median_revenue"))
+    med = discrete_percentile(user_revenue(meals, orders), "revenue", 0.5)
+    return med.select(F.col("n").alias("users"),
+                      F.col("percentile").cast(MONEY).alias("median_revenue"))
 
 
 def delivery_user_revenue_median(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ from sparkfolio.operators import (
     dropped_entries,
     key_violations,
     leaderboard,
+    missing_matches,
     share_of_total,
     shared_entries,
     top_per_group,
@@ -213,12 +214,9 @@ SELECT * FROM game_sales ORDER BY games_sold DESC NULLS FIRST, game LIMIT 10
 
 def missing_reviews(sales: DataFrame, reviews: DataFrame) -> DataFrame:
     """Sold games with no review row, or whose review row has neither score."""
-    joined = sales.select("game").join(
-        reviews.select("game", F.lit(True).alias("_reviewed"), "critic_score", "user_score"),
-        "game", "left")
-    missing = (F.col("_reviewed").isNull()
-               | (F.col("critic_score").isNull() & F.col("user_score").isNull()))
-    return joined.agg(F.count_if(missing).alias("num_games"))
+    missing = missing_matches(sales.select("game"), reviews, "game",
+                              ["critic_score", "user_score"])
+    return missing.agg(F.count(F.lit(1)).alias("num_games"))
 
 
 def games_missing_reviews(spark: SparkSession, data_dir: str) -> DataFrame:

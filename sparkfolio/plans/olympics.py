@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkfolio.functions import clean_code
-from sparkfolio.operators import leaderboard, share_of_total, top_per_group
+from sparkfolio.operators import leaderboard, per_capita, share_of_total, top_per_group
 
 
 def top_gold_athletes(summer: DataFrame, athletes: DataFrame, min_golds: int = 3) -> DataFrame:
@@ -68,16 +68,14 @@ def medals_per_million(summer: DataFrame, countries: DataFrame, country_stats: D
               + F.coalesce("gold", F.lit(0)))
     stats = country_stats.select(F.col("country_id").alias("_cid"),
                                  F.col("year").cast("date").alias("_year"), "pop_in_millions")
-    joined = (summer.join(countries.select(F.col("id").alias("country_id"), "country"),
-                          "country_id", "inner")
-              .join(stats, (F.col("country_id") == F.col("_cid"))
-                    & (F.col("year") == F.col("_year")), "inner")
-              .where(F.col("pop_in_millions").isNotNull()))
-    per = (joined.groupBy("country", "pop_in_millions")
-           .agg(F.sum(medals).alias("medals"))
+    facts = summer.join(countries.select(F.col("id").alias("country_id"), "country"),
+                        "country_id", "inner")
+    per = (per_capita(facts, stats, [(F.col("country_id"), F.col("_cid")),
+                                     (F.col("year"), F.col("_year"))],
+                      ["country", "pop_in_millions"], medals, "pop_in_millions",
+                      "medals", "medals_per_million")
            .select(clean_code("country", 3).alias("country_code"), "pop_in_millions", "medals",
-                   (F.col("medals") / F.col("pop_in_millions").cast("double"))
-                   .alias("medals_per_million"), "country"))
+                   "medals_per_million", "country"))
     return (leaderboard(per, [F.desc_nulls_first("medals_per_million"),
                               F.asc_nulls_last("country"), "pop_in_millions"], k)
             .drop("country"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from sparkfolio.functions import period_start, summer_month_name
+from sparkfolio.operators import net_amount
 from sparkfolio.sources import TableStore, read_table
 from sparkfolio.sources.schemas import PART_SALES
 
@@ -30,12 +31,6 @@ def money_sum(amount: Column, places: int = 2) -> Column:
     return F.round(F.sum(amount.cast(EXACT)), places).cast("double")
 
 
-def net_amount(sales: DataFrame, keys: list[Column], out: str = "net_revenue") -> DataFrame:
-    """Sum of ``total * (1 - payment_fee)`` per group; rows missing either value are skipped."""
-    return sales.groupBy(*keys).agg(
-        money_sum(F.col("total") * (F.lit(1) - F.col("payment_fee"))).alias(out))
-
-
 def wholesale_groups(sales: DataFrame) -> DataFrame:
     """Wholesale net revenue per product line, summer month name and warehouse, unsorted.
 
@@ -45,7 +40,7 @@ def wholesale_groups(sales: DataFrame) -> DataFrame:
     """
     wholesale = sales.where(F.col("client_type") == WHOLESALE)
     return net_amount(wholesale, [F.col("product_line"), summer_month_name("date").alias("month"),
-                                  F.col("warehouse")])
+                                  F.col("warehouse")], "total", "payment_fee", "net_revenue")
 
 
 def report_order(df: DataFrame) -> DataFrame:
