@@ -18,7 +18,7 @@ the same results in SQL over tables named as in the data folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -33,7 +33,6 @@ from sparkfolio.operators import (
     new_entities,
     period_growth,
     period_profit,
-    period_sum,
     repeated_rows,
     retention,
     share_of_total,
@@ -54,21 +53,33 @@ def load(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, Data
             read_table(spark, data_dir, "meal_stock"))
 
 
-def order_revenue_lines(meals: DataFrame, orders: DataFrame) -> DataFrame:
-    """Order lines paired with every menu row of their meal, with ``amount`` = price * quantity."""
-    return (orders.join(meals.select("meal_id", "meal_price"), "meal_id", "inner")
-            .withColumn("amount", F.col("meal_price") * F.col("order_quantity")))
+def priced_groups(meals: DataFrame, lines: DataFrame, keys: list[Column],
+                  quantity: str, price: str) -> DataFrame:
+    """Quantities summed per (keys, meal), then priced by every menu row of the meal.
+
+    Returns the key columns, ``meal_id`` and ``amount`` = price * summed
+    quantity, one row per group, meal and menu row.  Summing over these rows
+    equals summing price * quantity over every (line, menu row) pair - exactly,
+    in decimal arithmetic, with NULL products skipped alike - but the join
+    sees one row per group and meal instead of one per line, so the heaviest
+    customer or the most popular meal collapses map-side before any shuffle.
+    Lines with a NULL meal never match and are dropped first.
+    """
+    per = (lines.where(F.col("meal_id").isNotNull())
+           .groupBy(*keys, "meal_id").agg(F.sum(quantity).alias("_qty")))
+    return (per.join(meals.select("meal_id", price), "meal_id", "inner")
+            .withColumn("amount", F.col(price) * F.col("_qty"))
+            .drop("_qty", price))
 
 
-def stock_cost_lines(meals: DataFrame, stock: DataFrame) -> DataFrame:
-    """Stock deliveries paired with every menu row of their meal, ``amount`` = cost * quantity."""
-    return (stock.join(meals.select("meal_id", "meal_cost"), "meal_id", "inner")
-            .withColumn("amount", F.col("meal_cost") * F.col("stocked_quantity")))
+def order_revenue(meals: DataFrame, orders: DataFrame, keys: list[Column]) -> DataFrame:
+    """Revenue (meal_price * order_quantity) per keys and meal, priced by every menu row."""
+    return priced_groups(meals, orders, keys, "order_quantity", "meal_price")
 
 
 def user_revenue(meals: DataFrame, orders: DataFrame) -> DataFrame:
     """Lifetime revenue per user over all of their matched lines (NULL if every product is NULL)."""
-    return (order_revenue_lines(meals, orders).groupBy("user_id")
+    return (order_revenue(meals, orders, [F.col("user_id")]).groupBy("user_id")
             .agg(F.sum("amount").alias("revenue")))
 
 
@@ -77,10 +88,13 @@ def user_revenue(meals: DataFrame, orders: DataFrame) -> DataFrame:
 def profit(meals: DataFrame, orders: DataFrame, stock: DataFrame,
            period: str = "month", out: str = "delivr_month") -> DataFrame:
     """Revenue of order lines minus cost of stock deliveries per period, both present."""
-    revenue = period_sum(order_revenue_lines(meals, orders), "order_date", F.col("amount"),
-                         period, out)
-    cost = period_sum(stock_cost_lines(meals, stock), "stocking_date", F.col("amount"),
-                      period, out)
+    dated = orders.where(F.col("order_date").isNotNull())
+    revenue = (order_revenue(meals, dated, [period_start("order_date", period).alias(out)])
+               .groupBy(out).agg(F.sum("amount").alias("amount")))
+    stocked = stock.where(F.col("stocking_date").isNotNull())
+    cost = (priced_groups(meals, stocked, [period_start("stocking_date", period).alias(out)],
+                          "stocked_quantity", "meal_cost")
+            .groupBy(out).agg(F.sum("amount").alias("amount")))
     return (period_profit(revenue, cost, out)
             .select(out, F.col("profit").cast(MONEY).alias("profit"))
             .orderBy(out))
@@ -193,8 +207,10 @@ SELECT m AS delivr_month, {rounded_ratio('kept', 'n', 2)} AS retention_rate FROM
 
 def arpu(meals: DataFrame, orders: DataFrame, period: str, out: str) -> DataFrame:
     """Revenue per distinct user per period, rounded exactly to cents."""
-    return (value_per_entity(order_revenue_lines(meals, orders), "user_id", "order_date",
-                             F.col("amount"), period, out, "arpu", 2)
+    dated = orders.where(F.col("order_date").isNotNull())
+    priced = order_revenue(meals, dated, [period_start("order_date", period).alias(out),
+                                          F.col("user_id")])
+    return (value_per_entity(priced, "user_id", out, F.col("amount"), period, out, "arpu", 2)
             .select(out, F.col("arpu").cast(MONEY))
             .orderBy(out))
 
@@ -353,8 +369,9 @@ FROM x JOIN s USING (cohort_month)
 
 def top_meals_per_month(meals: DataFrame, orders: DataFrame, n: int = 3) -> DataFrame:
     """The ``n`` highest-revenue meals of each month (ties: smaller meal_id first)."""
-    per = (order_revenue_lines(meals, orders).where(F.col("order_date").isNotNull())
-           .groupBy(period_start("order_date", "month").alias("delivr_month"), "meal_id")
+    dated = orders.where(F.col("order_date").isNotNull())
+    per = (order_revenue(meals, dated, [period_start("order_date", "month").alias("delivr_month")])
+           .groupBy("delivr_month", "meal_id")
            .agg(F.sum("amount").alias("revenue"))
            .where(F.col("revenue").isNotNull()))
     ranked = top_per_group(per, ["delivr_month"], [F.desc("revenue"), F.asc("meal_id")], n)
@@ -384,7 +401,7 @@ FROM r WHERE rank <= 3
 
 def meal_revenue_share(meals: DataFrame, orders: DataFrame) -> DataFrame:
     """Each meal's revenue and its share of total revenue over the whole period."""
-    per = order_revenue_lines(meals, orders).groupBy("meal_id").agg(
+    per = order_revenue(meals, orders, []).groupBy("meal_id").agg(
         F.sum("amount").cast(MONEY).alias("revenue"))
     return share_of_total(per, "revenue").select("meal_id", "revenue", "share")
 
