@@ -111,9 +111,9 @@ def load_and_validate(store, businesses: DataFrame, categories: DataFrame,
     A value that cannot take its declared type fails the job (ANSI casts);
     stored copies replace earlier ones, so a rerun leaves one copy of each.
     """
-    stored = {}
-    for spec, df in ((BUSINESSES, businesses), (CATEGORIES, categories), (COUNTRIES, countries)):
-        typed = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name)
-                            for f in spec.schema.fields])
-        stored[spec.name] = store.save(typed, spec.name)
+    typed = {spec.name: df.select(*[F.col(f.name).cast(f.dataType).alias(f.name)
+                                    for f in spec.schema.fields])
+             for spec, df in ((BUSINESSES, businesses), (CATEGORIES, categories),
+                              (COUNTRIES, countries))}
+    stored = store.save_all(typed)
     return validation_report(stored["businesses"], stored["categories"], stored["countries"])

@@ -44,7 +44,9 @@ def run_until_caught_up(spark: SparkSession, aggregate: DataFrame, name: str,
     ``aggregate`` is a streaming aggregation; it runs with the ``availableNow``
     trigger, in as many micro-batches as the source options ask for.
     """
-    home = home or stream_home(spark, name, source_key)
+    # The output schema is part of the key, so a changed aggregate never
+    # resumes from a checkpoint whose state it cannot read.
+    home = home or stream_home(spark, name, f"{source_key}|{aggregate.schema.simpleString()}")
     result = join_path(home, "result")
 
     def write(batch: DataFrame, batch_id: int) -> None:
