@@ -28,9 +28,7 @@ from pyspark.sql import functions as F
 def _summaries(key: str, k: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = pd.Series(dtype="int64")
-        rows = 0
         for batch in batches:
-            rows += len(batch)
             keys = batch[key].dropna()
             if keys.empty:
                 continue
@@ -38,11 +36,8 @@ def _summaries(key: str, k: int):
             if len(counts) > k:
                 cut = counts.nlargest(k + 1).iloc[-1]
                 counts = counts[counts > cut] - cut
-        out = pd.DataFrame({key: counts.index.astype("int64"),
-                            "estimate": counts.to_numpy(dtype="int64"),
-                            "rows": 0})
-        yield pd.concat([out, pd.DataFrame({key: [None], "estimate": [0], "rows": [rows]})],
-                        ignore_index=True).astype({"estimate": "int64", "rows": "int64"})
+        yield pd.DataFrame({key: counts.index.astype("int64"),
+                            "estimate": counts.to_numpy(dtype="int64")})
     return run
 
 
@@ -58,12 +53,13 @@ def heavy_hitters(df: DataFrame, key: str, support: float = 0.01,
     if not 0 < error <= support:
         raise ValueError("need 0 < error <= support")
     k = math.ceil(1.0 / error)
-    schema = f"{key} bigint, estimate bigint, rows bigint"
-    parts = df.select(F.col(key).cast("bigint").alias(key)).mapInPandas(
-        _summaries(key, k), schema)
-    total = parts.agg(F.sum("rows").alias("_n"))
-    per_key = (parts.where(F.col(key).isNotNull())
+    schema = f"{key} bigint, estimate bigint"
+    per_key = (df.select(F.col(key).cast("bigint").alias(key))
+               .mapInPandas(_summaries(key, k), schema)
                .groupBy(key).agg(F.sum("estimate").alias(out)))
+    # N is a plain row count: Parquet answers it from file footers, so the
+    # sketch's Python pass runs once.
+    total = df.agg(F.count(F.lit(1)).alias("_n"))
     threshold = F.lit(support - error) * F.col("_n")
     return (per_key.crossJoin(F.broadcast(total))
             .where((F.col(out) > 0) & (F.col(out) >= threshold))
