@@ -8,10 +8,18 @@ Greenwald-Khanna sketch (``percentile_approx``, rank error at most
 ``N / accuracy``) first brackets each target rank within a narrow value range
 (``q +- 3 / accuracy``).  One distributed pass then counts the values below
 each bracket and groups the values inside it by value, so ties collapse; only
-those few groups are ranked in order, per quantile.  A bracket holds about
-``6 / accuracy`` of the data, so the ordered step stays small whatever the
-table size; with fewer than ``4 * accuracy`` values every value is a candidate
-and the answer is exact by construction.
+those few groups are ranked in order, per quantile.  With fewer than
+``4 * accuracy`` values every value is a candidate and the answer is exact by
+construction.
+
+A bracket holds at most about ``8 / accuracy`` of the rows, which still grows
+with the table.  When it could exceed ``max_ranked`` rows, the brackets are
+narrowed first: one pass counts the rows below and inside each bracket (which
+also verifies that the target ranks lie inside it; a missed bracket is widened
+and sketched again), and another sketches only the values inside, at the
+target ranks' relative position.  Each round shrinks a bracket by a factor of
+about ``accuracy / 8``, so a few rounds bound the ordered step by
+``max_ranked`` rows at any size.
 """
 
 from __future__ import annotations
@@ -28,6 +36,10 @@ from pyspark.sql.types import DecimalType
 from sparkfolio.functions import floor_to_multiple, round_to_multiple
 
 DEFAULT_ACCURACY = 10_000
+#: Most rows one task ranks per quantile in the final, ordered step.
+DEFAULT_MAX_RANKED = 2_000_000
+#: Narrowing rounds before the ordered step runs on whatever remains.
+MAX_ROUNDS = 8
 
 
 def histogram(df: DataFrame, value: str, width_exponent: int = 2, mode: str = "nearest",
@@ -48,9 +60,58 @@ def histogram(df: DataFrame, value: str, width_exponent: int = 2, mode: str = "n
     return df.groupBy(b.alias(out)).agg(*aggs)
 
 
-def _bracket(q: float, accuracy: int) -> tuple[float, float]:
-    margin = 3.0 / accuracy
-    return max(0.0, q - margin), min(1.0, q + margin)
+def _bracket(q: float, accuracy: int, q_hi: float | None = None,
+             widen: int = 1) -> tuple[float, float]:
+    margin = 3.0 * widen / accuracy
+    return max(0.0, q - margin), min(1.0, (q if q_hi is None else q_hi) + margin)
+
+
+def _narrow(vals: DataFrame, n: int, ranks: list[tuple[int, int]], bounds: list,
+            accuracy: int, max_ranked: int) -> list:
+    """Shrink each ``(lo, hi)`` bracket until it holds at most ``max_ranked`` rows.
+
+    ``ranks`` are the 1-based target ranks per quantile.  Every round runs one
+    counting pass (rows below and inside each bracket) and, for brackets still
+    too wide or missing their ranks, one sketch pass over the values inside
+    the last verified bracket; each pass returns a single row.  Returns the
+    last verified bracket per quantile, ``None`` standing for all values.
+    """
+    v = F.col("_v")
+    widen = [1] * len(ranks)
+    safe: list = [None] * len(ranks)
+    safe_counts = [(0, n)] * len(ranks)
+    for _ in range(MAX_ROUNDS):
+        aggs = []
+        for i, (lo, hi) in enumerate(bounds):
+            aggs.append(F.count(F.when(v < F.lit(lo), 1)).alias(f"b{i}"))
+            aggs.append(F.count(F.when(v.between(F.lit(lo), F.lit(hi)), 1)).alias(f"c{i}"))
+        row = vals.agg(*aggs).first()
+        todo = []
+        for i, ((lo, hi), (r_lo, r_hi)) in enumerate(zip(bounds, ranks)):
+            below, inside = row[f"b{i}"], row[f"c{i}"]
+            if below < r_lo and r_hi <= below + inside:
+                safe[i], safe_counts[i] = (lo, hi), (below, inside)
+                if inside > max_ranked and lo != hi:
+                    todo.append(i)
+            else:
+                # The sketch missed a target rank: sketch the last verified
+                # bracket again with a wider margin.
+                widen[i] *= 4
+                todo.append(i)
+        if not todo:
+            return safe
+        sketches = []
+        for i in todo:
+            below, inside = safe_counts[i]
+            r_lo, r_hi = ranks[i]
+            target = v if safe[i] is None else F.when(v.between(F.lit(safe[i][0]),
+                                                                 F.lit(safe[i][1])), v)
+            pcts = _bracket((r_lo - below) / inside, accuracy, (r_hi - below) / inside, widen[i])
+            sketches.append(F.percentile_approx(target, list(pcts), accuracy).alias(f"s{i}"))
+        new = vals.agg(*sketches).first()
+        for i in todo:
+            bounds[i] = tuple(new[f"s{i}"])
+    return safe
 
 
 def _target_ranks(q: float, n: int, kind: str) -> tuple[int, int, Decimal]:
@@ -66,7 +127,8 @@ def _target_ranks(q: float, n: int, kind: str) -> tuple[int, int, Decimal]:
 
 
 def exact_quantiles(df: DataFrame, value: str, qs: Sequence[float], kind: str = "cont",
-                    accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+                    accuracy: int = DEFAULT_ACCURACY,
+                    max_ranked: int = DEFAULT_MAX_RANKED) -> DataFrame:
     """Exact percentiles of a column over its non-NULL values, as one row.
 
     ``kind="cont"`` interpolates linearly between the two nearest ranks
@@ -76,7 +138,9 @@ def exact_quantiles(df: DataFrame, value: str, qs: Sequence[float], kind: str =
     values every quantile is NULL.
 
     The value count and the bracket bounds (two numbers per quantile) are
-    fetched first; the returned DataFrame then reads the input once more.
+    fetched first, followed by narrowing passes when a bracket could hold
+    more than ``max_ranked`` rows; the returned DataFrame then reads the input
+    once more.
     """
     if kind not in ("cont", "disc"):
         raise ValueError("kind is 'cont' or 'disc'")
@@ -94,14 +158,19 @@ def exact_quantiles(df: DataFrame, value: str, qs: Sequence[float], kind: str =
             F.lit(None).cast(vtype if kind == "disc" or isinstance(vtype, DecimalType)
                              else "double").alias(f"q{i}") for i in range(len(qs))])
     small = n < 4 * accuracy
+    brackets: list = [None if small else (bounds[2 * i], bounds[2 * i + 1])
+                      for i in range(len(qs))]
+    if not small and 8 * n > accuracy * max_ranked:
+        ranks = [_target_ranks(q, n, kind)[:2] for q in qs]
+        brackets = _narrow(vals, n, ranks, brackets, accuracy, max_ranked)
     v = F.col("_v")
     entries = []
-    for i in range(len(qs)):
+    for i, bracket in enumerate(brackets):
         inside = F.struct(F.lit(i).alias("qi"), v.alias("v"))
-        if small:
+        if bracket is None:
             entries.append(inside)
         else:
-            lo, hi = F.lit(bounds[2 * i]), F.lit(bounds[2 * i + 1])
+            lo, hi = F.lit(bracket[0]), F.lit(bracket[1])
             below = F.struct(F.lit(i).alias("qi"), F.lit(None).cast(vtype).alias("v"))
             entries.append(F.when(v < lo, below).when(v <= hi, inside))
     # Rows below a bracket collapse into one (qi, NULL) count; rows inside it
