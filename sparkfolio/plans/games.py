@@ -22,6 +22,7 @@ from sparkfolio.operators import (
     key_violations,
     leaderboard,
     missing_matches,
+    restrict_to_top,
     share_of_total,
     shared_entries,
     top_per_group,
@@ -252,6 +253,44 @@ ORDER BY total_sold DESC NULLS FIRST, publisher LIMIT 10
 """
 
 
+def publisher_platforms(sales: DataFrame, k: int = 10, min_games: int = 10) -> DataFrame:
+    """Games and copies sold per platform for each publisher of :func:`top_publishers`.
+
+    ``share`` is the platform's fraction of the publisher's copies sold.  The
+    leaderboard has at most ``k`` rows, so the detail rows meet it through a
+    broadcast semi-join and the per-(publisher, platform) aggregation combines
+    map-side; the share is a window over those few aggregated rows.
+    """
+    top = top_publishers(sales, k, min_games)
+    per = (restrict_to_top(sales, "publisher", top)
+           .groupBy("publisher", "platform")
+           .agg(F.count(F.lit(1)).alias("num_games"),
+                F.sum("games_sold").cast(SOLD_TOTAL).alias("sold")))
+    return (share_of_total(per, "sold", by=["publisher"])
+            .select("publisher", "platform", "num_games", "sold", "share"))
+
+
+def games_publisher_platforms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Platform mix of the ten best-selling publishers with at least ten games."""
+    return publisher_platforms(read_table(spark, data_dir, "game_sales"))
+
+
+PUBLISHER_PLATFORMS_SQL = """
+WITH pub AS (SELECT publisher FROM game_sales WHERE publisher IS NOT NULL GROUP BY publisher
+             HAVING count(*) >= 10
+             ORDER BY CAST(sum(games_sold) AS DECIMAL(15,2)) DESC NULLS FIRST, publisher
+             LIMIT 10),
+p AS (SELECT publisher, platform, count(*) AS num_games,
+             CAST(sum(games_sold) AS DECIMAL(15,2)) AS sold
+      FROM game_sales WHERE publisher IN (SELECT publisher FROM pub)
+      GROUP BY publisher, platform)
+SELECT publisher, platform, num_games, sold,
+       CAST(sold AS DOUBLE) / NULLIF(CAST(sum(sold) OVER (PARTITION BY publisher) AS DOUBLE), 0)
+         AS share
+FROM p
+"""
+
+
 def best_per_platform(sales: DataFrame) -> DataFrame:
     """The best-selling game on each platform (ties by title)."""
     ranked = top_per_group(sales.where(F.col("games_sold").isNotNull()), ["platform"],

@@ -21,12 +21,13 @@ from sparkfolio.functions import clean_code
 from sparkfolio.operators import leaderboard, per_capita, share_of_total, top_per_group
 
 
-def top_gold_athletes(summer: DataFrame, athletes: DataFrame, min_golds: int = 3) -> DataFrame:
-    """Athlete names with at least ``min_golds`` summer entries holding a gold value.
+def top_gold_athletes(entries: DataFrame, athletes: DataFrame, min_golds: int = 3) -> DataFrame:
+    """Athlete names with at least ``min_golds`` entries holding a gold value.
 
-    Entries are grouped by name, so two athletes sharing a name merge.
+    ``entries`` is one season's table (summer or winter games).  Entries are
+    grouped by name, so two athletes sharing a name merge.
     """
-    return (summer.join(athletes.select(F.col("id").alias("athlete_id"), "name"),
+    return (entries.join(athletes.select(F.col("id").alias("athlete_id"), "name"),
                         "athlete_id", "inner")
             .groupBy(F.col("name").alias("athlete_name"))
             .agg(F.count("gold").alias("gold_medals"))

@@ -23,6 +23,7 @@ PAIRS = [
     ("games_platform_share", "PLATFORM_SHARE_SQL", False),
     ("games_review_coverage", "REVIEW_COVERAGE_SQL", True),
     ("games_key_violations", "KEY_VIOLATIONS_SQL", False),
+    ("games_publisher_platforms", "PUBLISHER_PLATFORMS_SQL", False),
 ]
 
 SALES = ("game string, platform string, publisher string, developer string, "
@@ -77,3 +78,14 @@ def test_ties_give_same_rows_under_any_partitioning(spark, data_dirs):
     for n in (1, 3, 11):
         again = G.top_user_years_supported(sales.repartition(n), reviews.repartition(n))
         assert again.collect() == base
+
+
+def test_publisher_platforms_covers_only_top_publishers(spark):
+    rows = ([("a1", "P1", "Big", "D", Decimal("3.00"), 2000),
+             ("a2", "P1", "Big", "D", Decimal("1.00"), 2001),
+             ("a3", None, "Big", "D", None, 2001),
+             ("b1", "P1", "Small", "D", Decimal("9.00"), 2000)])
+    sales = make_df(spark, rows, SALES)
+    got = {(r.publisher, r.platform): (r.num_games, r.sold, r.share)
+           for r in G.publisher_platforms(sales, k=1, min_games=3).collect()}
+    assert got == {("Big", "P1"): (2, Decimal("4.00"), 1.0), ("Big", None): (1, None, None)}
