@@ -20,6 +20,11 @@ and sketched again), and another sketches only the values inside, at the
 target ranks' relative position.  Each round shrinks a bracket by a factor of
 about ``accuracy / 8``, so a few rounds bound the ordered step by
 ``max_ranked`` rows at any size.
+
+Since every pass reads the input again, the non-NULL values are staged once
+on shared storage (:func:`sparkfolio.sources.stage`) unless the caller has
+already staged them; the passes then scan one narrow column instead of
+re-deriving it from the fact tables.
 """
 
 from __future__ import annotations
@@ -34,6 +39,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from sparkfolio.functions import floor_to_multiple, round_to_multiple
+from sparkfolio.sources.store import stage
 
 DEFAULT_ACCURACY = 10_000
 #: Most rows one task ranks per quantile in the final, ordered step.
@@ -128,7 +134,8 @@ def _target_ranks(q: float, n: int, kind: str) -> tuple[int, int, Decimal]:
 
 def exact_quantiles(df: DataFrame, value: str, qs: Sequence[float], kind: str = "cont",
                     accuracy: int = DEFAULT_ACCURACY,
-                    max_ranked: int = DEFAULT_MAX_RANKED) -> DataFrame:
+                    max_ranked: int = DEFAULT_MAX_RANKED,
+                    staged: bool = False) -> DataFrame:
     """Exact percentiles of a column over its non-NULL values, as one row.
 
     ``kind="cont"`` interpolates linearly between the two nearest ranks
@@ -140,12 +147,15 @@ def exact_quantiles(df: DataFrame, value: str, qs: Sequence[float], kind: str =
     The value count and the bracket bounds (two numbers per quantile) are
     fetched first, followed by narrowing passes when a bracket could hold
     more than ``max_ranked`` rows; the returned DataFrame then reads the input
-    once more.
+    once more.  ``staged=True`` says ``df`` is already a stored copy, so the
+    values are not staged again.
     """
     if kind not in ("cont", "disc"):
         raise ValueError("kind is 'cont' or 'disc'")
     vtype = df.schema[value].dataType
     vals = df.select(F.col(value).alias("_v")).where(F.col("_v").isNotNull())
+    if not staged:
+        vals = stage(vals, "quantile-values")
     pcts: list[float] = []
     for q in qs:
         pcts.extend(_bracket(q, accuracy))
@@ -208,9 +218,11 @@ def within_percentiles(df: DataFrame, value: str, lo: float = 0.25, hi: float =
     The percentiles are rounded to ``places`` decimals (half away from zero)
     before the comparison when ``places`` is given; the values are compared
     unrounded.  Rows with a NULL value are never inside.  The bounds form a
-    one-row DataFrame joined by broadcast.
+    one-row DataFrame joined by broadcast.  ``df`` is staged once, since the
+    quantile passes and the final filter all read it.
     """
-    q = exact_quantiles(df, value, [lo, hi], kind="cont", accuracy=accuracy)
+    df = stage(df, "percentile-band")
+    q = exact_quantiles(df, value, [lo, hi], kind="cont", accuracy=accuracy, staged=True)
     lo_c, hi_c = F.col("q0"), F.col("q1")
     if places is not None:
         lo_c, hi_c = F.round(lo_c, places), F.round(hi_c, places)

@@ -8,6 +8,7 @@ there is always exactly one copy of each table.
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,3 +58,17 @@ class TableStore:
         with ThreadPoolExecutor(max_workers=min(parallelism, len(tables))) as pool:
             futures = {name: pool.submit(self.save, df, name) for name, df in tables.items()}
             return {name: f.result() for name, f in futures.items()}
+
+
+def stage(df: DataFrame, label: str = "staged") -> DataFrame:
+    """``df`` computed once, written below the shared folder, and read back.
+
+    For operators that read their input several times (a sketch pass, a
+    counting pass, then the final pass): without this each pass would rescan
+    and re-join the fact tables the input derives from.  The copy lives on
+    shared storage, so losing an executor afterwards does not force a
+    recomputation, and the read-back plan has no lineage to the sources.
+    Every call writes a fresh folder, so concurrent jobs never share one.
+    """
+    store = TableStore.for_session(df.sparkSession, "staged")
+    return store.save(df, f"{label}-{uuid.uuid4().hex}")
