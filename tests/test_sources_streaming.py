@@ -10,7 +10,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from sparkfolio.plans import delivery as D
 from sparkfolio.plans import part_sales as P
-from sparkfolio.sources import SchemaMismatch, TableStore, load_csv, read_table
+from sparkfolio.sources import SchemaMismatch, TableStore, load_csv, read_table, stage
 from sparkfolio.sources.schemas import MEAL_ORDERS, PART_SALES
 from sparkfolio.streaming.delivery import (
     MONTHLY_ACTIVE_SQL,
@@ -109,3 +109,11 @@ def test_part_sales_stream_matches_batch(spark, data_dirs, scratch_dir):
     got = net_revenue_stream(spark, landing, "*.parquet", max_files_per_trigger=1)
     assert_same(got, duck(data), P.WHOLESALE_NET_REVENUE_SQL.replace(
         "ORDER BY product_line NULLS LAST, month NULLS LAST, net_revenue DESC NULLS FIRST", ""))
+
+
+def test_stage_writes_a_fresh_copy_per_call(spark):
+    df = spark.createDataFrame([(1, "a"), (2, None), (2, None)], "k int, v string")
+    first, second = stage(df, "case"), stage(df, "case")
+    assert first.inputFiles() and second.inputFiles()
+    assert set(first.inputFiles()).isdisjoint(second.inputFiles())
+    assert sorted(first.collect()) == sorted(df.collect()) == sorted(second.collect())
