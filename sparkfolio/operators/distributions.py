@@ -212,16 +212,18 @@ def exact_quantiles(df: DataFrame, value: str, qs: Sequence[float], kind: str =
 
 def within_percentiles(df: DataFrame, value: str, lo: float = 0.25, hi: float = 0.75,
                        places: int | None = 2,
-                       accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+                       accuracy: int = DEFAULT_ACCURACY, staged: bool = False) -> DataFrame:
     """Rows whose value lies between two exact continuous percentiles (inclusive).
 
     The percentiles are rounded to ``places`` decimals (half away from zero)
     before the comparison when ``places`` is given; the values are compared
     unrounded.  Rows with a NULL value are never inside.  The bounds form a
     one-row DataFrame joined by broadcast.  ``df`` is staged once, since the
-    quantile passes and the final filter all read it.
+    quantile passes and the final filter all read it, unless ``staged`` says
+    it already is a stored copy.
     """
-    df = stage(df, "percentile-band")
+    if not staged:
+        df = stage(df, "percentile-band")
     q = exact_quantiles(df, value, [lo, hi], kind="cont", accuracy=accuracy, staged=True)
     lo_c, hi_c = F.col("q0"), F.col("q1")
     if places is not None:

@@ -41,7 +41,7 @@ from sparkfolio.operators import (
     within_percentiles,
 )
 from sparkfolio.plans.sqltext import month, rounded_ratio, week
-from sparkfolio.sources import TableStore, read_table
+from sparkfolio.sources import TableStore, read_table, stage_all
 from sparkfolio.sources.schemas import DELIVERY_TABLES
 
 MONEY = DecimalType(38, 2)
@@ -132,6 +132,21 @@ WEEKLY_PROFIT_SQL = _profit_sql(week, "delivr_week")
 
 # -- users ----------------------------------------------------------------------------------
 
+def monthly_activity(orders: DataFrame) -> DataFrame:
+    """One row per (month, user) with a dated order: ``user_id`` and that month's first ``order_date``.
+
+    Registrations, monthly active users and retention depend only on which
+    users were active in which month and on each user's earliest date, so
+    this table can stand in for the order lines in those analyses.  It has at
+    most users x months rows however many lines there are, and the heaviest
+    account collapses map-side while it is built.
+    """
+    return (orders.where(F.col("order_date").isNotNull())
+            .groupBy(period_start("order_date", "month").alias("_month"), "user_id")
+            .agg(F.min("order_date").alias("order_date"))
+            .drop("_month"))
+
+
 def registrations(orders: DataFrame) -> DataFrame:
     """New users per month, a user's registration being their first dated order."""
     return (new_entities(orders, "user_id", "order_date", "month", "delivr_month", "regs")
@@ -245,9 +260,15 @@ MONTHLY_ARPU_SQL = _arpu_sql(month, "delivr_month")
 
 # -- revenue distribution ---------------------------------------------------------------
 
-def revenue_histogram(meals: DataFrame, orders: DataFrame) -> DataFrame:
-    """Users by lifetime revenue rounded to the nearest 100 (NULL revenue is its own bin)."""
-    return (histogram(user_revenue(meals, orders), "revenue", 2, "nearest", "revenue_100",
+def revenue_histogram(meals: DataFrame, orders: DataFrame,
+                      revenue: DataFrame | None = None) -> DataFrame:
+    """Users by lifetime revenue rounded to the nearest 100 (NULL revenue is its own bin).
+
+    ``revenue`` may pass :func:`user_revenue` already computed (and stored).
+    """
+    if revenue is None:
+        revenue = user_revenue(meals, orders)
+    return (histogram(revenue, "revenue", 2, "nearest", "revenue_100",
                       [F.count(F.lit(1)).alias("users")])
             .select(F.col("revenue_100").cast(DecimalType(38, 0)), "users")
             .orderBy(F.asc_nulls_last("revenue_100")))
@@ -295,10 +316,18 @@ FROM u GROUP BY 1
 """
 
 
-def revenue_iqr(meals: DataFrame, orders: DataFrame) -> DataFrame:
-    """Number of users whose lifetime revenue lies within the rounded quartiles."""
-    rev = user_revenue(meals, orders).where(F.col("revenue").isNotNull())
-    inside = within_percentiles(rev, "revenue", 0.25, 0.75, places=2)
+def revenue_iqr(meals: DataFrame, orders: DataFrame,
+                revenue: DataFrame | None = None) -> DataFrame:
+    """Number of users whose lifetime revenue lies within the rounded quartiles.
+
+    ``revenue`` may pass :func:`user_revenue` already stored (see
+    :func:`sparkfolio.sources.stage`); it is then read as is, not staged again.
+    """
+    staged = revenue is not None
+    if revenue is None:
+        revenue = user_revenue(meals, orders)
+    rev = revenue.where(F.col("revenue").isNotNull())
+    inside = within_percentiles(rev, "revenue", 0.25, 0.75, places=2, staged=staged)
     return inside.agg(F.count(F.lit(1)).alias("users"))
 
 
@@ -581,20 +610,27 @@ def kpi_report(spark: SparkSession, data_dir: str, store: TableStore) -> DataFra
     """Whole delivery-metrics job: load the sources, compute the nine KPIs, store each one.
 
     The KPIs read the stored copies, so all nine describe exactly the loaded
-    data.  Returns one row per stored KPI table with its row count.
+    data.  Two intermediates are computed once and stored: monthly user
+    activity (for registrations, MAU growth and retention) and lifetime
+    revenue per user (for the histogram and the interquartile count), so the
+    order lines are scanned and joined five times rather than nine.  Returns
+    one row per stored KPI table with its row count.
     """
     load_tables(spark, data_dir, store)
     meals, orders, stock = (store.load(s.name, s.schema) for s in DELIVERY_TABLES)
+    shared = stage_all({"monthly-activity": monthly_activity(orders),
+                        "user-revenue": user_revenue(meals, orders)})
+    activity, revenue = shared["monthly-activity"], shared["user-revenue"]
     results = {
         "monthly_profit": profit(meals, orders, stock, "month", "delivr_month"),
-        "registrations": registrations(orders),
-        "mau_growth": growth(orders, "user_id"),
+        "registrations": registrations(activity),
+        "mau_growth": growth(activity, "user_id"),
         "order_growth": growth(orders, "order_id"),
-        "retention": monthly_retention(orders),
+        "retention": monthly_retention(activity),
         "weekly_arpu": arpu(meals, orders, "week", "delivr_week"),
-        "revenue_histogram": revenue_histogram(meals, orders),
+        "revenue_histogram": revenue_histogram(meals, orders, revenue),
         "order_buckets": order_buckets(orders),
-        "revenue_iqr": revenue_iqr(meals, orders),
+        "revenue_iqr": revenue_iqr(meals, orders, revenue),
     }
     stored = store.save_all({f"kpi_{name}": df for name, df in results.items()})
     out = None

@@ -9,7 +9,8 @@ from sparkfolio.sources.readers import (
     read_table,
     table_path,
 )
-from sparkfolio.sources.store import TableStore, stage
+from sparkfolio.sources.store import TableStore, stage, stage_all
 
 __all__ = ["SchemaMismatch", "check_schema", "load_csv", "read_parquet", "read_raw",
-           "read_table", "stage", "table_path", "TableStore"]
+           "read_table", "stage", "stage_all", "table_path",
+           "TableStore"]

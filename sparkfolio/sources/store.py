@@ -70,5 +70,15 @@ def stage(df: DataFrame, label: str = "staged") -> DataFrame:
     recomputation, and the read-back plan has no lineage to the sources.
     Every call writes a fresh folder, so concurrent jobs never share one.
     """
-    store = TableStore.for_session(df.sparkSession, "staged")
-    return store.save(df, f"{label}-{uuid.uuid4().hex}")
+    return stage_all({label: df})[label]
+
+
+def stage_all(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """:func:`stage` for several independent DataFrames, written concurrently."""
+    if not tables:
+        return {}
+    spark = next(iter(tables.values())).sparkSession
+    store = TableStore.for_session(spark, "staged")
+    names = {label: f"{label}-{uuid.uuid4().hex}" for label in tables}
+    stored = store.save_all({names[label]: df for label, df in tables.items()})
+    return {label: stored[names[label]] for label in tables}

@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from sparkfolio.plans import carbon as K
@@ -47,14 +49,23 @@ def test_preview_rows_come_from_the_table(spark, data_dirs):
         assert sum(1 for t in table if t == r) >= sum(1 for x in rows if x == r)
 
 
-def test_kpi_report_stores_each_kpi(spark, data_dirs, scratch_dir):
-    d = data_dirs["odd"]
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_kpi_report_stores_each_kpi(spark, data_dirs, scratch_dir, folder):
+    d = data_dirs[folder]
     store = TableStore(spark, os.path.join(scratch_dir, "delivery"))
     summary = {r.kpi: r.rows for r in D.kpi_report(spark, d, store).collect()}
     assert len(summary) == 9
     meals, orders, _ = D.load(spark, d)
-    assert _same_rows(store.load("kpi_order_buckets"), D.order_buckets(orders))
-    assert _same_rows(store.load("kpi_revenue_iqr"), D.revenue_iqr(meals, orders))
+    direct = {
+        "registrations": D.registrations(orders),
+        "mau_growth": D.growth(orders, "user_id"),
+        "retention": D.monthly_retention(orders),
+        "revenue_histogram": D.revenue_histogram(meals, orders),
+        "order_buckets": D.order_buckets(orders),
+        "revenue_iqr": D.revenue_iqr(meals, orders),
+    }
+    for name, df in direct.items():
+        assert _same_rows(store.load(f"kpi_{name}"), df), name
     assert summary["monthly_profit"] == D.kpi_monthly_profit(spark, d).count()
 
 
