@@ -5,7 +5,9 @@ seen) simply update their own month: the aggregates have no watermark, so
 nothing is dropped for lateness, and the state holds one entry per month -
 plus, for active users, one per distinct (month, user) pair, which is exactly
 what an exact distinct count needs.  For large state, run the session with
-the RocksDB state store provider.
+the RocksDB state store provider.  A stream that runs for years can bound
+that state instead by passing ``lateness`` to the active-users stream: months
+far enough behind the newest one are then closed and their users forgotten.
 """
 
 from __future__ import annotations
@@ -20,12 +22,28 @@ from sparkfolio.sources.schemas import MEAL_ORDERS
 from sparkfolio.streaming.runner import file_stream, run_until_caught_up
 
 
-def monthly_active(lines: DataFrame) -> DataFrame:
-    """Distinct users per month of a (streaming) order-line DataFrame."""
-    return (lines.where(F.col("order_date").isNotNull())
-            .select(period_start("order_date", "month").alias("delivr_month"), "user_id")
-            .dropDuplicates(["delivr_month", "user_id"])
-            .groupBy("delivr_month").agg(F.count(F.lit(1)).alias("mau")))
+def monthly_active(lines: DataFrame, lateness: str | None = None) -> DataFrame:
+    """Distinct users per month of a (streaming) order-line DataFrame.
+
+    Without ``lateness`` (for example ``"40 days"``) every (month, user) pair
+    stays in the deduplication state, so late lines are always counted.  With
+    it, the month start is the event time of a watermark: once lines of a
+    month at least ``lateness`` after month M have arrived, M is closed, its
+    pairs leave the state and lines of M arriving from the micro-batch after
+    next on are ignored (Spark filters late rows by the previous batch's
+    watermark).  Counts of open
+    months are exact either way; on a batch DataFrame ``lateness`` changes
+    nothing.
+    """
+    dated = (lines.where(F.col("order_date").isNotNull())
+             .select(period_start("order_date", "month").alias("delivr_month"), "user_id"))
+    if lateness is None:
+        pairs = dated.dropDuplicates(["delivr_month", "user_id"])
+    else:
+        pairs = (dated.withColumn("_month_start", F.col("delivr_month").cast("timestamp"))
+                 .withWatermark("_month_start", lateness)
+                 .dropDuplicates(["_month_start", "user_id"]))
+    return pairs.groupBy("delivr_month").agg(F.count(F.lit(1)).alias("mau"))
 
 
 def monthly_revenue(lines: DataFrame, meals: DataFrame) -> DataFrame:
@@ -39,11 +57,16 @@ def monthly_revenue(lines: DataFrame, meals: DataFrame) -> DataFrame:
 
 
 def active_users_stream(spark: SparkSession, folder: str, pattern: str | None = None,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run the monthly-active-users stream over ``folder`` until caught up; return the result."""
+                        max_files_per_trigger: int | None = None,
+                        lateness: str | None = None) -> DataFrame:
+    """Run the monthly-active-users stream over ``folder`` until caught up; return the result.
+
+    ``lateness`` bounds the state as in :func:`monthly_active`; it is part of
+    the stream's identity, so exact and bounded runs never share a checkpoint.
+    """
     lines = file_stream(spark, folder, MEAL_ORDERS.schema, pattern, max_files_per_trigger)
-    return run_until_caught_up(spark, monthly_active(lines), "monthly_active",
-                               f"{folder}|{pattern}")
+    return run_until_caught_up(spark, monthly_active(lines, lateness), "monthly_active",
+                               f"{folder}|{pattern}|{lateness}")
 
 
 def revenue_stream(spark: SparkSession, folder: str, meals: DataFrame,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -117,3 +118,22 @@ def test_stage_writes_a_fresh_copy_per_call(spark):
     assert first.inputFiles() and second.inputFiles()
     assert set(first.inputFiles()).isdisjoint(second.inputFiles())
     assert sorted(first.collect()) == sorted(df.collect()) == sorted(second.collect())
+
+
+@pytest.mark.parametrize("lateness,january", [(None, 3), ("40 days", 2)])
+def test_active_users_lateness_closes_old_months(spark, scratch_dir, lateness, january):
+    # Files arrive in order: January lines, two April lines, then a late
+    # January line together with a March line.  Spark drops late rows by the
+    # watermark of the batch before, hence the second April file.
+    batches = [[(1, 1, dt.date(2024, 1, 5)), (2, 2, dt.date(2024, 1, 9))],
+               [(3, 1, dt.date(2024, 4, 2))],
+               [(4, 1, dt.date(2024, 4, 8))],
+               [(5, 3, dt.date(2024, 1, 20)), (6, 4, dt.date(2024, 3, 3))]]
+    landing = os.path.join(scratch_dir, "landing")
+    for rows in batches:
+        df = spark.createDataFrame([(o, u, d, 7, 1) for o, u, d in rows], MEAL_ORDERS.schema)
+        df.coalesce(1).write.mode("append").parquet(landing)
+    got = {r.delivr_month: r.mau for r in active_users_stream(
+        spark, landing, "*.parquet", max_files_per_trigger=1, lateness=lateness).collect()}
+    assert got == {dt.date(2024, 1, 1): january, dt.date(2024, 3, 1): 1,
+                   dt.date(2024, 4, 1): 1}
