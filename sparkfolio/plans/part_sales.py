@@ -140,9 +140,13 @@ FROM part_sales
 
 
 def sales_report(spark: SparkSession, data_dir: str, store: TableStore) -> DataFrame:
-    """Whole part-sales job: load, preview, then store wholesale net revenue and return it."""
+    """Whole part-sales job: load, store a preview, then store wholesale net revenue and return it.
+
+    The preview (a few rows of the loaded table) is kept as its own small
+    table, so it can be inspected after the job without reading the sales.
+    """
     sales = load_sales(spark, data_dir, store)
-    preview(sales).collect()
+    store.save(preview(sales), "preview")
     return store.save(wholesale_net_revenue(sales), "wholesale_net_revenue")
 
 

@@ -91,6 +91,9 @@ def test_part_sales_and_carbon_jobs(spark, data_dirs, scratch_dir):
     d = data_dirs["odd"]
     store = TableStore(spark, os.path.join(scratch_dir, "jobs"))
     assert _same_rows(P.sales_report(spark, d, store), P.moto_wholesale_net_revenue(spark, d))
+    loaded = store.load("part_sales").collect()
+    shown = store.load("preview").collect()
+    assert len(shown) == min(5, len(loaded)) and all(r in loaded for r in shown)
     assert _same_rows(K.emissions_report(spark, d, store), K.carbon_industry_footprint(spark, d))
     source = spark.read.parquet(f"{d}/product_emissions.parquet")
     assert _same_rows(store.load("product_emissions"), source)
