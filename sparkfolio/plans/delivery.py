@@ -130,6 +130,51 @@ MONTHLY_PROFIT_SQL = _profit_sql(month, "delivr_month")
 WEEKLY_PROFIT_SQL = _profit_sql(week, "delivr_week")
 
 
+def meal_profit(meals: DataFrame, orders: DataFrame, stock: DataFrame) -> DataFrame:
+    """Per month and meal: revenue of its order lines, cost of its stock deliveries, profit.
+
+    Unlike the period profit, a meal that was only sold or only stocked in a
+    month still appears, with NULL on the missing side and a profit that
+    counts that side as 0.  Both sides are aggregated on (month, meal) first,
+    so they arrive hash-partitioned on the join keys and the full join adds
+    no shuffle.
+    """
+    key = "delivr_month"
+    revenue = (order_revenue(meals, orders.where(F.col("order_date").isNotNull()),
+                             [period_start("order_date", "month").alias(key)])
+               .groupBy(key, "meal_id").agg(F.sum("amount").alias("revenue")))
+    cost = (priced_groups(meals, stock.where(F.col("stocking_date").isNotNull()),
+                          [period_start("stocking_date", "month").alias(key)],
+                          "stocked_quantity", "meal_cost")
+            .groupBy(key, "meal_id").agg(F.sum("amount").alias("cost")))
+    both = revenue.join(cost, [key, "meal_id"], "full")
+    profit = F.coalesce("revenue", F.lit(0)) - F.coalesce("cost", F.lit(0))
+    return both.select(key, "meal_id", F.col("revenue").cast(MONEY), F.col("cost").cast(MONEY),
+                       profit.cast(MONEY).alias("profit"))
+
+
+def delivery_meal_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue, stock cost and profit of each meal."""
+    return meal_profit(*load(spark, data_dir))
+
+
+MEAL_PROFIT_SQL = f"""
+WITH r AS (SELECT {month('o.order_date')} AS delivr_month, o.meal_id,
+                  sum(m.meal_price * o.order_quantity) AS revenue
+           FROM meal_orders o JOIN meals m ON m.meal_id = o.meal_id
+           WHERE o.order_date IS NOT NULL GROUP BY 1, 2),
+c AS (SELECT {month('s.stocking_date')} AS delivr_month, s.meal_id,
+             sum(m.meal_cost * s.stocked_quantity) AS cost
+      FROM meal_stock s JOIN meals m ON m.meal_id = s.meal_id
+      WHERE s.stocking_date IS NOT NULL GROUP BY 1, 2)
+SELECT coalesce(r.delivr_month, c.delivr_month) AS delivr_month,
+       coalesce(r.meal_id, c.meal_id) AS meal_id,
+       CAST(r.revenue AS DECIMAL(38,2)) AS revenue, CAST(c.cost AS DECIMAL(38,2)) AS cost,
+       CAST(coalesce(r.revenue, 0) - coalesce(c.cost, 0) AS DECIMAL(38,2)) AS profit
+FROM r FULL JOIN c ON r.delivr_month = c.delivr_month AND r.meal_id = c.meal_id
+"""
+
+
 # -- users ----------------------------------------------------------------------------------
 
 def monthly_activity(orders: DataFrame) -> DataFrame:

@@ -35,6 +35,7 @@ PAIRS = [
     ("delivery_completeness", "COMPLETENESS_SQL", False),
     ("delivery_repeated_lines", "REPEATED_LINES_SQL", False),
     ("delivery_stock_coverage", "STOCK_COVERAGE_SQL", False),
+    ("delivery_meal_profit", "MEAL_PROFIT_SQL", False),
 ]
 
 ORDERS = "order_id long, user_id long, order_date date, meal_id long, order_quantity int"
@@ -164,3 +165,21 @@ def test_hot_users_against_brute_force(spark, data_dirs):
     for user, est in got.items():
         assert exact[user] >= 0.005 * n
         assert exact[user] - 0.005 * n <= est <= exact[user]
+
+
+def test_meal_profit_keeps_one_sided_meals(spark):
+    # Meal 1 is listed twice on the menu; meal 2 is only sold, meal 3 only stocked.
+    meals = make_df(spark, [(1, Decimal("2.00"), Decimal("1.00")),
+                            (1, Decimal("3.00"), Decimal("1.50")),
+                            (2, Decimal("5.00"), Decimal("4.00")),
+                            (3, Decimal("9.00"), Decimal("6.00"))], MEALS)
+    orders = make_df(spark, [(1, 1, _d(1), 1, 2), (2, 1, _d(1, 9), 1, None),
+                             (3, 2, _d(1), 2, 1), (4, 2, None, 2, 7)], ORDERS)
+    stock = make_df(spark, [(_d(1, 3), 1, 4), (_d(1, 3), 3, 1)], STOCK)
+    got = {(r.delivr_month, r.meal_id): (r.revenue, r.cost, r.profit)
+           for r in D.meal_profit(meals, orders, stock).collect()}
+    assert got == {
+        (_d(1), 1): (Decimal("10.00"), Decimal("10.00"), Decimal("0.00")),
+        (_d(1), 2): (Decimal("5.00"), None, Decimal("5.00")),
+        (_d(1), 3): (None, Decimal("6.00"), Decimal("-6.00")),
+    }
