@@ -64,16 +64,16 @@ GROUP BY industry_group ORDER BY total_industry_footprint DESC NULLS FIRST
 """
 
 
-def stage_shares(emissions: DataFrame) -> DataFrame:
-    """Per industry group over distinct records: mean parsed share of each stage (2 decimals)."""
+def stage_shares(emissions: DataFrame, by: tuple[str, ...] = ("industry_group",)) -> DataFrame:
+    """Per ``by`` group over distinct records: mean parsed share of each stage (2 decimals)."""
     distinct = emissions.distinct()
-    parsed = distinct.select("industry_group", *[
+    parsed = distinct.select(*by, *[
         parse_percent(c, SHARE).alias(s) for s, c in zip(STAGES, STAGE_COLUMNS)])
     aggs = [F.count(F.lit(1)).alias("products")]
     for s in STAGES:
         aggs.append(F.when(F.count(s) > 0, div_round(F.sum(s), F.count(s), 2))
                     .cast("double").alias(s))
-    return parsed.groupBy("industry_group").agg(*aggs)
+    return parsed.groupBy(*by).agg(*aggs)
 
 
 def carbon_stage_shares(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,21 +81,31 @@ def carbon_stage_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage_shares(_load(spark, data_dir))
 
 
+def carbon_stage_shares_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average stage shares per industry group and year, to follow them over time."""
+    return stage_shares(_load(spark, data_dir), ("industry_group", "year"))
+
+
 def _stage_sql(col: str) -> str:
     return (f"CAST(CASE WHEN regexp_matches({col}, '{PERCENT_PATTERN}') "
             f"THEN regexp_extract({col}, '{PERCENT_PATTERN}', 1) END AS DECIMAL(30,10))")
 
 
-STAGE_SHARES_SQL = f"""
+def _stage_shares_sql(keys: str) -> str:
+    return f"""
 WITH d AS (SELECT DISTINCT * FROM product_emissions),
-p AS (SELECT industry_group, {', '.join(f'{_stage_sql(c)} AS {s}' for s, c in zip(STAGES, STAGE_COLUMNS))}
+p AS (SELECT {keys}, {', '.join(f'{_stage_sql(c)} AS {s}' for s, c in zip(STAGES, STAGE_COLUMNS))}
       FROM d)
-SELECT industry_group, count(*) AS products,
+SELECT {keys}, count(*) AS products,
        {', '.join(f"{rounded_ratio(f'sum({s})', f'NULLIF(count({s}), 0)', 2, 10)} AS {s}" for s in STAGES)}
-FROM p GROUP BY industry_group
+FROM p GROUP BY {keys}
 """
 
 
+STAGE_SHARES_SQL = _stage_shares_sql("industry_group")
+STAGE_SHARES_BY_YEAR_SQL = _stage_shares_sql("industry_group, year")
+
+
 def top_products_per_industry(emissions: DataFrame, n: int = 3) -> DataFrame:
     """The ``n`` largest-footprint distinct records of each industry group and year."""
     rows = (emissions.where(F.col("carbon_footprint_pcf").isNotNull() & F.col("year").isNotNull())

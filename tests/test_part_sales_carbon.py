@@ -19,6 +19,7 @@ PAIRS = [
     (K, "carbon_recent", "RECENT_SQL", False),
     (K, "carbon_industry_footprint", "INDUSTRY_FOOTPRINT_SQL", True),
     (K, "carbon_stage_shares", "STAGE_SHARES_SQL", False),
+    (K, "carbon_stage_shares_by_year", "STAGE_SHARES_BY_YEAR_SQL", False),
     (K, "carbon_top_products_per_industry", "TOP_PRODUCTS_PER_INDUSTRY_SQL", False),
     (K, "carbon_footprint_intensity", "FOOTPRINT_INTENSITY_SQL", False),
 ]
