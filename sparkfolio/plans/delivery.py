@@ -18,11 +18,11 @@ the same results in SQL over tables named as in the data folder.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from sparkfolio.functions import div_round, label_bands, period_start
+from sparkfolio.functions import div_round, label_bands, period_start, shift_period
 from sparkfolio.operators import (
     active_entities,
     cohort_activity,
@@ -175,6 +175,41 @@ FROM r FULL JOIN c ON r.delivr_month = c.delivr_month AND r.meal_id = c.meal_id
 """
 
 
+def meal_margin_trend(meals: DataFrame, orders: DataFrame, stock: DataFrame) -> DataFrame:
+    """Each meal's monthly profit beside its profit in the calendar month before.
+
+    ``previous_profit`` is NULL when the meal has no row for the month
+    before (it was neither sold nor stocked then); ``profit_change`` is
+    profit minus previous profit.  The window runs per meal over its
+    aggregated months - a handful of rows per meal, however many lines.
+    """
+    per = meal_profit(meals, orders, stock)
+    w = Window.partitionBy("meal_id").orderBy("delivr_month")
+    prev_month, prev_profit = F.lag("delivr_month").over(w), F.lag("profit").over(w)
+    previous = F.when(prev_month == shift_period("delivr_month", -1, "month"), prev_profit)
+    return (per.select("delivr_month", "meal_id", "profit", previous.alias("previous_profit"))
+            .withColumn("profit_change", F.col("profit") - F.col("previous_profit")))
+
+
+def delivery_meal_margin_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-on-month change of each meal's profit."""
+    return meal_margin_trend(*load(spark, data_dir))
+
+
+MEAL_MARGIN_TREND_SQL = """
+WITH mp AS ({meal_profit}),
+l AS (SELECT delivr_month, meal_id, profit,
+             lag(delivr_month) OVER (PARTITION BY meal_id ORDER BY delivr_month) AS pm,
+             lag(profit) OVER (PARTITION BY meal_id ORDER BY delivr_month) AS pp
+      FROM mp)
+SELECT delivr_month, meal_id, profit,
+       CASE WHEN pm = CAST(delivr_month - INTERVAL 1 MONTH AS DATE) THEN pp END AS previous_profit,
+       profit - CASE WHEN pm = CAST(delivr_month - INTERVAL 1 MONTH AS DATE) THEN pp END
+         AS profit_change
+FROM l
+""".replace("{meal_profit}", MEAL_PROFIT_SQL)
+
+
 # -- users ----------------------------------------------------------------------------------
 
 def monthly_activity(orders: DataFrame) -> DataFrame:

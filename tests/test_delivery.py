@@ -36,6 +36,7 @@ PAIRS = [
     ("delivery_repeated_lines", "REPEATED_LINES_SQL", False),
     ("delivery_stock_coverage", "STOCK_COVERAGE_SQL", False),
     ("delivery_meal_profit", "MEAL_PROFIT_SQL", False),
+    ("delivery_meal_margin_trend", "MEAL_MARGIN_TREND_SQL", False),
 ]
 
 ORDERS = "order_id long, user_id long, order_date date, meal_id long, order_quantity int"
@@ -183,3 +184,15 @@ def test_meal_profit_keeps_one_sided_meals(spark):
         (_d(1), 2): (Decimal("5.00"), None, Decimal("5.00")),
         (_d(1), 3): (None, Decimal("6.00"), Decimal("-6.00")),
     }
+
+
+def test_meal_margin_trend_compares_calendar_months(spark):
+    meals = make_df(spark, [(1, Decimal("2.00"), Decimal("1.00"))], MEALS)
+    orders = make_df(spark, [(1, 1, _d(1), 1, 5), (2, 1, _d(2), 1, 3), (3, 1, _d(4), 1, 1)],
+                     ORDERS)
+    stock = make_df(spark, [(_d(2), 1, 2)], STOCK)
+    got = {r.delivr_month: (r.profit, r.previous_profit, r.profit_change)
+           for r in D.meal_margin_trend(meals, orders, stock).collect()}
+    assert got == {_d(1): (Decimal("10.00"), None, None),
+                   _d(2): (Decimal("4.00"), Decimal("10.00"), Decimal("-6.00")),
+                   _d(4): (Decimal("2.00"), None, None)}
