@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import os
+import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every job in this library is written for.  Adaptive execution
 #: coalesces small shuffle partitions and splits skewed join partitions at run
@@ -46,34 +46,45 @@ def build_session(
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
-    if checkpoint_dir and not shared_dir(spark, required=False):
+    if checkpoint_dir and not named_dir(spark):
         spark.sparkContext.setCheckpointDir(checkpoint_dir)
     return spark
 
 
-def shared_dir(spark: SparkSession, required: bool = True) -> str | None:
+def named_dir(spark: SparkSession) -> str | None:
+    """The shared folder named by the settings or the program; the same in every session.
+
+    Spark's own ``getCheckpointDir`` ends in a folder that is new in each
+    session, so a folder set by the program is that folder's parent.
+    """
+    named = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not named and (current := spark.sparkContext.getCheckpointDir()):
+        named = current.rstrip("/").rpartition("/")[0]
+    return named.rstrip("/") if named else None
+
+
+def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Stored tables, stream checkpoints and lineage cuts live below it, so they
-    survive the loss of any executor.  The value is read from the session;
-    when the cluster names no checkpoint folder, the session's table
-    warehouse (``spark.sql.warehouse.dir``, shared storage on a cluster) is
-    used instead.  This library never invents a machine-local folder.
+    survive the loss of any executor and a later session finds them again.
+    Without that setting a cluster job fails; a local session, whose only
+    machine is also its driver, gets a temporary folder of its own.
     """
-    directory = spark.sparkContext.getCheckpointDir()
-    if not directory:
-        directory = spark.conf.get("spark.checkpoint.dir", None)
-    if not directory:
-        directory = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not directory:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-        directory = join_path(warehouse, "sparkfolio") if warehouse else None
-    if not directory and required:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a shared folder for stored "
-            "tables and stream checkpoints"
-        )
-    return directory.rstrip("/") if directory else None
+    if not named_dir(spark):
+        if spark.sparkContext.master.split("[")[0] != "local":
+            raise RuntimeError("spark.checkpoint.dir is not set; name a folder that the "
+                               "driver and all executors share")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="sparkfolio-"))
+    return named_dir(spark)
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared folder, with its lineage cut."""
+    folder = shared_dir(df.sparkSession)
+    if not df.sparkSession.sparkContext.getCheckpointDir():
+        df.sparkSession.sparkContext.setCheckpointDir(folder)
+    return df.checkpoint()
 
 
 def join_path(base: str, *parts: str) -> str:
@@ -82,8 +93,3 @@ def join_path(base: str, *parts: str) -> str:
     for part in parts:
         out = f"{out}/{part.strip('/')}"
     return out
-
-
-def env_int(name: str, default: int) -> int:
-    value = os.environ.get(name)
-    return int(value) if value else default
