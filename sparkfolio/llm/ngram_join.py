@@ -12,8 +12,8 @@ The join is exact and never forms all pairs of a group.
    frequent ones extends it to its whole set and indexes combinations: the set is dealt
    into more parts than two linked sets can differ in, so they agree in one whole part.
 5. Members of a key are verified against one of them, the hub, and linked ones become one
-   component.  Only members of a key that are still in different components are
-   then verified against each other.
+   component.  Members that are still in different components are verified against
+   each other only if what they share with the hub leaves room for a link.
 """
 
 from __future__ import annotations
@@ -116,7 +116,7 @@ def index_keys(ngrams: np.ndarray, shared: np.ndarray, times: np.ndarray) -> np.
 
 
 def index_sets(sets: DataFrame) -> DataFrame:
-    """(key, node, alone) for every index key of ``sets`` (node, ngrams); alone counts the node's unique n-grams."""
+    """(key, node, size, alone) for every index key of ``sets`` (node, ngrams); alone counts n-grams that only this node has."""
     ngrams = sets.select("node", F.explode("ngrams").alias("ngram"))
     times = checkpointed(ngrams.groupBy("ngram").agg(F.count("*").alias("times")).where("times > 1"))
     shared = ngrams.join(times, "ngram").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("times", "ngram"))).alias("shared"))
@@ -127,25 +127,30 @@ def index_sets(sets: DataFrame) -> DataFrame:
             sizes = [len(k) for k in keys]
             yield pd.DataFrame({"key": np.concatenate([*keys, np.array([], np.uint64)]).view(np.int64),
                                 "node": np.repeat(rows["node"].to_numpy(), sizes),
-                                "alone": np.repeat([len(s) - len(g) for s, g in zip(rows["ngrams"], rows["shared"], strict=True)], sizes)})
+                                "size": np.repeat(rows["ngrams"].map(len), sizes),
+                                "alone": np.repeat(rows["ngrams"].map(len) - rows["shared"].map(len), sizes)})
 
     return (sets.join(shared, "node").select("node", "ngrams", F.col("shared.ngram").alias("shared"), F.col("shared.times").alias("times"))
-            .mapInPandas(run, "key long, node long, alone long"))
+            .mapInPandas(run, "key long, node long, size long, alone long"))
 
 
-def verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The ``pairs`` (a, b) of nodes that are linked."""
+def linked(size, other_size, common):
+    """Whether sets of these sizes with ``common`` n-grams in common are linked."""
+    return 100 * common >= PERCENT * (size + other_size - common)
+
+
+def count_common(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """(a, b, common, linked) for each of the ``pairs`` (a, b) of nodes."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            common = np.array([len(np.intersect1d(a, b, assume_unique=True)) for a, b in zip(rows["left"], rows["right"], strict=True)], np.int64)
-            union = rows["left"].map(len) + rows["right"].map(len) - common
-            yield rows.loc[100 * common >= PERCENT * union, ["a", "b"]]
+            rows["common"] = np.array([len(np.intersect1d(a, b, assume_unique=True)) for a, b in zip(rows["left"], rows["right"], strict=True)], np.int64)
+            rows["linked"] = linked(rows["left"].map(len), rows["right"].map(len), rows["common"])
+            yield rows[["a", "b", "common", "linked"]]
 
     side = lambda node, ngrams: sets.select(F.col("node").alias(node), F.col("ngrams").alias(ngrams))
-    near = (pairs.join(side("a", "left"), "a").join(side("b", "right"), "b")
-            .where(F.least(F.size("left"), F.size("right")) * 100 >= F.greatest(F.size("left"), F.size("right")) * PERCENT))
-    return near.mapInPandas(run, "a long, b long")
+    return (pairs.join(side("a", "left"), "a").join(side("b", "right"), "b")
+            .mapInPandas(run, "a long, b long, common long, linked boolean"))
 
 
 def link_sets(sets: DataFrame) -> DataFrame:
@@ -153,19 +158,23 @@ def link_sets(sets: DataFrame) -> DataFrame:
     index = index_sets(sets)
     hubs = index.groupBy("key").agg(F.min(F.struct("alone", "node")).alias("hub"), F.count("*").alias("n")).where("n > 1")
     hubs = checkpointed(hubs.select("key", F.col("hub.node").alias("hub")))
-    index = checkpointed(index.join(hubs, "key").select("key", "node", "hub"))
-    stars = index.where("node <> hub").select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
-    links = checkpointed(verify(checkpointed(stars), sets))
+    members = checkpointed(index.join(hubs, "key").where("node <> hub").select("hub", "node", "size", "alone").distinct())
+    stars = checkpointed(count_common(members.select(F.col("hub").alias("a"), F.col("node").alias("b")), sets))
+    links = stars.where("linked").select("a", "b")
     components = connected_components(links)
 
-    # What is left: keys whose members are in several components, which the hub did not join.
-    placed = index.join(components, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
-    open_keys = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("key")
-    placed = checkpointed(placed.join(checkpointed(open_keys), "key"))
-    other = placed.select("key", F.col("node").alias("b"), F.col("component").alias("other"))
-    rest = (placed.withColumnRenamed("node", "a").join(other, "key").where("a < b and component <> other").select("a", "b").distinct()
-            .join(stars, ["a", "b"], "left_anti"))
-    more = checkpointed(verify(checkpointed(rest), sets))
+    # What is left: nodes that share a key, and so a hub, but are in different components.  N-grams
+    # that two of them have in common are either in the hub or elsewhere too: this bounds their number.
+    placed = (members.join(stars, (F.col("hub") == F.col("a")) & (F.col("node") == F.col("b"))).join(components, "node", "left")
+              .select("hub", "node", "size", F.coalesce("component", "node").alias("component"), F.col("common").alias("inside"),
+                      (F.col("size") - F.col("alone") - F.col("common")).alias("outside")))
+    placed = checkpointed(placed)
+    one, other = placed.alias("one"), placed.alias("other")
+    most = F.least("one.inside", "other.inside") + F.least("one.outside", "other.outside")
+    rest = (one.join(other, (F.col("one.hub") == F.col("other.hub")) & (F.col("one.node") < F.col("other.node"))
+                     & (F.col("one.component") != F.col("other.component")) & linked(F.col("one.size"), F.col("other.size"), most))
+            .select(F.col("one.node").alias("a"), F.col("other.node").alias("b")).distinct())
+    more = checkpointed(count_common(checkpointed(rest), sets).where("linked").select("a", "b"))
     return components if more.isEmpty() else connected_components(links.union(more))
 
 
