@@ -116,22 +116,23 @@ def index_keys(ngrams: np.ndarray, shared: np.ndarray, times: np.ndarray) -> np.
 
 
 def index_sets(sets: DataFrame) -> DataFrame:
-    """(key, node, size, alone) for every index key of ``sets`` (node, ngrams); alone counts n-grams that only this node has."""
+    """node, ngrams, alone and keys of those ``sets`` (node, ngrams) that may have a partner.
+
+    ``alone`` counts the n-grams that only this node has.
+    """
     ngrams = sets.select("node", F.explode("ngrams").alias("ngram"))
     times = checkpointed(ngrams.groupBy("ngram").agg(F.count("*").alias("times")).where("times > 1"))
     shared = ngrams.join(times, "ngram").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("times", "ngram"))).alias("shared"))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            keys = [index_keys(s.view(np.uint64), g.view(np.uint64), t) for s, g, t in zip(rows["ngrams"], rows["shared"], rows["times"], strict=True)]
-            sizes = [len(k) for k in keys]
-            yield pd.DataFrame({"key": np.concatenate([*keys, np.array([], np.uint64)]).view(np.int64),
-                                "node": np.repeat(rows["node"].to_numpy(), sizes),
-                                "size": np.repeat(rows["ngrams"].map(len), sizes),
-                                "alone": np.repeat(rows["ngrams"].map(len) - rows["shared"].map(len), sizes)})
+            rows["keys"] = [index_keys(s.view(np.uint64), g.view(np.uint64), t).view(np.int64)
+                            for s, g, t in zip(rows["ngrams"], rows["shared"], rows["times"], strict=True)]
+            rows["alone"] = rows["ngrams"].map(len) - rows["shared"].map(len)
+            yield rows.loc[rows["keys"].map(len) > 0, ["node", "ngrams", "alone", "keys"]]
 
     return (sets.join(shared, "node").select("node", "ngrams", F.col("shared.ngram").alias("shared"), F.col("shared.times").alias("times"))
-            .mapInPandas(run, "key long, node long, size long, alone long"))
+            .mapInPandas(run, "node long, ngrams array<long>, alone long, keys array<long>"))
 
 
 def linked(size, other_size, common):
@@ -155,7 +156,8 @@ def count_common(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 def link_sets(sets: DataFrame) -> DataFrame:
     """(node, component) of the nodes of ``sets`` (node, ngrams) that are linked."""
-    index = index_sets(sets)
+    sets = checkpointed(index_sets(sets))
+    index = sets.select("node", F.size("ngrams").alias("size"), "alone", F.explode("keys").alias("key"))
     hubs = index.groupBy("key").agg(F.min(F.struct("alone", "node")).alias("hub"), F.count("*").alias("n")).where("n > 1")
     hubs = checkpointed(hubs.select("key", F.col("hub.node").alias("hub")))
     members = checkpointed(index.join(hubs, "key").where("node <> hub").select("hub", "node", "size", "alone").distinct())
