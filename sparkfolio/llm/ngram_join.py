@@ -78,12 +78,13 @@ def describe(docs: DataFrame) -> DataFrame:
 
 def count_unique(docs: DataFrame) -> DataFrame:
     """set_hash and the number of its n-grams, among the counted share, that no other set has."""
+    # 48 bits tell n-grams apart; two that look alike only count as not unique, which is safe.
     limit = np.uint64(int(COUNTED * 2**64))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             for start in range(0, len(rows), 1000):
-                sets = {xxhash.xxh3_64_intdigest(s.tobytes()): s[s < limit] for t in rows["text"].iloc[start : start + 1000] if len(s := ngram_set(t))}
+                sets = {xxhash.xxh3_64_intdigest(s.tobytes()): s[s < limit] >> np.uint64(16) for t in rows["text"].iloc[start : start + 1000] if len(s := ngram_set(t))}
                 hashes = np.array(list(sets), np.uint64) - np.uint64(1 << 63)
                 yield pd.DataFrame({"ngram": np.concatenate([*sets.values(), np.array([], np.uint64)]).view(np.int64),
                                     "set_hash": np.repeat(hashes.view(np.int64), [len(s) for s in sets.values()])})
