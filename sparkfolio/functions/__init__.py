@@ -9,13 +9,10 @@ from sparkfolio.functions.dates import (
     summer_month_name,
 )
 from sparkfolio.functions.numeric import (
-    as_decimal,
     div_round,
     floor_to_multiple,
     round_half_even_int,
-    round_half_up,
     round_to_multiple,
-    safe_ratio,
 )
 from sparkfolio.functions.text import (
     PERCENT_PATTERN,
@@ -29,8 +26,8 @@ from sparkfolio.functions.text import (
 
 __all__ = [
     "MONTH_NAMES", "add_years_clamped", "months_between_starts", "period_start",
-    "shift_period", "summer_month_name", "as_decimal", "div_round",
-    "floor_to_multiple", "round_half_even_int", "round_half_up",
-    "round_to_multiple", "safe_ratio", "clean_code", "code_point_length",
+    "shift_period", "summer_month_name", "div_round",
+    "floor_to_multiple", "round_half_even_int",
+    "round_to_multiple", "clean_code", "code_point_length",
     "contains_any_ci", "is_not_applicable", "label_bands", "parse_percent", "PERCENT_PATTERN",
 ]

@@ -1,13 +1,14 @@
 """Exact numeric expressions.
 
 Spark rounds decimals half away from zero (``HALF_UP``) and keeps them exact,
-so every ratio that is reported rounded is computed as a decimal quotient and
-rounded once.  Integer inputs are widened to ``decimal(20,0)``, which leaves at
-least 17 fractional digits in the quotient before the final rounding.
+so every ratio that is reported rounded is a decimal quotient, rounded as its exact
+value would be.
 """
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -19,11 +20,6 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def as_decimal(c: Column | str, precision: int = 20, scale: int = 0) -> Column:
-    """Cast to an exact decimal with an explicit precision and scale."""
-    return _col(c).cast(DecimalType(precision, scale))
-
-
 def div_round(numer: Column | str, denom: Column | str, places: int,
               integral: bool = False) -> Column:
     """``numer / denom`` computed exactly and rounded half away from zero.
@@ -37,12 +33,12 @@ def div_round(numer: Column | str, denom: Column | str, places: int,
         n, d = n.cast(COUNT_DECIMAL), d.cast(COUNT_DECIMAL)
     else:
         d = d.cast(COUNT_DECIMAL) if isinstance(denom, str) else d
-    return F.round(n / d, places)
-
-
-def round_half_up(c: Column | str, places: int) -> Column:
-    """Round half away from zero (``round`` on decimals and doubles)."""
-    return F.round(_col(c), places)
+    # A quotient is cut to a few decimals, which may lift it to the half that is rounded up.
+    # Comparing with the dividend tells, without a remainder of its own.
+    half = F.lit(Decimal(5).scaleb(-places - 1))
+    above = F.round(F.abs(n) / F.abs(d), places)
+    size = F.when((above - half) * F.abs(d) > F.abs(n), above - 2 * half).otherwise(above)
+    return F.round(F.when((n < 0) != (d < 0), -size).otherwise(size), places)
 
 
 def round_half_even_int(c: Column | str) -> Column:
@@ -62,8 +58,3 @@ def floor_to_multiple(c: Column | str, width: int) -> Column:
     """Truncate a non-negative integer down to a multiple of ``width`` (149 -> 100)."""
     x = _col(c)
     return (x - x % F.lit(width)).cast("int")
-
-
-def safe_ratio(numer: Column | str, denom: Column | str) -> Column:
-    """Double ratio, NULL when the denominator is NULL or zero."""
-    return F.try_divide(_col(numer).cast("double"), _col(denom).cast("double"))

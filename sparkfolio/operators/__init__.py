@@ -14,7 +14,6 @@ from sparkfolio.operators.metrics import (
     per_capita,
     period_growth,
     period_profit,
-    period_sum,
     retention,
     value_per_entity,
 )
@@ -24,7 +23,6 @@ from sparkfolio.operators.quality import (
     missing_matches,
     one_sided_keys,
     repeated_rows,
-    unmatched_keys,
 )
 from sparkfolio.operators.rankings import (
     dropped_entries,
@@ -41,9 +39,9 @@ from sparkfolio.operators.stats import correlation, linear_fit
 __all__ = [
     "discrete_percentile", "exact_quantiles", "histogram",
     "within_percentiles", "net_amount", "per_capita", "missing_matches", "active_entities", "cohort_activity",
-    "new_entities", "period_growth", "period_profit", "period_sum", "retention",
+    "new_entities", "period_growth", "period_profit", "retention",
     "value_per_entity", "completeness", "key_violations", "one_sided_keys",
-    "repeated_rows", "unmatched_keys", "dropped_entries", "leaderboard",
+    "repeated_rows", "dropped_entries", "leaderboard",
     "restrict_to_top", "share_of_total", "shared_entries", "top_per_group",
     "keyword_segment", "not_in", "heavy_hitters", "correlation", "linear_fit",
 ]

@@ -1,30 +1,12 @@
-"""Distributions: histograms, exact and approximate percentiles, percentile bands.
+"""Distributions: histograms, exact percentiles, percentile bands.
 
 Exact percentiles at scale
 --------------------------
 Spark's exact ``percentile`` merges every distinct value into one buffer in a
-single task.  :func:`exact_quantiles` avoids that: a mergeable
-Greenwald-Khanna sketch (``percentile_approx``, rank error at most
-``N / accuracy``) first brackets each target rank within a narrow value range
-(``q +- 3 / accuracy``).  One distributed pass then counts the values below
-each bracket and groups the values inside it by value, so ties collapse; only
-those few groups are ranked in order, per quantile.  With fewer than
-``4 * accuracy`` values every value is a candidate and the answer is exact by
-construction.
-
-A bracket holds at most about ``8 / accuracy`` of the rows, which still grows
-with the table.  When it could exceed ``max_ranked`` rows, the brackets are
-narrowed first: one pass counts the rows below and inside each bracket (which
-also verifies that the target ranks lie inside it; a missed bracket is widened
-and sketched again), and another sketches only the values inside, at the
-target ranks' relative position.  Each round shrinks a bracket by a factor of
-about ``accuracy / 8``, so a few rounds bound the ordered step by
-``max_ranked`` rows at any size.
-
-Since every pass reads the input again, the non-NULL values are staged once
-on shared storage (:func:`sparkfolio.sources.stage`) unless the caller has
-already staged them; the passes then scan one narrow column instead of
-re-deriving it from the fact tables.
+single task.  :func:`exact_quantiles` counts the rows per value, deals the
+values into ranges, adds up the rows of each range, and reads a rank from the
+range that holds it.  Every size of input takes this way, ties collapse before
+the first shuffle, and no task sees more than one range.
 """
 
 from __future__ import annotations
@@ -39,14 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from sparkfolio.functions import floor_to_multiple, round_to_multiple
-from sparkfolio.sources.store import stage
-
-DEFAULT_ACCURACY = 10_000
-#: Most rows one task ranks per quantile in the final, ordered step.
-DEFAULT_MAX_RANKED = 2_000_000
-#: Narrowing rounds before the ordered step runs on whatever remains.
-MAX_ROUNDS = 8
-
+from sparkfolio.session import checkpointed
 
 def histogram(df: DataFrame, value: str, width_exponent: int = 2, mode: str = "nearest",
               out: str = "bin", aggs: Sequence[Column] | None = None) -> DataFrame:
@@ -66,60 +41,6 @@ def histogram(df: DataFrame, value: str, width_exponent: int = 2, mode: str = "n
     return df.groupBy(b.alias(out)).agg(*aggs)
 
 
-def _bracket(q: float, accuracy: int, q_hi: float | None = None,
-             widen: int = 1) -> tuple[float, float]:
-    margin = 3.0 * widen / accuracy
-    return max(0.0, q - margin), min(1.0, (q if q_hi is None else q_hi) + margin)
-
-
-def _narrow(vals: DataFrame, n: int, ranks: list[tuple[int, int]], bounds: list,
-            accuracy: int, max_ranked: int) -> list:
-    """Shrink each ``(lo, hi)`` bracket until it holds at most ``max_ranked`` rows.
-
-    ``ranks`` are the 1-based target ranks per quantile.  Every round runs one
-    counting pass (rows below and inside each bracket) and, for brackets still
-    too wide or missing their ranks, one sketch pass over the values inside
-    the last verified bracket; each pass returns a single row.  Returns the
-    last verified bracket per quantile, ``None`` standing for all values.
-    """
-    v = F.col("_v")
-    widen = [1] * len(ranks)
-    safe: list = [None] * len(ranks)
-    safe_counts = [(0, n)] * len(ranks)
-    for _ in range(MAX_ROUNDS):
-        aggs = []
-        for i, (lo, hi) in enumerate(bounds):
-            aggs.append(F.count(F.when(v < F.lit(lo), 1)).alias(f"b{i}"))
-            aggs.append(F.count(F.when(v.between(F.lit(lo), F.lit(hi)), 1)).alias(f"c{i}"))
-        row = vals.agg(*aggs).first()
-        todo = []
-        for i, ((lo, hi), (r_lo, r_hi)) in enumerate(zip(bounds, ranks)):
-            below, inside = row[f"b{i}"], row[f"c{i}"]
-            if below < r_lo and r_hi <= below + inside:
-                safe[i], safe_counts[i] = (lo, hi), (below, inside)
-                if inside > max_ranked and lo != hi:
-                    todo.append(i)
-            else:
-                # The sketch missed a target rank: sketch the last verified
-                # bracket again with a wider margin.
-                widen[i] *= 4
-                todo.append(i)
-        if not todo:
-            return safe
-        sketches = []
-        for i in todo:
-            below, inside = safe_counts[i]
-            r_lo, r_hi = ranks[i]
-            target = v if safe[i] is None else F.when(v.between(F.lit(safe[i][0]),
-                                                                 F.lit(safe[i][1])), v)
-            pcts = _bracket((r_lo - below) / inside, accuracy, (r_hi - below) / inside, widen[i])
-            sketches.append(F.percentile_approx(target, list(pcts), accuracy).alias(f"s{i}"))
-        new = vals.agg(*sketches).first()
-        for i in todo:
-            bounds[i] = tuple(new[f"s{i}"])
-    return safe
-
-
 def _target_ranks(q: float, n: int, kind: str) -> tuple[int, int, Decimal]:
     """1-based ranks to read and the interpolation weight, computed exactly."""
     fq = Fraction(str(q))
@@ -132,10 +53,7 @@ def _target_ranks(q: float, n: int, kind: str) -> tuple[int, int, Decimal]:
     return lo, hi, Decimal(frac.numerator) / Decimal(frac.denominator)
 
 
-def exact_quantiles(df: DataFrame, value: str, qs: Sequence[float], kind: str = "cont",
-                    accuracy: int = DEFAULT_ACCURACY,
-                    max_ranked: int = DEFAULT_MAX_RANKED,
-                    staged: bool = False) -> DataFrame:
+def exact_quantiles(df: DataFrame, value: str, qs: Sequence[float], kind: str = "cont") -> DataFrame:
     """Exact percentiles of a column over its non-NULL values, as one row.
 
     ``kind="cont"`` interpolates linearly between the two nearest ranks
@@ -143,60 +61,26 @@ def exact_quantiles(df: DataFrame, value: str, qs: Sequence[float], kind: str =
     whose cumulative share reaches q (``percentile_disc``).  Columns are ``n``
     (the number of values) and ``q0, q1, ...`` in the order of ``qs``; with no
     values every quantile is NULL.
-
-    The value count and the bracket bounds (two numbers per quantile) are
-    fetched first, followed by narrowing passes when a bracket could hold
-    more than ``max_ranked`` rows; the returned DataFrame then reads the input
-    once more.  ``staged=True`` says ``df`` is already a stored copy, so the
-    values are not staged again.
     """
     if kind not in ("cont", "disc"):
         raise ValueError("kind is 'cont' or 'disc'")
     vtype = df.schema[value].dataType
-    vals = df.select(F.col(value).alias("_v")).where(F.col("_v").isNotNull())
-    if not staged:
-        vals = stage(vals, "quantile-values")
-    pcts: list[float] = []
-    for q in qs:
-        pcts.extend(_bracket(q, accuracy))
-    head = vals.agg(F.count(F.lit(1)).alias("n"),
-                    F.percentile_approx("_v", pcts, accuracy).alias("b")).first()
-    n, bounds = head["n"], head["b"]
-    spark = df.sparkSession
-    if n == 0:
-        return spark.range(1).select(F.lit(0).cast("bigint").alias("n"), *[
-            F.lit(None).cast(vtype if kind == "disc" or isinstance(vtype, DecimalType)
-                             else "double").alias(f"q{i}") for i in range(len(qs))])
-    small = n < 4 * accuracy
-    brackets: list = [None if small else (bounds[2 * i], bounds[2 * i + 1])
-                      for i in range(len(qs))]
-    if not small and 8 * n > accuracy * max_ranked:
-        ranks = [_target_ranks(q, n, kind)[:2] for q in qs]
-        brackets = _narrow(vals, n, ranks, brackets, accuracy, max_ranked)
-    v = F.col("_v")
-    entries = []
-    for i, bracket in enumerate(brackets):
-        inside = F.struct(F.lit(i).alias("qi"), v.alias("v"))
-        if bracket is None:
-            entries.append(inside)
-        else:
-            lo, hi = F.lit(bracket[0]), F.lit(bracket[1])
-            below = F.struct(F.lit(i).alias("qi"), F.lit(None).cast(vtype).alias("v"))
-            entries.append(F.when(v < lo, below).when(v <= hi, inside))
-    # Rows below a bracket collapse into one (qi, NULL) count; rows inside it
-    # are grouped by value, so ties collapse too.  Each row is read once.
-    counted = (vals.select(F.explode(F.array_compact(F.array(*entries))).alias("_e"))
-               .select("_e.qi", "_e.v")
-               .groupBy("qi", "v").agg(F.count(F.lit(1)).alias("_c")))
-    w = (Window.partitionBy("qi").orderBy(F.asc_nulls_first("v"))
-         .rowsBetween(Window.unboundedPreceding, 0))
-    ranked = counted.withColumn("_cum", F.sum("_c").over(w))
+    counts = (df.select(F.col(value).alias("_v")).where(F.col("_v").isNotNull())
+              .groupBy("_v").agg(F.count(F.lit(1)).alias("_c")))
+    # Ranges are drawn from a sample, so they are fixed before they are counted.
+    counts = checkpointed(counts.repartitionByRange("_v").withColumn("_range", F.spark_partition_id()))
+    ranges = counts.groupBy("_range").agg(F.sum("_c").alias("_rows"))
+    n = ranges.agg(F.sum("_rows")).first()[0] or 0
+    before = ranges.select("_range", (F.sum("_rows").over(Window.orderBy("_range")) - F.col("_rows"))
+                           .alias("_before"))
+    within = Window.partitionBy("_range").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = (counts.join(before, "_range")
+              .withColumn("_cum", F.col("_before") + F.sum("_c").over(within)))
     picks, outs = [], []
     for i, q in enumerate(qs):
-        lo_rank, hi_rank, frac = _target_ranks(q, n, kind)
-        mine = F.col("qi") == i
-        picks.append(F.min(F.when(mine & (F.col("_cum") >= lo_rank), F.col("v"))).alias(f"_lo{i}"))
-        picks.append(F.min(F.when(mine & (F.col("_cum") >= hi_rank), F.col("v"))).alias(f"_hi{i}"))
+        lo_rank, hi_rank, frac = _target_ranks(q, max(n, 1), kind)
+        picks.append(F.min(F.when(F.col("_cum") >= lo_rank, F.col("_v"))).alias(f"_lo{i}"))
+        picks.append(F.min(F.when(F.col("_cum") >= hi_rank, F.col("_v"))).alias(f"_hi{i}"))
         lo_v, hi_v = F.col(f"_lo{i}"), F.col(f"_hi{i}")
         if kind == "disc":
             outs.append(lo_v.alias(f"q{i}"))
@@ -211,20 +95,15 @@ def exact_quantiles(df: DataFrame, value: str, qs: Sequence[float], kind: str =
 
 
 def within_percentiles(df: DataFrame, value: str, lo: float = 0.25, hi: float = 0.75,
-                       places: int | None = 2,
-                       accuracy: int = DEFAULT_ACCURACY, staged: bool = False) -> DataFrame:
+                       places: int | None = 2) -> DataFrame:
     """Rows whose value lies between two exact continuous percentiles (inclusive).
 
     The percentiles are rounded to ``places`` decimals (half away from zero)
     before the comparison when ``places`` is given; the values are compared
     unrounded.  Rows with a NULL value are never inside.  The bounds form a
-    one-row DataFrame joined by broadcast.  ``df`` is staged once, since the
-    quantile passes and the final filter all read it, unless ``staged`` says
-    it already is a stored copy.
+    one-row DataFrame joined by broadcast.
     """
-    if not staged:
-        df = stage(df, "percentile-band")
-    q = exact_quantiles(df, value, [lo, hi], kind="cont", accuracy=accuracy, staged=True)
+    q = exact_quantiles(df, value, [lo, hi], kind="cont")
     lo_c, hi_c = F.col("q0"), F.col("q1")
     if places is not None:
         lo_c, hi_c = F.round(lo_c, places), F.round(hi_c, places)
@@ -234,9 +113,8 @@ def within_percentiles(df: DataFrame, value: str, lo: float = 0.25, hi: float =
             .drop("_lo", "_hi"))
 
 
-def discrete_percentile(df: DataFrame, value: str, p: float = 0.5,
-                        accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+def discrete_percentile(df: DataFrame, value: str, p: float = 0.5) -> DataFrame:
     """One row: ``n`` non-NULL values and ``percentile``, the smallest observed value
     whose cumulative share reaches ``p`` (of 1, 2, 3, 4 the median is 2)."""
-    return exact_quantiles(df, value, [p], kind="disc", accuracy=accuracy) \
+    return exact_quantiles(df, value, [p], kind="disc") \
         .select("n", F.col("q0").alias("percentile"))

@@ -19,19 +19,11 @@ from sparkfolio.functions import (
 )
 
 
-def period_sum(df: DataFrame, date: str, amount: Column, period: str = "month",
-               out: str = "period", name: str = "amount") -> DataFrame:
-    """Sum ``amount`` per period of ``date``; rows with a NULL date drop out."""
-    return (df.where(F.col(date).isNotNull())
-            .groupBy(period_start(date, period).alias(out))
-            .agg(F.sum(amount).alias(name)))
-
-
 def period_profit(revenue: DataFrame, cost: DataFrame, out: str = "period",
                   profit: str = "profit") -> DataFrame:
     """Revenue minus cost per period, for periods present on both sides.
 
-    ``revenue`` and ``cost`` are outputs of :func:`period_sum` (columns ``out``
+    ``revenue`` and ``cost`` are amounts per period (columns ``out``
     and ``amount``); an inner join keeps only periods with both.
     """
     r = revenue.withColumnRenamed("amount", "_revenue")

@@ -51,13 +51,6 @@ def repeated_rows(df: DataFrame, cols: Sequence[str] | None = None,
             .where(F.col(copies) > 1))
 
 
-def unmatched_keys(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """Rows of ``left`` whose key is NULL or missing from ``right``."""
-    matched = left.where(F.col(key).isNotNull()).join(
-        right.select(key).where(F.col(key).isNotNull()), key, "left_anti")
-    return matched.unionByName(left.where(F.col(key).isNull()))
-
-
 def one_sided_keys(a: DataFrame, b: DataFrame, key: str, a_name: str, b_name: str,
                    out: str = "missing_from") -> DataFrame:
     """Keys present in exactly one of two tables, labelled with the table lacking them.

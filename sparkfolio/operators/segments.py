@@ -31,9 +31,9 @@ def not_in(df: DataFrame, probe: str, excluded: DataFrame, key: str) -> DataFram
     """
     summary = excluded.agg(F.count(F.lit(1)).alias("_n"),
                            F.count_if(F.col(key).isNull()).alias("_z"))
-    kept = df.join(excluded.where(F.col(key).isNotNull())
+    kept = df.where(F.col(probe).isNotNull()).join(excluded.where(F.col(key).isNotNull())
                    .select(F.col(key).alias("_k")).distinct(),
-                   F.col(probe) == F.col("_k"), "left_anti")
+                   F.col(probe) == F.col("_k"), "left_anti").union(df.where(F.col(probe).isNull()))
     return (kept.crossJoin(F.broadcast(summary))
             .where((F.col("_n") == 0) | ((F.col("_z") == 0) & F.col(probe).isNotNull()))
             .drop("_n", "_z"))

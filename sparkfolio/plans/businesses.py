@@ -13,11 +13,12 @@ functions accept any DataFrames with these columns, whatever the code types.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkfolio.operators import key_violations, leaderboard
-from sparkfolio.sources.schemas import BUSINESSES, CATEGORIES, COUNTRIES
+from sparkfolio.sources import TableStore, read_table
+from sparkfolio.sources.schemas import BUSINESSES, CATEGORIES, COUNTRIES, DATED_BUSINESSES, LOCATIONS
 
 #: Businesses founded before this year count as ancient.
 ANCIENT_BEFORE = 1000
@@ -38,16 +39,16 @@ def ancient_list(businesses: DataFrame, before: int = ANCIENT_BEFORE) -> DataFra
     """Businesses founded before ``before``, oldest first."""
     return (businesses.where(F.col("year_founded") < before)
             .select("business", "year_founded", "category_code", "country_code")
-            .orderBy("year_founded"))
+            .orderBy("year_founded", "business"))
 
 
 def ancient_categories(businesses: DataFrame, categories: DataFrame,
                        before: int = ANCIENT_BEFORE) -> DataFrame:
-    """Ancient businesses with their category names, oldest first."""
+    """Ancient businesses with their category names (NULL if they have none), oldest first."""
     return (businesses.where(F.col("year_founded") < before)
-            .join(categories, "category_code", "inner")
+            .join(categories, "category_code", "left")
             .select("business", "year_founded", "country_code", "category")
-            .orderBy("year_founded"))
+            .orderBy("year_founded", "business"))
 
 
 def top_categories(businesses: DataFrame, categories: DataFrame, k: int = 10) -> DataFrame:
@@ -68,7 +69,7 @@ def oldest_by_continent(businesses: DataFrame, countries: DataFrame) -> DataFram
 
 def denormalized(businesses: DataFrame, categories: DataFrame, countries: DataFrame) -> DataFrame:
     """One wide row per business with category name, country and continent."""
-    return (businesses.join(categories, "category_code", "inner")
+    return (businesses.join(categories, "category_code", "left")
             .join(countries.where(F.col("continent").isNotNull()), "country_code", "inner")
             .select("business", "year_founded", "category", "country", "continent"))
 
@@ -117,3 +118,26 @@ def load_and_validate(store, businesses: DataFrame, categories: DataFrame,
                               (COUNTRIES, countries))}
     stored = store.save_all(typed)
     return validation_report(stored["businesses"], stored["categories"], stored["countries"])
+
+
+def oldest_per_country(located: DataFrame) -> DataFrame:
+    """The businesses with the earliest founding year of their country, all of them if several share it."""
+    oldest = located.groupBy("country_id").agg(F.min("year_founded").alias("year_founded"))
+    return located.join(oldest, ["country_id", "year_founded"], "left_semi")
+
+
+def biz_oldest_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store businesses joined with their countries, and report the oldest business of every country."""
+    located = (read_table(spark, data_dir, DATED_BUSINESSES, strict=True)
+               .join(read_table(spark, data_dir, LOCATIONS, strict=True), "country_id"))
+    columns = ["business_id", "business", "year_founded", "category", "country", "continent"]
+    store = TableStore.for_session(spark, "businesses")
+    stored = store.save(located.select(*columns, "country_id"), "located_businesses")
+    return oldest_per_country(stored).select(columns)
+
+
+OLDEST_REPORT_SQL = """
+SELECT business_id, business, year_founded, category, country, continent
+FROM businesses JOIN countries USING (country_id)
+QUALIFY year_founded = min(year_founded) OVER (PARTITION BY country_id)
+"""

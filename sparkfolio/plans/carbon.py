@@ -29,7 +29,7 @@ def _load(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame
 
 def recent(emissions: DataFrame) -> DataFrame:
     """Every record, newest year first (NULL years first)."""
-    return emissions.orderBy(F.desc_nulls_first("year"))
+    return emissions.orderBy(F.desc_nulls_first("year"), "id", "product_name")
 
 
 def carbon_recent(spark: SparkSession, data_dir: str) -> DataFrame:

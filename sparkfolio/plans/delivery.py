@@ -41,7 +41,8 @@ from sparkfolio.operators import (
     within_percentiles,
 )
 from sparkfolio.plans.sqltext import month, rounded_ratio, week
-from sparkfolio.sources import TableStore, read_table, stage_all
+from sparkfolio.session import checkpointed
+from sparkfolio.sources import TableStore, read_table
 from sparkfolio.sources.schemas import DELIVERY_TABLES
 
 MONEY = DecimalType(38, 2)
@@ -72,6 +73,17 @@ def priced_groups(meals: DataFrame, lines: DataFrame, keys: list[Column],
             .drop("_qty", price))
 
 
+def priced_lines(meals: DataFrame, orders: DataFrame) -> DataFrame:
+    """Order lines with ``amount`` = meal_price * order_quantity, once for every menu row of the meal.
+
+    For results per user: a user orders most meals only once, so grouping lines
+    by user and meal first, as :func:`priced_groups` does, would save nothing.
+    """
+    return (orders.where(F.col("meal_id").isNotNull())
+            .join(meals.select("meal_id", "meal_price"), "meal_id", "inner")
+            .withColumn("amount", F.col("meal_price") * F.col("order_quantity")))
+
+
 def order_revenue(meals: DataFrame, orders: DataFrame, keys: list[Column]) -> DataFrame:
     """Revenue (meal_price * order_quantity) per keys and meal, priced by every menu row."""
     return priced_groups(meals, orders, keys, "order_quantity", "meal_price")
@@ -79,8 +91,7 @@ def order_revenue(meals: DataFrame, orders: DataFrame, keys: list[Column]) -> Da
 
 def user_revenue(meals: DataFrame, orders: DataFrame) -> DataFrame:
     """Lifetime revenue per user over all of their matched lines (NULL if every product is NULL)."""
-    return (order_revenue(meals, orders, [F.col("user_id")]).groupBy("user_id")
-            .agg(F.sum("amount").alias("revenue")))
+    return priced_lines(meals, orders).groupBy("user_id").agg(F.sum("amount").alias("revenue"))
 
 
 # -- profit -------------------------------------------------------------------------------
@@ -303,8 +314,8 @@ SELECT m AS delivr_month, {rounded_ratio('kept', 'n', 2)} AS retention_rate FROM
 def arpu(meals: DataFrame, orders: DataFrame, period: str, out: str) -> DataFrame:
     """Revenue per distinct user per period, rounded exactly to cents."""
     dated = orders.where(F.col("order_date").isNotNull())
-    priced = order_revenue(meals, dated, [period_start("order_date", period).alias(out),
-                                          F.col("user_id")])
+    priced = (priced_lines(meals, dated).groupBy(period_start("order_date", period).alias(out), "user_id")
+              .agg(F.sum("amount").alias("amount")))
     return (value_per_entity(priced, "user_id", out, F.col("amount"), period, out, "arpu", 2)
             .select(out, F.col("arpu").cast(MONEY))
             .orderBy(out))
@@ -400,14 +411,12 @@ def revenue_iqr(meals: DataFrame, orders: DataFrame,
                 revenue: DataFrame | None = None) -> DataFrame:
     """Number of users whose lifetime revenue lies within the rounded quartiles.
 
-    ``revenue`` may pass :func:`user_revenue` already stored (see
-    :func:`sparkfolio.sources.stage`); it is then read as is, not staged again.
+    ``revenue`` may pass :func:`user_revenue` already computed (and stored).
     """
-    staged = revenue is not None
     if revenue is None:
         revenue = user_revenue(meals, orders)
     rev = revenue.where(F.col("revenue").isNotNull())
-    inside = within_percentiles(rev, "revenue", 0.25, 0.75, places=2, staged=staged)
+    inside = within_percentiles(rev, "revenue", 0.25, 0.75, places=2)
     return inside.agg(F.count(F.lit(1)).alias("users"))
 
 
@@ -698,9 +707,8 @@ def kpi_report(spark: SparkSession, data_dir: str, store: TableStore) -> DataFra
     """
     load_tables(spark, data_dir, store)
     meals, orders, stock = (store.load(s.name, s.schema) for s in DELIVERY_TABLES)
-    shared = stage_all({"monthly-activity": monthly_activity(orders),
-                        "user-revenue": user_revenue(meals, orders)})
-    activity, revenue = shared["monthly-activity"], shared["user-revenue"]
+    activity = checkpointed(monthly_activity(orders))
+    revenue = checkpointed(user_revenue(meals, orders))
     results = {
         "monthly_profit": profit(meals, orders, stock, "month", "delivr_month"),
         "registrations": registrations(activity),

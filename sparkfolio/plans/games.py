@@ -409,10 +409,3 @@ def golden_age_report(spark: SparkSession, data_dir: str, store: TableStore) ->
 def games_golden_age_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole games job: build and store the top-year lists, report consensus-year sales."""
     return golden_age_report(spark, data_dir, TableStore.for_session(spark, "games"))
-
-
-STORED_LIST_SCHEMAS = {
-    "top_critic_years": TOP_CRITIC_YEARS,
-    "top_critic_years_more_than_four_games": TOP_CRITIC_YEARS_SUPPORTED,
-    "top_user_years_more_than_four_games": TOP_USER_YEARS_SUPPORTED,
-}

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkfolio.functions import clean_code
-from sparkfolio.operators import leaderboard, per_capita, share_of_total, top_per_group
+from sparkfolio.operators import leaderboard, per_capita, share_of_total
 
 
 def top_gold_athletes(entries: DataFrame, athletes: DataFrame, min_golds: int = 3) -> DataFrame:
@@ -35,26 +35,21 @@ def top_gold_athletes(entries: DataFrame, athletes: DataFrame, min_golds: int =
             .orderBy(F.desc("gold_medals"), F.asc_nulls_last("athlete_name")))
 
 
-def _nobel_events(games: DataFrame, nobel_countries: DataFrame) -> DataFrame:
-    gender = F.when(F.col("event").like("%Women%"), F.lit("female")).otherwise(F.lit("male"))
-    return (games.join(nobel_countries, "country_id", "left_semi")
-            .groupBy("event")
-            .agg(F.count_distinct("athlete_id").alias("athletes"))
-            .select("event", gender.alias("gender"), "athletes"))
-
-
 def nobel_country_events(first: DataFrame, second: DataFrame, country_stats: DataFrame,
                          k: int = 10) -> DataFrame:
     """Top ``k`` events by distinct athletes from countries that ever had a Nobel laureate.
 
-    Counts are made separately for the two entry tables and the results are
-    merged with a set union (rows equal in all columns appear once).  An event
-    whose name lacks ``Women`` is labelled male.
+    The entries of both tables count together, so an event and an athlete that are in
+    both count once.  An event whose name lacks ``Women`` is labelled male.
     """
-    nobel = (country_stats.where(F.col("nobel_prize_winners") > 0)
-             .select("country_id").distinct())
-    both = _nobel_events(first, nobel).union(_nobel_events(second, nobel)).distinct()
-    return leaderboard(both, [F.desc("athletes"), F.asc_nulls_last("event"), "gender"], k)
+    nobel = country_stats.where(F.col("nobel_prize_winners") > 0).select("country_id").distinct()
+    entries = first.select("event", "country_id", "athlete_id").union(
+        second.select("event", "country_id", "athlete_id"))
+    gender = F.when(F.col("event").contains("Women"), "female").otherwise("male")
+    events = (entries.join(nobel, "country_id", "left_semi")
+              .groupBy("event").agg(F.count_distinct("athlete_id").alias("athletes"))
+              .select("event", gender.alias("gender"), "athletes"))
+    return leaderboard(events, [F.desc("athletes"), F.asc_nulls_last("event")], k)
 
 
 def medals_per_million(summer: DataFrame, countries: DataFrame, country_stats: DataFrame,
@@ -86,21 +81,16 @@ def region_height_gdp(countries: DataFrame, winter: DataFrame, athletes: DataFra
                       country_stats: DataFrame) -> DataFrame:
     """Per region: mean of each country's tallest winter athlete and share of world GDP.
 
-    A country's tallest height is the first in descending order with NULL
-    first, so a country with an unmeasured athlete contributes nothing to the
-    mean.  Stats join on country only (all years), which weights heights by
-    stats rows and sums GDP over all years; the share is a fraction among
-    regions with winter athletes.  A NULL region is its own group.
+    Athletes without a height are left out.  GDP is summed over all years of the
+    countries with winter athletes; the share is a fraction of their total.  A
+    NULL region is its own group.
     """
     heights = (winter.join(athletes.select(F.col("id").alias("athlete_id"), "height"),
                            "athlete_id", "inner")
-               .select("country_id", "height").distinct())
-    tallest = top_per_group(heights, ["country_id"],
-                            [F.desc_nulls_first("height")], 1).drop("rank")
-    joined = (countries.select(F.col("id").alias("country_id"), "region")
-              .join(tallest, "country_id", "inner")
-              .join(country_stats.select("country_id", "gdp"), "country_id", "inner"))
-    per = joined.groupBy("region").agg(F.avg("height").alias("avg_tallest"),
-                                       F.sum("gdp").alias("_gdp"))
+               .groupBy("country_id").agg(F.max("height").alias("height")))
+    gdp = country_stats.groupBy("country_id").agg(F.sum("gdp").alias("gdp"))
+    per = (countries.select(F.col("id").alias("country_id"), "region")
+           .join(heights, "country_id", "inner").join(gdp, "country_id", "left")
+           .groupBy("region").agg(F.avg("height").alias("avg_tallest"), F.sum("gdp").alias("_gdp")))
     return (share_of_total(per, "_gdp", out="perc_world_gdp")
             .select("region", "avg_tallest", "perc_world_gdp"))

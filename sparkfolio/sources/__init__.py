@@ -7,10 +7,10 @@ from sparkfolio.sources.readers import (
     read_parquet,
     read_raw,
     read_table,
+    save_csv,
     table_path,
 )
-from sparkfolio.sources.store import TableStore, stage, stage_all
+from sparkfolio.sources.store import TableStore
 
 __all__ = ["SchemaMismatch", "check_schema", "load_csv", "read_parquet", "read_raw",
-           "read_table", "stage", "stage_all", "table_path",
-           "TableStore"]
+           "read_table", "save_csv", "table_path", "TableStore"]

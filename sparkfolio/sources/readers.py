@@ -63,13 +63,26 @@ def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 _NULL_SENTINEL = "\u0000<null>\u0000"
 
 
+#: Timestamps in CSV files, to the microsecond.
+CSV_TIME = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
+
+
+def save_csv(df: DataFrame, path: str) -> None:
+    """Write CSV files that :func:`load_csv` reads back unchanged: NULL is an empty field, empty text is quoted."""
+    (df.write.option("header", True).option("quoteAll", False).option("escape", '"')
+     .option("nullValue", "").option("emptyValue", '""')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .option("timestampNTZFormat", CSV_TIME).option("timestampFormat", CSV_TIME).csv(path))
+
+
 def load_csv(spark: SparkSession, path: str, schema: StructType,
-             header: bool = True) -> DataFrame:
+             header: bool = True, multi_line: bool = False) -> DataFrame:
     """Load CSV by column position with a declared schema.
 
     Doubled quotes inside a quoted field are one quote character, a malformed
     value fails the read (``FAILFAST``), CRLF line ends are accepted, and the
-    header line is skipped without being matched to column names.
+    header line is skipped without being matched to column names.  Fields with
+    line breaks need ``multi_line``, which reads each file in one task.
     """
     return (spark.read.schema(schema)
             .option("header", header)
@@ -79,5 +92,7 @@ def load_csv(spark: SparkSession, path: str, schema: StructType,
             .option("mode", "FAILFAST")
             .option("nullValue", _NULL_SENTINEL)
             .option("emptyValue", "")
-            .option("multiLine", False)
+            .option("multiLine", multi_line)
+            .option("timestampNTZFormat", CSV_TIME)
+            .option("timestampFormat", CSV_TIME)
             .csv(path))

@@ -9,6 +9,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql.types import (
+    ArrayType,
     DataType,
     DateType,
     DecimalType,
@@ -104,6 +105,16 @@ COUNTRIES = TableSpec("countries", _schema(
     ("country_code", S), ("country", S), ("continent", S)),
     key="country_code", max_lengths={"country_code": 3, "country": 50, "continent": 20})
 
+#: One row per business; its country is a key of LOCATIONS.
+DATED_BUSINESSES = TableSpec("businesses", _schema(
+    ("business_id", L), ("business", S), ("year_founded", I), ("category", S), ("country_id", L)), "business_id")
+#: The columns of countries that locate a business.
+LOCATIONS = TableSpec("countries", _schema(("country_id", L), ("country", S), ("continent", S)), "country_id")
+#: One row per unicorn company.
+COMPANIES = TableSpec("companies", _schema(
+    ("company_id", L), ("company", S), ("city", S), ("country", S), ("continent", S), ("date_joined", DT),
+    ("year_founded", I), ("valuation", L), ("funding", L), ("select_investors", ArrayType(S)), ("industry", S)), "company_id")
+
 DELIVERY_TABLES = (MEALS, MEAL_ORDERS, MEAL_STOCK)
 RETAIL_TABLES = (PRODUCT_INFO, PRODUCT_FINANCE, PRODUCT_REVIEWS, PRODUCT_TRAFFIC, PRODUCT_BRANDS)
 GAMES_TABLES = (GAME_SALES, GAME_REVIEWS)

@@ -1,9 +1,8 @@
 """Idempotent table store on the cluster's shared folder.
 
-Each stored table is a Parquet folder written with ``mode("overwrite")``:
-Spark's commit protocol publishes the files only when the write job succeeds,
-and a rerun after an interrupted run simply replaces whatever is there, so
-there is always exactly one copy of each table.
+A table is computed into a folder of its own first and copied over the earlier
+version once it is complete.  So a job that fails leaves the earlier version as it
+was, and a rerun leaves exactly one copy of each table.
 """
 
 from __future__ import annotations
@@ -34,12 +33,22 @@ class TableStore:
 
     def save(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
         """Write (replacing any earlier version) and return the stored table."""
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
+        fresh = join_path(self.root, f"_{name}-{uuid.uuid4().hex}")
+        try:
+            df.write.parquet(fresh)
+            writer = self.spark.read.schema(df.schema).parquet(fresh).write.mode("overwrite")
+            if partition_by:
+                writer = writer.partitionBy(*partition_by)
+            writer.parquet(self.path(name))
+        finally:
+            self.remove_made(fresh)
         return self.load(name, df.schema)
 
+    def remove_made(self, folder: str) -> None:
+        """Delete a folder that the caller has made in this run."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
     def load(self, name: str, schema: StructType | None = None) -> DataFrame:
         reader = self.spark.read
         if schema is not None:
@@ -58,27 +67,3 @@ class TableStore:
         with ThreadPoolExecutor(max_workers=min(parallelism, len(tables))) as pool:
             futures = {name: pool.submit(self.save, df, name) for name, df in tables.items()}
             return {name: f.result() for name, f in futures.items()}
-
-
-def stage(df: DataFrame, label: str = "staged") -> DataFrame:
-    """``df`` computed once, written below the shared folder, and read back.
-
-    For operators that read their input several times (a sketch pass, a
-    counting pass, then the final pass): without this each pass would rescan
-    and re-join the fact tables the input derives from.  The copy lives on
-    shared storage, so losing an executor afterwards does not force a
-    recomputation, and the read-back plan has no lineage to the sources.
-    Every call writes a fresh folder, so concurrent jobs never share one.
-    """
-    return stage_all({label: df})[label]
-
-
-def stage_all(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """:func:`stage` for several independent DataFrames, written concurrently."""
-    if not tables:
-        return {}
-    spark = next(iter(tables.values())).sparkSession
-    store = TableStore.for_session(spark, "staged")
-    names = {label: f"{label}-{uuid.uuid4().hex}" for label in tables}
-    stored = store.save_all({names[label]: df for label, df in tables.items()})
-    return {label: stored[names[label]] for label in tables}

@@ -73,6 +73,14 @@ def test_events_without_women_are_male(spark):
     assert [(r.event, r.gender, r.athletes) for r in rows] == [("Mixed Relay", "male", 1)]
 
 
+def test_events_of_both_seasons_count_together(spark):
+    entry = lambda athlete: ("S", "Women's Relay", dt.date(2000, 1, 1), athlete, 7, None, None, None)
+    summer, winter = make_df(spark, [entry(1), entry(2)], GAMES), make_df(spark, [entry(2), entry(3)], GAMES)
+    stats = make_df(spark, [("2000-01-01", 7, 1.0, "1", 1)], STATS)
+    rows = O.nobel_country_events(summer, winter, stats).collect()
+    assert [(r.event, r.gender, r.athletes) for r in rows] == [("Women's Relay", "female", 3)]
+
+
 def test_country_labels_clean_to_codes(spark):
     df = make_df(spark, [("a.bc - x",), ("ABC - y",)], "c string")
     assert [r[0] for r in df.select(clean_code("c", 3)).collect()] == ["ABC", "ABC"]
@@ -85,7 +93,7 @@ def test_country_labels_clean_to_codes(spark):
     assert [(r.country_code, r.medals_per_million) for r in rows] == [("ABC", 0.5), ("ABC", 0.25)]
 
 
-def test_unmeasured_tallest_athlete_adds_nothing(spark):
+def test_unmeasured_athletes_do_not_hide_their_country(spark):
     winter = make_df(spark, [("S", "E", dt.date(1998, 1, 1), i, c, None, None, None)
                              for i, c in ((1, 1), (2, 1), (3, 1), (4, 2))], GAMES)
     athletes = make_df(spark, [(1, "a", "M", 1, 180, 1), (2, "b", "M", 1, None, 1),
@@ -94,7 +102,7 @@ def test_unmeasured_tallest_athlete_adds_nothing(spark):
     stats = make_df(spark, [("1998-01-01", 1, 3.0, "1", 0), ("1998-01-01", 2, 1.0, "1", 0)],
                     STATS)
     row = O.region_height_gdp(countries, winter, athletes, stats).first()
-    assert (row.region, row.avg_tallest, row.perc_world_gdp) == ("R", 170.0, 1.0)
+    assert (row.region, row.avg_tallest, row.perc_world_gdp) == ("R", 180.0, 1.0)
 
 
 def test_unicorn_dates_and_trends(spark):

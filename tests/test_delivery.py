@@ -81,6 +81,9 @@ def test_growth_and_retention(spark):
 def test_exact_ratio_rounding(spark):
     df = spark.range(1).select(F.lit(29).alias("n"), F.lit(200).alias("d"))
     assert df.select(div_round("n", "d", 2, integral=True)).first()[0] == Decimal("0.15")
+    exact = spark.sql("SELECT 100.00BD AS n, 20001BD AS d, 1004999999BD AS v, 1000000000BD AS b, -1005000000BD AS w")
+    row = exact.select(div_round("n", "d", 2), div_round("v", "b", 2), div_round("w", "b", 2)).first()
+    assert tuple(row) == (Decimal("0.00"), Decimal("1.00"), Decimal("-1.01"))
 
 
 def test_histogram_and_buckets(spark):

@@ -22,8 +22,7 @@ def _cont(values, q):
 
 
 @pytest.mark.parametrize("seed", [1, 2, 3])
-@pytest.mark.parametrize("accuracy", [5, 10_000])
-def test_exact_quantiles_match_brute_force(spark, seed, accuracy):
+def test_exact_quantiles_match_brute_force(spark, seed):
     rng = random.Random(seed)
     # Made-up values with heavy ties and a long tail, plus NULLs.
     values = [float(rng.choice([0, 0, 0, 5, 7])) if rng.random() < 0.3
@@ -31,8 +30,8 @@ def test_exact_quantiles_match_brute_force(spark, seed, accuracy):
               for _ in range(900)]
     df = make_df(spark, [(v,) for v in values] + [(None,)] * 7, "v double").repartition(5)
     qs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.99, 1.0]
-    disc = exact_quantiles(df, "v", qs, kind="disc", accuracy=accuracy).first()
-    cont = exact_quantiles(df, "v", qs, kind="cont", accuracy=accuracy).first()
+    disc = exact_quantiles(df, "v", qs, kind="disc").first()
+    cont = exact_quantiles(df, "v", qs, kind="cont").first()
     assert disc.n == cont.n == len(values)
     for i, q in enumerate(qs):
         assert disc[f"q{i}"] == _disc(values, q)
@@ -40,30 +39,28 @@ def test_exact_quantiles_match_brute_force(spark, seed, accuracy):
 
 
 @pytest.mark.parametrize("seed", [4, 5])
-def test_exact_quantiles_narrow_wide_brackets(spark, seed):
-    """Brackets wider than max_ranked are narrowed over several passes, still exactly."""
+def test_exact_quantiles_with_a_hot_value(spark, seed):
     rng = random.Random(seed)
     # Made-up values: one value holds a third of the rows, the rest tie often.
     values = [42.0] * 2000 + [round(rng.uniform(-500, 500), 1) for _ in range(4000)]
     rng.shuffle(values)
     df = make_df(spark, [(v,) for v in values] + [(None,)] * 5, "v double").repartition(7)
     qs = [0.0, 0.05, 0.25, 0.5, 0.75, 0.9, 1.0]
-    disc = exact_quantiles(df, "v", qs, kind="disc", accuracy=40, max_ranked=30).first()
-    cont = exact_quantiles(df, "v", qs, kind="cont", accuracy=40, max_ranked=30).first()
+    disc = exact_quantiles(df, "v", qs, kind="disc").first()
+    cont = exact_quantiles(df, "v", qs, kind="cont").first()
     assert disc.n == cont.n == len(values)
     for i, q in enumerate(qs):
         assert disc[f"q{i}"] == _disc(values, q)
         assert math.isclose(cont[f"q{i}"], _cont(values, q), rel_tol=1e-12, abs_tol=1e-9)
 
 
-def test_exact_quantiles_narrow_decimals(spark):
+def test_exact_quantiles_of_decimals(spark):
     from decimal import Decimal
     rng = random.Random(9)
     # Made-up money amounts with many repeats.
     values = [Decimal(rng.randint(0, 3000)) / 100 for _ in range(5000)]
     df = make_df(spark, [(v,) for v in values], "v decimal(12,2)").repartition(4)
-    row = exact_quantiles(df, "v", [0.25, 0.5], kind="disc", accuracy=30,
-                          max_ranked=20).first()
+    row = exact_quantiles(df, "v", [0.25, 0.5], kind="disc").first()
     assert (row.q0, row.q1) == (_disc(values, 0.25), _disc(values, 0.5))
 
 

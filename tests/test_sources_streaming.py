@@ -11,7 +11,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from sparkfolio.plans import delivery as D
 from sparkfolio.plans import part_sales as P
-from sparkfolio.sources import SchemaMismatch, TableStore, load_csv, read_table, stage
+from sparkfolio.sources import SchemaMismatch, TableStore, load_csv, read_table
 from sparkfolio.sources.schemas import MEAL_ORDERS, PART_SALES
 from sparkfolio.streaming.delivery import (
     MONTHLY_ACTIVE_SQL,
@@ -112,12 +112,13 @@ def test_part_sales_stream_matches_batch(spark, data_dirs, scratch_dir):
         "ORDER BY product_line NULLS LAST, month NULLS LAST, net_revenue DESC NULLS FIRST", ""))
 
 
-def test_stage_writes_a_fresh_copy_per_call(spark):
-    df = spark.createDataFrame([(1, "a"), (2, None), (2, None)], "k int, v string")
-    first, second = stage(df, "case"), stage(df, "case")
-    assert first.inputFiles() and second.inputFiles()
-    assert set(first.inputFiles()).isdisjoint(second.inputFiles())
-    assert sorted(first.collect()) == sorted(df.collect()) == sorted(second.collect())
+def test_failed_save_keeps_the_earlier_table(spark, scratch_dir):
+    store = TableStore(spark, scratch_dir)
+    store.save(spark.range(3), "case")
+    with pytest.raises(Exception, match="made to fail"):
+        store.save(spark.range(9).selectExpr("if(id < 8, id, raise_error('made to fail')) AS id"), "case")
+    assert store.load("case").count() == 3
+    assert os.listdir(scratch_dir) == ["case"]
 
 
 @pytest.mark.parametrize("lateness,january", [(None, 3), ("40 days", 2)])
