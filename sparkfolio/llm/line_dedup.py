@@ -61,11 +61,11 @@ def hash_lines(docs: DataFrame) -> DataFrame:
 
 
 def fingerprint(lines: DataFrame) -> DataFrame:
-    """(hash, doc_id, place) of every fingerprint."""
+    """(hash, doc_id, place) of every fingerprint, at its first place in the document."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            places = [winnow(h) for h in rows["hashes"]]
+            places = [p[np.unique(h[p], return_index=True)[1]] for h in rows["hashes"] for p in [winnow(h)]]
             yield pd.DataFrame({"hash": np.concatenate([h[p] for h, p in zip(rows["hashes"], places, strict=True)] or [[]]).astype(np.int64),
                                 "doc_id": np.repeat(rows["doc_id"].to_numpy(), [len(p) for p in places]),
                                 "place": np.concatenate([*places, []]).astype(np.int64)})
@@ -80,6 +80,19 @@ def repeated_runs(own: np.ndarray, first: np.ndarray, words: np.ndarray) -> list
     return [(int(a), int(b)) for a, b in edges.reshape(-1, 2) if total[b] - total[a] >= LEAST_WORDS]
 
 
+def runs_within(hashes: np.ndarray, words: np.ndarray) -> set[tuple[int, int]]:
+    """The runs of a document that repeat an earlier part of the same document.
+
+    A fingerprint is matched with its last place before, so a line repeated many
+    times in a row is one match.
+    """
+    places = winnow(hashes)
+    places = places[np.argsort(hashes[places], kind="stable")]
+    same = hashes[places[1:]] == hashes[places[:-1]]
+    return {(a + shift, b + shift) for shift in np.unique(np.diff(places)[same]).tolist()
+            for a, b in repeated_runs(hashes[shift:], hashes[:-shift], words[shift:])}
+
+
 def find_repeats(docs: DataFrame) -> DataFrame:
     """doc_id and runs: the lines of each document that repeat an earlier passage, as [start, end) pairs."""
     lines = checkpointed(hash_lines(docs))
@@ -104,7 +117,13 @@ def find_repeats(docs: DataFrame) -> DataFrame:
                 found += [(doc, a + skip, b + skip) for a, b in repeated_runs(own[skip : skip + n], first[:n], words[skip : skip + n])]
             yield pd.DataFrame(found, columns=["doc_id", "start", "end"])
 
-    return (beside.mapInPandas(extend, "doc_id long, start int, end int")
+    def within(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            yield pd.DataFrame([(doc, a, b) for doc, own, words in rows.itertuples(index=False) for a, b in runs_within(own, words)],
+                               columns=["doc_id", "start", "end"])
+
+    runs = "doc_id long, start int, end int"
+    return (beside.mapInPandas(extend, runs).union(lines.mapInPandas(within, runs))
             .groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("runs")))
 
 
