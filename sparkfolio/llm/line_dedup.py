@@ -1,10 +1,10 @@
 """Repeated passages, deleted from all documents but the first, by winnowing line hashes.
 
-A text is cut into lines, at line breaks and after sentences.  Of every ``WINDOW``
-neighbouring lines the one with the lowest hash is a fingerprint, so any repeated run
-of that many lines has one in common.  Each fingerprint is matched with its first
-position in the corpus, the match is extended both ways as far as the lines agree, and
-runs of at least ``LEAST_WORDS`` words are deleted.
+A text is cut into lines, at line breaks and after sentences.  Of neighbouring lines
+that together have ``LEAST_WORDS`` words, the one with the lowest hash is a fingerprint,
+so any repeated run of so many words has one in common, in however few lines.  Each
+fingerprint is matched with its first position in the corpus, the match is extended both
+ways as far as the lines agree, and runs of at least ``LEAST_WORDS`` words are deleted.
 
 Every deleted line has an equal one at an earlier position, so the first copy of each
 always stays.  Texts are read where they lie: only hashes are joined.
@@ -23,70 +23,71 @@ from pyspark.sql import functions as F
 
 from sparkfolio.session import checkpointed
 
-#: Lines of which one is a fingerprint.
-WINDOW = 3
 #: Words of a repeated run that is deleted, at least.
 LEAST_WORDS = 25
 
-BREAK = re.compile(r"([.!?]+\s+|\n\s*)")
+#: Where a line ends: a mark with white space after it, or a line break.
+BREAK = re.compile(r"[.!?\n](?:\s+|(?<=\n))")
 
 
 def split_lines(text: str) -> list[str]:
     """The lines of ``text`` with what ends them; together they are the text."""
-    parts = BREAK.split(text)
-    return [a + b for a, b in zip(parts[::2], [*parts[1::2], ""], strict=True) if a or b]
-
-
-def winnow(hashes: np.ndarray, window: int = WINDOW) -> np.ndarray:
-    """Positions of the lowest hash in each window (the last of equal ones); a shorter text has one window."""
-    if len(hashes) < window:
-        return np.arange(len(hashes))[hashes == hashes.min()][-1:] if len(hashes) else np.arange(0)
-    views = np.lib.stride_tricks.sliding_window_view(hashes, window)[:, ::-1]
-    return np.unique(np.arange(window - 1, len(hashes)) - views.argmin(axis=1))
-
-
-def hash_lines(docs: DataFrame) -> DataFrame:
-    """doc_id, hashes and words (number per line) of every document with text."""
+    ends = [m.end() for m in BREAK.finditer(text)]
+    return [text[a:b] for a, b in zip([0, *ends], [*ends, len(text)], strict=True) if a < b]
+
+
+def winnow(hashes: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Positions of the lowest hash (the first of equal ones) in each shortest run of lines with ``LEAST_WORDS`` words."""
+    n, total = len(hashes), np.concatenate([[0], np.cumsum(words, dtype=np.int64)])
+    ends = np.searchsorted(total, total[:-1] + LEAST_WORDS)
+    starts = np.flatnonzero(ends <= n)
+    if not len(starts):
+        return starts
+    order = np.argsort(hashes, kind="stable")
+    rank = np.full(n + 1, n)
+    rank[order] = np.arange(n)
+    lowest = np.minimum.reduceat(rank, np.stack([starts, ends[starts]], axis=1).ravel())[::2]
+    return np.unique(order[lowest])
+
+
+def read_lines(docs: DataFrame) -> DataFrame:
+    """What is needed of every document with text: a row of numbers per document.
+
+    ``hashes`` and ``words`` have an entry per line, words counted up to ``LEAST_WORDS``.
+    ``places`` are the fingerprints, each at its first place, and ``own`` the runs that
+    repeat an earlier part of the same document.
+    """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            lines = [split_lines(t) for t in rows["text"]]
-            yield pd.DataFrame({
-                "doc_id": rows["doc_id"],
-                "hashes": [np.array([xxhash.xxh3_64_intdigest(x.strip()) for x in ls], np.uint64).view(np.int64) for ls in lines],
-                "words": [np.array([len(x.split()) for x in ls], np.int32) for ls in lines]})
+            out = []
+            for doc, text in rows.itertuples(index=False):
+                lines = split_lines(text)
+                hashes = np.array([xxhash.xxh3_64_intdigest(x.strip()) for x in lines], np.uint64).view(np.int64)
+                words = np.array([min(LEAST_WORDS, len(x.split())) for x in lines], np.int8)
+                places = winnow(hashes, words)
+                own = [{"start": a, "end": b} for a, b in runs_within(hashes, words, places)]
+                out.append((doc, hashes, words, places[np.unique(hashes[places], return_index=True)[1]].astype(np.int32), own))
+            yield pd.DataFrame(out, columns=["doc_id", "hashes", "words", "places", "own"])
 
     texts = docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["text"].cast("string").alias("text"))
-    return texts.where("text <> '' and doc_id is not null").mapInPandas(run, "doc_id long, hashes array<long>, words array<int>")
-
-
-def fingerprint(lines: DataFrame) -> DataFrame:
-    """(hash, doc_id, place) of every fingerprint, at its first place in the document."""
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            places = [p[np.unique(h[p], return_index=True)[1]] for h in rows["hashes"] for p in [winnow(h)]]
-            yield pd.DataFrame({"hash": np.concatenate([h[p] for h, p in zip(rows["hashes"], places, strict=True)] or [[]]).astype(np.int64),
-                                "doc_id": np.repeat(rows["doc_id"].to_numpy(), [len(p) for p in places]),
-                                "place": np.concatenate([*places, []]).astype(np.int64)})
-
-    return lines.select("doc_id", "hashes").mapInPandas(run, "hash long, doc_id long, place long")
+    return texts.where("text <> '' and doc_id is not null").mapInPandas(
+        run, "doc_id long, hashes array<long>, words array<tinyint>, places array<int>, own array<struct<start:int,end:int>>")
 
 
 def repeated_runs(own: np.ndarray, first: np.ndarray, words: np.ndarray) -> list[tuple[int, int]]:
     """[start, end) of the runs of equal lines with enough words."""
     edges = np.flatnonzero(np.diff(np.concatenate([[0], (own == first).astype(np.int8), [0]])))
-    total = np.concatenate([[0], np.cumsum(words)])
+    total = np.concatenate([[0], np.cumsum(words, dtype=np.int64)])
     return [(int(a), int(b)) for a, b in edges.reshape(-1, 2) if total[b] - total[a] >= LEAST_WORDS]
 
 
-def runs_within(hashes: np.ndarray, words: np.ndarray) -> set[tuple[int, int]]:
+def runs_within(hashes: np.ndarray, words: np.ndarray, places: np.ndarray) -> set[tuple[int, int]]:
     """The runs of a document that repeat an earlier part of the same document.
 
     A fingerprint is matched with its last place before, so a line repeated many
     times in a row is one match.
     """
-    places = winnow(hashes)
     places = places[np.argsort(hashes[places], kind="stable")]
     same = hashes[places[1:]] == hashes[places[:-1]]
     return {(a + shift, b + shift) for shift in np.unique(np.diff(places)[same]).tolist()
@@ -95,8 +96,8 @@ def runs_within(hashes: np.ndarray, words: np.ndarray) -> set[tuple[int, int]]:
 
 def find_repeats(docs: DataFrame) -> DataFrame:
     """doc_id and runs: the lines of each document that repeat an earlier passage, as [start, end) pairs."""
-    lines = checkpointed(hash_lines(docs))
-    prints = fingerprint(lines)
+    lines = checkpointed(read_lines(docs))
+    prints = lines.select("doc_id", F.inline(F.transform("places", lambda i: F.struct(F.get("hashes", i).alias("hash"), i.alias("place")))))
     first = checkpointed(prints.groupBy("hash").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n"))
                          .where("n > 1").select("hash", F.col("first.doc_id").alias("first_doc"), F.col("first.place").alias("first_place")))
     matches = (prints.join(first, "hash").where("first_doc <> doc_id or first_place <> place")
@@ -117,14 +118,8 @@ def find_repeats(docs: DataFrame) -> DataFrame:
                 found += [(doc, a + skip, b + skip) for a, b in repeated_runs(own[skip : skip + n], first[:n], words[skip : skip + n])]
             yield pd.DataFrame(found, columns=["doc_id", "start", "end"])
 
-    def within(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            yield pd.DataFrame([(doc, a, b) for doc, own, words in rows.itertuples(index=False) for a, b in runs_within(own, words)],
-                               columns=["doc_id", "start", "end"])
-
-    runs = "doc_id long, start int, end int"
-    return (beside.mapInPandas(extend, runs).union(lines.mapInPandas(within, runs))
-            .groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("runs")))
+    runs = beside.mapInPandas(extend, "doc_id long, start int, end int").union(lines.select("doc_id", F.inline("own")))
+    return runs.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("runs"))
 
 
 def drop_repeats(docs: DataFrame) -> DataFrame:

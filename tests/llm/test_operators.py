@@ -89,9 +89,25 @@ def test_repeated_passages_stay_once(spark):
 
 
 def test_winnowing_guarantees_a_fingerprint():
-    hashes = np.random.default_rng(3).integers(0, 50, 200).astype(np.int64)
-    chosen = set(line_dedup.winnow(hashes).tolist())
-    assert all(chosen & set(range(i, i + line_dedup.WINDOW)) for i in range(len(hashes) - line_dedup.WINDOW + 1))
+    rng = np.random.default_rng(3)
+    hashes, words = rng.integers(0, 50, 200).astype(np.int64), rng.integers(0, 30, 200)
+    chosen = set(line_dedup.winnow(hashes, words).tolist())
+    runs = [(i, j) for i in range(200) for j in range(i + 1, 201) if words[i:j].sum() >= line_dedup.LEAST_WORDS]
+    assert all(chosen & set(range(i, j)) for i, j in runs)
+    assert not len(line_dedup.winnow(hashes[:2], np.array([3, 4])))
+
+
+def test_lines_are_cut_at_breaks_and_after_sentences():
+    text = "\n\nOne two... three?! Four 3.14 five.\n\n six\nseven. "
+    assert line_dedup.split_lines(text) == ["\n\n", "One two... ", "three?! ", "Four 3.14 five.\n\n ", "six\n", "seven. "]
+    assert line_dedup.split_lines("") == []
+
+
+def test_a_repeated_long_sentence_is_found(spark):
+    rng = random.Random(5)
+    long = made_up(rng, 64).replace(".", "") + ". "
+    docs = spark.createDataFrame([(i, made_up(rng, 30) + ". " + long + made_up(rng, 30) + ".") for i in range(3)], "doc_id long, text string")
+    assert [r.removed_words for r in line_dedup.drop_repeats(docs).orderBy("doc_id").collect()] == [0, 64, 64]
 
 
 def test_archives_are_read_exactly_once(spark, tmp_path):
