@@ -1,10 +1,11 @@
 """Repeated passages, deleted from all documents but the first, by winnowing line hashes.
 
-A text is cut into lines, at line breaks and after sentences.  Of neighbouring lines
-that together have ``LEAST_WORDS`` words, the one with the lowest hash is a fingerprint,
-so any repeated run of so many words has one in common, in however few lines.  Each
-fingerprint is matched with its first position in the corpus, the match is extended both
-ways as far as the lines agree, and runs of at least ``LEAST_WORDS`` words are deleted.
+A text is cut into lines, at line breaks and after sentences.  Each shortest run of lines
+with ``LEAST_WORDS`` words gives one fingerprint: the lowest hash of two neighbouring
+lines in it, or that of its only line.  So any repeated run of so many words has one in
+common, and a line that is common by itself leads nowhere.  Each fingerprint is matched
+with its first position in the corpus, the match is extended both ways as far as the
+lines agree, and runs of at least ``LEAST_WORDS`` words are deleted.
 
 Every deleted line has an equal one at an earlier position, so the first copy of each
 always stays.  Texts are read where they lie: only hashes are joined.
@@ -36,26 +37,30 @@ def split_lines(text: str) -> list[str]:
     return [text[a:b] for a, b in zip([0, *ends], [*ends, len(text)], strict=True) if a < b]
 
 
-def winnow(hashes: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """Positions of the lowest hash (the first of equal ones) in each shortest run of lines with ``LEAST_WORDS`` words."""
+def winnow(hashes: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(fingerprints, places) of lines with these hashes and numbers of words, each fingerprint at every place."""
     n, total = len(hashes), np.concatenate([[0], np.cumsum(words, dtype=np.int64)])
     ends = np.searchsorted(total, total[:-1] + LEAST_WORDS)
     starts = np.flatnonzero(ends <= n)
+    ends = ends[starts]
+    alone = starts[ends - starts == 1]
+    starts, ends = starts[ends - starts > 1], ends[ends - starts > 1]
     if not len(starts):
-        return starts
-    order = np.argsort(hashes, kind="stable")
-    rank = np.full(n + 1, n)
-    rank[order] = np.arange(n)
-    lowest = np.minimum.reduceat(rank, np.stack([starts, ends[starts]], axis=1).ravel())[::2]
-    return np.unique(order[lowest])
+        return hashes[alone], alone
+    pairs = hashes[:-1] ^ (hashes[1:] << 1)
+    order = np.argsort(pairs, kind="stable")
+    rank = np.full(n, n)
+    rank[order] = np.arange(n - 1)
+    lowest = np.unique(order[np.minimum.reduceat(rank, np.stack([starts, ends - 1], axis=1).ravel())[::2]])
+    return np.concatenate([hashes[alone], pairs[lowest]]), np.concatenate([alone, lowest])
 
 
 def read_lines(docs: DataFrame) -> DataFrame:
     """What is needed of every document with text: a row of numbers per document.
 
     ``hashes`` and ``words`` have an entry per line, words counted up to ``LEAST_WORDS``.
-    ``places`` are the fingerprints, each at its first place, and ``own`` the runs that
-    repeat an earlier part of the same document.
+    ``prints`` are the fingerprints, ``places`` where each is first, and ``own`` the runs
+    that repeat an earlier part of the same document.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -65,14 +70,17 @@ def read_lines(docs: DataFrame) -> DataFrame:
                 lines = split_lines(text)
                 hashes = np.array([xxhash.xxh3_64_intdigest(x.strip()) for x in lines], np.uint64).view(np.int64)
                 words = np.array([min(LEAST_WORDS, len(x.split())) for x in lines], np.int8)
-                places = winnow(hashes, words)
-                own = [{"start": a, "end": b} for a, b in runs_within(hashes, words, places)]
-                out.append((doc, hashes, words, places[np.unique(hashes[places], return_index=True)[1]].astype(np.int32), own))
-            yield pd.DataFrame(out, columns=["doc_id", "hashes", "words", "places", "own"])
+                prints, places = winnow(hashes, words)
+                order = np.lexsort((places, prints))
+                prints, places = prints[order], places[order].astype(np.int32)
+                own = [{"start": a, "end": b} for a, b in runs_within(hashes, words, prints, places)]
+                first = np.diff(prints, prepend=~prints[:1]) != 0
+                out.append((doc, hashes, words, prints[first], places[first], own))
+            yield pd.DataFrame(out, columns=["doc_id", "hashes", "words", "prints", "places", "own"])
 
     texts = docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["text"].cast("string").alias("text"))
     return texts.where("text <> '' and doc_id is not null").mapInPandas(
-        run, "doc_id long, hashes array<long>, words array<tinyint>, places array<int>, own array<struct<start:int,end:int>>")
+        run, "doc_id long, hashes array<long>, words array<tinyint>, prints array<long>, places array<int>, own array<struct<start:int,end:int>>")
 
 
 def repeated_runs(own: np.ndarray, first: np.ndarray, words: np.ndarray) -> list[tuple[int, int]]:
@@ -82,14 +90,13 @@ def repeated_runs(own: np.ndarray, first: np.ndarray, words: np.ndarray) -> list
     return [(int(a), int(b)) for a, b in edges.reshape(-1, 2) if total[b] - total[a] >= LEAST_WORDS]
 
 
-def runs_within(hashes: np.ndarray, words: np.ndarray, places: np.ndarray) -> set[tuple[int, int]]:
+def runs_within(hashes: np.ndarray, words: np.ndarray, prints: np.ndarray, places: np.ndarray) -> set[tuple[int, int]]:
     """The runs of a document that repeat an earlier part of the same document.
 
-    A fingerprint is matched with its last place before, so a line repeated many
-    times in a row is one match.
+    ``prints`` are sorted, those that are equal by place.  Each is matched with its last
+    place before, so a line repeated many times in a row is one match.
     """
-    places = places[np.argsort(hashes[places], kind="stable")]
-    same = hashes[places[1:]] == hashes[places[:-1]]
+    same = prints[1:] == prints[:-1]
     return {(a + shift, b + shift) for shift in np.unique(np.diff(places)[same]).tolist()
             for a, b in repeated_runs(hashes[shift:], hashes[:-shift], words[shift:])}
 
@@ -97,7 +104,7 @@ def runs_within(hashes: np.ndarray, words: np.ndarray, places: np.ndarray) -> se
 def find_repeats(docs: DataFrame) -> DataFrame:
     """doc_id and runs: the lines of each document that repeat an earlier passage, as [start, end) pairs."""
     lines = checkpointed(read_lines(docs))
-    prints = lines.select("doc_id", F.inline(F.transform("places", lambda i: F.struct(F.get("hashes", i).alias("hash"), i.alias("place")))))
+    prints = lines.select("doc_id", F.inline(F.arrays_zip(F.col("prints").alias("hash"), F.col("places").alias("place"))))
     first = checkpointed(prints.groupBy("hash").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n"))
                          .where("n > 1").select("hash", F.col("first.doc_id").alias("first_doc"), F.col("first.place").alias("first_place")))
     matches = (prints.join(first, "hash").where("first_doc <> doc_id or first_place <> place")

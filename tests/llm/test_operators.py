@@ -91,10 +91,13 @@ def test_repeated_passages_stay_once(spark):
 def test_winnowing_guarantees_a_fingerprint():
     rng = np.random.default_rng(3)
     hashes, words = rng.integers(0, 50, 200).astype(np.int64), rng.integers(0, 30, 200)
-    chosen = set(line_dedup.winnow(hashes, words).tolist())
-    runs = [(i, j) for i in range(200) for j in range(i + 1, 201) if words[i:j].sum() >= line_dedup.LEAST_WORDS]
-    assert all(chosen & set(range(i, j)) for i, j in runs)
-    assert not len(line_dedup.winnow(hashes[:2], np.array([3, 4])))
+    chosen = set(zip(*map(np.ndarray.tolist, line_dedup.winnow(hashes, words)), strict=True))
+    # Every long enough part, read on its own, has only fingerprints that the whole has there too.
+    for i in range(200):
+        for j in range(i + 1, min(i + 20, 201)):
+            part = list(zip(*map(np.ndarray.tolist, line_dedup.winnow(hashes[i:j], words[i:j])), strict=True))
+            assert bool(part) == (words[i:j].sum() >= line_dedup.LEAST_WORDS)
+            assert {(x, i + place) for x, place in part} <= chosen
 
 
 def test_lines_are_cut_at_breaks_and_after_sentences():
