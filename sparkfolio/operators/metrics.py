@@ -81,9 +81,10 @@ def retention(df: DataFrame, entity: str, date: str, period: str = "month",
     """
     act = (df.where(F.col(date).isNotNull())
            .select(period_start(date, period).alias(out), F.col(entity).alias("_e")))
-    marks = (act.select(out, "_e", F.lit(1).alias("_cur"), F.lit(0).alias("_next"))
-             .unionByName(act.select(shift_period(out, -1, period).alias(out), "_e",
-                                     F.lit(0).alias("_cur"), F.lit(1).alias("_next"))))
+    mark = lambda start, cur, following: F.struct(start.alias(out), F.lit(cur).alias("_cur"),
+                                                  F.lit(following).alias("_next"))
+    marks = act.select("_e", F.inline(F.array(mark(F.col(out), 1, 0),
+                                              mark(shift_period(out, -1, period), 0, 1))))
     per = (marks.groupBy(out, "_e")
            .agg(F.max("_cur").alias("_cur"), F.max("_next").alias("_next"))
            .where(F.col("_cur") == 1))

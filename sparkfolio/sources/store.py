@@ -2,7 +2,8 @@
 
 A table is computed into a folder of its own first and copied over the earlier
 version once it is complete.  So a job that fails leaves the earlier version as it
-was, and a rerun leaves exactly one copy of each table.
+was, and a rerun leaves exactly one copy of each table.  If the copying itself fails,
+the complete new version stays in its own folder, whose name starts with ``_``.
 """
 
 from __future__ import annotations
@@ -36,12 +37,14 @@ class TableStore:
         fresh = join_path(self.root, f"_{name}-{uuid.uuid4().hex}")
         try:
             df.write.parquet(fresh)
-            writer = self.spark.read.schema(df.schema).parquet(fresh).write.mode("overwrite")
-            if partition_by:
-                writer = writer.partitionBy(*partition_by)
-            writer.parquet(self.path(name))
-        finally:
+        except Exception:
             self.remove_made(fresh)
+            raise
+        writer = self.spark.read.schema(df.schema).parquet(fresh).write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(self.path(name))
+        self.remove_made(fresh)
         return self.load(name, df.schema)
 
     def remove_made(self, folder: str) -> None:
