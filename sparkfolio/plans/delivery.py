@@ -18,6 +18,8 @@ the same results in SQL over tables named as in the data folder.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -565,6 +567,72 @@ FROM meal_orders WHERE order_date IS NOT NULL GROUP BY 1 ORDER BY 1
 """
 
 
+# -- planning and suggestions -----------------------------------------------------------------
+
+def demand_forecast(orders: DataFrame, start: date, months: int = 3, history: int = 12) -> DataFrame:
+    """Forecast and actual quantity of every meal in each of the ``months`` from ``start`` on.
+
+    A straight line through the total quantities of the last ``history`` months
+    predicts the coming totals, and each meal gets the share that it had of them:
+    single meals sell too few a month to have a trend of their own.  Only lines dated
+    before ``start`` shape the forecast, and only meals ordered by then have one.
+    """
+    ahead = F.year("order_date") * 12 + F.month("order_date") - (start.year * 12 + start.month)
+    monthly = (orders.where(F.col("meal_id").isNotNull() & F.col("order_date").isNotNull() & (F.col("order_quantity") > 0))
+               .groupBy("meal_id", ahead.alias("ahead")).agg(F.sum("order_quantity").alias("quantity")))
+    recent = F.when(F.col("ahead").between(-history, -1), F.col("quantity"))
+    line = (monthly.groupBy("ahead").agg(F.sum("quantity").alias("quantity"))
+            .agg(F.regr_slope(recent, F.col("ahead")).alias("slope"), F.regr_intercept(recent, F.col("ahead")).alias("level"),
+                 F.avg(recent).alias("mean"), F.sum(recent).alias("all_recent")))
+    per_meal = (monthly.groupBy("meal_id")
+                .agg(F.coalesce(F.sum(recent), F.lit(0)).alias("recent"), F.min("ahead").alias("first"),
+                     F.array(*[F.coalesce(F.sum(F.when(F.col("ahead") == k, F.col("quantity"))), F.lit(0))
+                               for k in range(months)]).alias("actuals"))
+                .where(F.col("first") < 0))
+    total = F.greatest(F.coalesce(F.col("level") + F.col("slope") * F.col("k"), "mean", F.lit(0.0)), F.lit(0.0))
+    share = F.coalesce(F.try_divide("recent", "all_recent"), F.lit(0.0))
+    return (per_meal.crossJoin(F.broadcast(line)).select("*", F.posexplode("actuals").alias("k", "actual"))
+            .select("meal_id", F.add_months(F.lit(start), F.col("k")).alias("month"), (share * total).alias("forecast"), "actual"))
+
+
+def delivery_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quantity of each meal forecast for the last quarter of 2024, to plan stock, beside what was ordered."""
+    return demand_forecast(read_table(spark, data_dir, "meal_orders"), date(2024, 10, 1))
+
+
+def meal_companions(orders: DataFrame, n: int = 3) -> DataFrame:
+    """The ``n`` meals that share most orders with each meal, and their share of its orders.
+
+    An order has a handful of lines, so its pairs are few.  Each meal is also paired with
+    itself, which counts its orders in the same pass.
+    """
+    baskets = (orders.where(F.col("order_id").isNotNull() & F.col("meal_id").isNotNull())
+               .groupBy("order_id").agg(F.collect_set("meal_id").alias("meals")))
+    pairs = (baskets.select(F.explode("meals").alias("meal_id"), "meals")
+             .select("meal_id", F.explode("meals").alias("companion_id"))
+             .groupBy("meal_id", "companion_id").agg(F.count(F.lit(1)).alias("shared_orders")))
+    itself = F.col("meal_id") == F.col("companion_id")
+    own = F.max(F.when(itself, F.col("shared_orders"))).over(Window.partitionBy("meal_id"))
+    others = pairs.withColumn("orders", own).where(~itself)
+    return (top_per_group(others, ["meal_id"], [F.desc("shared_orders"), F.asc("companion_id")], n)
+            .select("meal_id", "companion_id", "shared_orders", (F.col("shared_orders") / F.col("orders")).alias("share")))
+
+
+def delivery_meal_companions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three meals most often ordered together with each meal, to suggest at checkout."""
+    return meal_companions(read_table(spark, data_dir, "meal_orders"))
+
+
+MEAL_COMPANIONS_SQL = """
+WITH held AS (SELECT DISTINCT order_id, meal_id FROM meal_orders WHERE order_id IS NOT NULL AND meal_id IS NOT NULL),
+pairs AS (SELECT a.meal_id, b.meal_id AS companion_id, count(*) AS shared_orders
+          FROM held a JOIN held b ON a.order_id = b.order_id AND a.meal_id <> b.meal_id GROUP BY ALL),
+orders AS (SELECT meal_id, count(*) AS n FROM held GROUP BY meal_id)
+SELECT meal_id, companion_id, shared_orders, shared_orders / n AS share FROM pairs JOIN orders USING (meal_id)
+QUALIFY row_number() OVER (PARTITION BY meal_id ORDER BY shared_orders DESC, companion_id) <= 3
+"""
+
+
 # -- data checks ------------------------------------------------------------------------------
 
 def unmatched_lines(meals: DataFrame, orders: DataFrame) -> DataFrame:

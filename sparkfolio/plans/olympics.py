@@ -9,16 +9,23 @@ Inputs:
 * ``country_stats`` - year (text date), country_id, gdp, pop_in_millions (text),
   nobel_prize_winners
 
-Entry tables are facts; athletes, countries and stats are dimensions.
+Entry tables are facts; athletes, countries and stats are dimensions.  The dashboard
+job reads ``olympic_entries``, which has both seasons and the athletes' data, and
+``countries``, which holds its yearly stats.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkfolio.functions import clean_code
 from sparkfolio.operators import leaderboard, per_capita, share_of_total
+from sparkfolio.sources import TableStore, read_table
+from sparkfolio.sources.schemas import COUNTRY_STATS, OLYMPIC_ENTRIES
 
 
 def top_gold_athletes(entries: DataFrame, athletes: DataFrame, min_golds: int = 3) -> DataFrame:
@@ -88,9 +95,78 @@ def region_height_gdp(countries: DataFrame, winter: DataFrame, athletes: DataFra
     heights = (winter.join(athletes.select(F.col("id").alias("athlete_id"), "height"),
                            "athlete_id", "inner")
                .groupBy("country_id").agg(F.max("height").alias("height")))
+    return compare_regions(countries.select(F.col("id").alias("country_id"), "region"), heights, country_stats)
+
+
+def compare_regions(countries: DataFrame, heights: DataFrame, country_stats: DataFrame) -> DataFrame:
+    """Mean ``height`` and share of GDP per region, over the countries in ``heights``."""
     gdp = country_stats.groupBy("country_id").agg(F.sum("gdp").alias("gdp"))
-    per = (countries.select(F.col("id").alias("country_id"), "region")
+    per = (countries.select("country_id", "region")
            .join(heights, "country_id", "inner").join(gdp, "country_id", "left")
            .groupBy("region").agg(F.avg("height").alias("avg_tallest"), F.sum("gdp").alias("_gdp")))
     return (share_of_total(per, "_gdp", out="perc_world_gdp")
             .select("region", "avg_tallest", "perc_world_gdp"))
+
+
+def dashboard(entries: DataFrame, countries: DataFrame) -> dict[str, DataFrame]:
+    """The dashboard's reports by name, each with a label and a value (double) per line.
+
+    ``gold``: names with at least three gold medals.  ``nobel``: the ten events with most
+    athletes from countries that ever had a Nobel laureate.  ``medals``: the 25 best
+    countries and years by medals per million people.  These are about summer games,
+    the others about winter games: ``height`` is the mean of the tallest athletes of a
+    region's countries, and ``gdp`` the region's share of the product of all regions.
+    """
+    summer, winter = (entries.where(F.col("season") == s) for s in ("summer", "winter"))
+    stats = countries.select("country_id", "olympic_name", F.inline("stats"))
+    best = [F.desc("value"), F.asc("label")]
+
+    gold = (summer.where(F.col("name").isNotNull()).groupBy(F.col("name").alias("label"))
+            .agg(F.count("gold").alias("value")).where(F.col("value") >= 3))
+    laureates = stats.where(F.col("nobel_prize_winners") > 0).select("country_id").distinct()
+    nobel = (summer.where(F.col("event").isNotNull()).join(laureates, "country_id", "left_semi")
+             .groupBy(F.col("event").alias("label")).agg(F.count_distinct("athlete_id").alias("value")))
+
+    people = F.col("pop_in_millions").try_cast("double")
+    peopled = (stats.where((people > 0) & (people < math.inf))
+               .select("country_id", F.col("year").try_cast("date").alias("year"), "olympic_name", "pop_in_millions"))
+    won = sum((F.coalesce(c, F.lit(0.0)) for c in ("silver", "gold")), F.coalesce("bronze", F.lit(0.0)))
+    medals = (summer.join(peopled, ["country_id", "year"]).groupBy("olympic_name", "pop_in_millions").agg(F.sum(won).alias("won"))
+              .select(clean_code("olympic_name", 3).alias("label"), (F.col("won") / people).alias("value")))
+
+    regions = compare_regions(countries, winter.groupBy("country_id").agg(F.max("height").alias("height")), stats)
+    reports = {"gold": gold, "nobel": leaderboard(nobel, best, 10), "medals": leaderboard(medals, best, 25),
+               "height": regions.select(F.col("region").alias("label"), F.col("avg_tallest").alias("value")),
+               "gdp": regions.select(F.col("region").alias("label"), F.col("perc_world_gdp").alias("value"))}
+    return {name: df.select("label", F.col("value").cast("double").alias("value")) for name, df in reports.items()}
+
+
+def oly_dashboard_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load entries and countries, store every report of the dashboard as a table, and return their lines."""
+    reports = dashboard(read_table(spark, data_dir, OLYMPIC_ENTRIES, strict=True), read_table(spark, data_dir, COUNTRY_STATS, strict=True))
+    stored = TableStore.for_session(spark, "olympics").save_all(reports)
+    return reduce(DataFrame.unionByName, [df.select(F.lit(name).alias("report"), "label", "value") for name, df in stored.items()])
+
+
+DASHBOARD_SQL = """
+WITH summer AS (SELECT * FROM olympic_entries WHERE season = 'summer'),
+stats AS (SELECT country_id, olympic_name, s.* FROM (SELECT *, unnest(stats) AS s FROM countries)),
+tallest AS (SELECT country_id, max(height) AS height FROM olympic_entries WHERE season = 'winter' GROUP BY country_id),
+product AS (SELECT country_id, sum(gdp) AS gdp FROM stats GROUP BY country_id),
+regions AS (SELECT region, avg(height) AS height, sum(gdp) AS gdp
+            FROM countries JOIN tallest USING (country_id) LEFT JOIN product USING (country_id) GROUP BY region)
+SELECT 'gold' AS report, name AS label, CAST(count(gold) AS DOUBLE) AS value
+FROM summer WHERE name IS NOT NULL GROUP BY name HAVING count(gold) >= 3
+UNION ALL
+(SELECT 'nobel', event, count(DISTINCT athlete_id) AS n FROM summer
+ WHERE event IS NOT NULL AND country_id IN (SELECT country_id FROM stats WHERE nobel_prize_winners > 0)
+ GROUP BY event ORDER BY n DESC, event LIMIT 10)
+UNION ALL
+(SELECT 'medals', left(replace(trim(upper(olympic_name)), '.', ''), 3) AS code,
+        sum(coalesce(bronze, 0) + coalesce(silver, 0) + coalesce(gold, 0)) / TRY_CAST(pop_in_millions AS DOUBLE) AS rate
+ FROM summer JOIN stats ON summer.country_id = stats.country_id AND summer.year = TRY_CAST(stats.year AS DATE)
+ WHERE TRY_CAST(pop_in_millions AS DOUBLE) > 0
+ GROUP BY olympic_name, pop_in_millions ORDER BY rate DESC, code LIMIT 25)
+UNION ALL SELECT 'height', region, height FROM regions
+UNION ALL SELECT 'gdp', region, gdp / (SELECT sum(gdp) FROM regions) FROM regions
+"""

@@ -110,6 +110,14 @@ DATED_BUSINESSES = TableSpec("businesses", _schema(
     ("business_id", L), ("business", S), ("year_founded", I), ("category", S), ("country_id", L)), "business_id")
 #: The columns of countries that locate a business.
 LOCATIONS = TableSpec("countries", _schema(("country_id", L), ("country", S), ("continent", S)), "country_id")
+#: The columns of countries that describe them at the Olympic games, with a struct per year.
+COUNTRY_STATS = TableSpec("countries", _schema(
+    ("country_id", L), ("olympic_name", S), ("region", S),
+    ("stats", ArrayType(_schema(("year", S), ("gdp", D), ("pop_in_millions", S), ("nobel_prize_winners", I))))), "country_id")
+#: One row per athlete's entry in an event of summer or winter games.
+OLYMPIC_ENTRIES = TableSpec("olympic_entries", _schema(
+    ("season", S), ("event", S), ("year", DT), ("athlete_id", L), ("name", S), ("height", I), ("country_id", L),
+    ("bronze", D), ("silver", D), ("gold", D)), None)
 #: One row per unicorn company.
 COMPANIES = TableSpec("companies", _schema(
     ("company_id", L), ("company", S), ("city", S), ("country", S), ("continent", S), ("date_joined", DT),

@@ -3,7 +3,7 @@
 import pytest
 from support import assert_same, duck
 
-from sparkfolio.plans import businesses, retail, unicorns
+from sparkfolio.plans import businesses, delivery, olympics, retail, unicorns
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -11,6 +11,8 @@ from sparkfolio.plans import businesses, retail, unicorns
     (businesses.biz_oldest_report, businesses.OLDEST_REPORT_SQL),
     (unicorns.unicorn_report, unicorns.UNICORN_REPORT_SQL),
     (unicorns.unicorn_investor_portfolios, unicorns.INVESTOR_PORTFOLIOS_SQL),
+    (olympics.oly_dashboard_report, olympics.DASHBOARD_SQL),
+    (delivery.delivery_meal_companions, delivery.MEAL_COMPANIONS_SQL),
 ])
 def test_job_matches_sql(spark, data_dirs, folder, job, sql):
     if folder not in data_dirs:

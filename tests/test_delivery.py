@@ -199,3 +199,26 @@ def test_meal_margin_trend_compares_calendar_months(spark):
     assert got == {_d(1): (Decimal("10.00"), None, None),
                    _d(2): (Decimal("4.00"), Decimal("10.00"), Decimal("-6.00")),
                    _d(4): (Decimal("2.00"), None, None)}
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_forecast_beats_the_last_month(spark, data_dirs, folder):
+    if folder not in data_dirs:
+        pytest.skip(f"no {folder} tables")
+    rows = D.delivery_demand_forecast(spark, data_dirs[folder]).toPandas()
+    september = dict(duck(data_dirs[folder]).sql("""
+        SELECT meal_id, sum(order_quantity) FROM meal_orders
+        WHERE order_quantity > 0 AND order_date BETWEEN DATE '2024-09-01' AND DATE '2024-09-30' GROUP BY meal_id""").fetchall())
+    naive = (rows.meal_id.map(september).fillna(0).astype(float) - rows.actual).abs().sum()
+    assert (rows.forecast - rows.actual).abs().sum() <= 0.9 * naive
+    assert (rows.groupby("meal_id").size() == 3).all() and (rows.forecast >= 0).all()
+
+
+def test_forecast_ignores_later_lines(spark):
+    # Made-up lines: the meal grows by one a month; what follows the start must not matter.
+    lines = [(m + 1, 1, dt.date(2024, m, 5), m) for m in range(1, 10)] + [(90, None, dt.date(2024, 1, 1), 5), (91, 2, dt.date(2024, 11, 1), 5)]
+    schema = "order_id long, meal_id long, order_date date, order_quantity int"
+    later = [(99, 1, dt.date(2024, 10, 3), 1000)]
+    one, other = (sorted(D.demand_forecast(spark.createDataFrame(x, schema), dt.date(2024, 10, 1)).collect()) for x in (lines, lines + later))
+    assert [round(r.forecast, 6) for r in one] == [round(r.forecast, 6) for r in other] == [10, 11, 12]
+    assert [r.actual for r in one] == [0, 0, 0] and [r.actual for r in other] == [1000, 0, 0]
