@@ -1,24 +1,24 @@
-"""Repeated passages, deleted from all documents but the first, by winnowing line hashes.
+"""Repeated passages, deleted from all documents but the first, by winnowing word hashes.
 
-A text is cut into lines, at line breaks and after sentences.  Each shortest run of lines
-with ``LEAST_WORDS`` words gives one fingerprint: the lowest hash of two neighbouring
-lines in it, or that of its only line.  So any repeated run of so many words has one in
-common, and a line that is common by itself leads nowhere.  Each fingerprint is matched
-with its first position in the corpus, the match is extended both ways as far as the
-lines agree, and runs of at least ``LEAST_WORDS`` words are deleted.
+Each stretch of ``LEAST_WORDS`` words gives fingerprints: the lowest hash of ``GRAM``
+neighbouring words in it.  So any repeated run of so many words has one in common,
+wherever in a sentence it starts.  Each fingerprint is matched with its first position in
+the corpus, the match is extended both ways word by word, and runs of at least
+``LEAST_WORDS`` equal words are deleted.
 
-Every deleted line has an equal one at an earlier position, so the first copy of each
-always stays.  Texts are read where they lie: only hashes are joined.
+Every deleted word has an equal one at an earlier position, so the first copy of each
+passage always stays.  Fingerprints are joined first, and only the words of documents
+that are first with a shared one travel to the others.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,9 +26,16 @@ from sparkfolio.session import checkpointed
 
 #: Words of a repeated run that is deleted, at least.
 LEAST_WORDS = 25
+#: Words of a fingerprint.
+GRAM = 8
+#: Documents found by a broadcast of their ids, at most (8 bytes each); more are found by a shuffle.
+BROADCAST_ROWS = 1_000_000
 
 #: Where a line ends: a mark with white space after it, or a line break.
 BREAK = re.compile(r"[.!?\n](?:\s+|(?<=\n))")
+#: A random number for each byte, and the odd number whose powers weigh their places.
+BYTES = np.random.Generator(np.random.PCG64(1)).integers(0, 1 << 64, 256, np.uint64)
+BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
 def split_lines(text: str) -> list[str]:
@@ -37,119 +44,194 @@ def split_lines(text: str) -> list[str]:
     return [text[a:b] for a, b in zip([0, *ends], [*ends, len(text)], strict=True) if a < b]
 
 
-def winnow(hashes: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(fingerprints, places) of lines with these hashes and numbers of words, each fingerprint at every place."""
-    n, total = len(hashes), np.concatenate([[0], np.cumsum(words, dtype=np.int64)])
-    ends = np.searchsorted(total, total[:-1] + LEAST_WORDS)
-    starts = np.flatnonzero(ends <= n)
-    ends = ends[starts]
-    alone = starts[ends - starts == 1]
-    starts, ends = starts[ends - starts > 1], ends[ends - starts > 1]
-    if not len(starts):
-        return hashes[alone], alone
-    pairs = hashes[:-1] ^ (hashes[1:] << 1)
-    order = np.argsort(pairs, kind="stable")
-    rank = np.full(n, n)
-    rank[order] = np.arange(n - 1)
-    lowest = np.unique(order[np.minimum.reduceat(rank, np.stack([starts, ends - 1], axis=1).ravel())[::2]])
-    return np.concatenate([hashes[alone], pairs[lowest]]), np.concatenate([alone, lowest])
+@cache
+def powers(bits: int) -> np.ndarray:
+    """The first ``2**bits`` powers of ``BASE``."""
+    return np.concatenate([np.ones(1, np.uint64), np.full((1 << bits) - 1, BASE)]).cumprod(dtype=np.uint64)
+
+
+def mixed(hashes: np.ndarray) -> np.ndarray:
+    """``hashes`` with every bit depending on all others."""
+    hashes = (hashes ^ (hashes >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return hashes ^ (hashes >> np.uint64(32))
+
 
+def word_starts(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of a UTF-8 text start and end; they are parted by ASCII white space."""
+    inside = np.frombuffer(data, np.uint8) > 32
+    edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
+    return edges[::2], edges[1::2]
 
-def read_lines(docs: DataFrame) -> DataFrame:
-    """What is needed of every document with text: a row of numbers per document.
 
-    ``hashes`` and ``words`` have an entry per line, words counted up to ``LEAST_WORDS``.
-    ``prints`` are the fingerprints, ``places`` where each is first, and ``own`` the runs
-    that repeat an earlier part of the same document.
+def hash_words(text: str) -> np.ndarray:
+    """A hash of each word of ``text``."""
+    data = text.encode()
+    starts, ends = word_starts(data)
+    if not len(starts):
+        return np.zeros(0, np.uint64)
+    codes, sizes = np.frombuffer(data, np.uint8), ends - starts
+    first = np.cumsum(sizes) - sizes
+    places = np.arange(first[-1] + sizes[-1]) - np.repeat(first, sizes)
+    return mixed(np.add.reduceat(BYTES[codes[codes > 32]] * powers(int(sizes.max()).bit_length())[places], first))
+
+
+def lowest(values: np.ndarray, width: int) -> np.ndarray:
+    """The lowest of each ``width`` neighbouring values."""
+    size = 1
+    while size < width:
+        step = min(size, width - size)
+        values, size = np.minimum(values[:-step], values[step:]), size + step
+    return values
+
+
+def winnow(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(fingerprints, places) of a text with these word hashes, each fingerprint at every place."""
+    if len(words) < LEAST_WORDS:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    count, width = len(words) - GRAM + 1, LEAST_WORDS - GRAM + 1
+    grams = np.zeros(count, np.uint64)
+    for i in range(GRAM):
+        grams = grams * BASE + words[i : i + count]
+    grams = mixed(grams)
+    # A gram is chosen if it is the lowest of any stretch that it lies in.
+    beside = np.full(width - 1, ~np.uint64(0))
+    highest = ~lowest(np.concatenate([beside, ~lowest(grams, width), beside]), width)
+    places = np.flatnonzero(grams == highest)
+    return grams[places].view(np.int64), places
+
+
+def repeated_runs(own: np.ndarray, first: np.ndarray) -> list[tuple[int, int]]:
+    """[start, end) of the runs of enough equal words."""
+    edges = np.flatnonzero(np.diff(own == first, prepend=False, append=False)).reshape(-1, 2)
+    return [(int(a), int(b)) for a, b in edges[edges[:, 1] - edges[:, 0] >= LEAST_WORDS]]
+
+
+def runs_within(words: np.ndarray) -> set[tuple[int, int]]:
+    """The runs of a document that repeat an earlier part of the same document.
+
+    Each fingerprint is matched with its last place before, so a word repeated many times
+    in a row is one match.
     """
+    prints, places = winnow(words)
+    order = np.lexsort((places, prints))
+    prints, places = prints[order], places[order]
+    same = prints[1:] == prints[:-1]
+    return {(a + shift, b + shift) for shift in np.unique(np.diff(places)[same]).tolist()
+            for a, b in repeated_runs(words[shift:], words[:-shift])}
+
+
+def read_prints(texts: DataFrame) -> DataFrame:
+    """doc_id, length in words, fingerprints and the first place of each, for every document with any."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             out = []
             for doc, text in rows.itertuples(index=False):
-                lines = split_lines(text)
-                hashes = np.array([xxhash.xxh3_64_intdigest(x.strip()) for x in lines], np.uint64).view(np.int64)
-                words = np.array([min(LEAST_WORDS, len(x.split())) for x in lines], np.int8)
-                prints, places = winnow(hashes, words)
-                order = np.lexsort((places, prints))
-                prints, places = prints[order], places[order].astype(np.int32)
-                own = [{"start": a, "end": b} for a, b in runs_within(hashes, words, prints, places)]
-                first = np.diff(prints, prepend=~prints[:1]) != 0
-                out.append((doc, hashes, words, prints[first], places[first], own))
-            yield pd.DataFrame(out, columns=["doc_id", "hashes", "words", "prints", "places", "own"])
+                words = hash_words(text)
+                prints, places = winnow(words)
+                if len(prints):
+                    prints, first = np.unique(prints, return_index=True)
+                    out.append((doc, len(words), prints, places[first].astype(np.int32)))
+            yield pd.DataFrame(out, columns=["doc_id", "length", "prints", "places"])
 
-    texts = docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["text"].cast("string").alias("text"))
-    return texts.where("text <> '' and doc_id is not null").mapInPandas(
-        run, "doc_id long, hashes array<long>, words array<tinyint>, prints array<long>, places array<int>, own array<struct<start:int,end:int>>")
+    return texts.mapInPandas(run, "doc_id long, length int, prints array<long>, places array<int>")
 
 
-def repeated_runs(own: np.ndarray, first: np.ndarray, words: np.ndarray) -> list[tuple[int, int]]:
-    """[start, end) of the runs of equal lines with enough words."""
-    edges = np.flatnonzero(np.diff(np.concatenate([[0], (own == first).astype(np.int8), [0]])))
-    total = np.concatenate([[0], np.cumsum(words, dtype=np.int64)])
-    return [(int(a), int(b)) for a, b in edges.reshape(-1, 2) if total[b] - total[a] >= LEAST_WORDS]
+def read_words(texts: DataFrame) -> DataFrame:
+    """first_doc and first_words, four bytes for each word of the text."""
 
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            yield pd.DataFrame({"first_doc": rows["doc_id"], "first_words": [hash_words(x).astype(np.uint32).tobytes() for x in rows["text"]]})
 
-def runs_within(hashes: np.ndarray, words: np.ndarray, prints: np.ndarray, places: np.ndarray) -> set[tuple[int, int]]:
-    """The runs of a document that repeat an earlier part of the same document.
+    return texts.mapInPandas(run, "first_doc long, first_words binary")
 
-    ``prints`` are sorted, those that are equal by place.  Each is matched with its last
-    place before, so a line repeated many times in a row is one match.
-    """
-    same = prints[1:] == prints[:-1]
-    return {(a + shift, b + shift) for shift in np.unique(np.diff(places)[same]).tolist()
-            for a, b in repeated_runs(hashes[shift:], hashes[:-shift], words[shift:])}
 
+def find_earlier(texts: DataFrame) -> DataFrame:
+    """doc_id, shifts, ahead and first_words: what may be repeated in a document, a row for each earlier one.
 
-def find_repeats(docs: DataFrame) -> DataFrame:
-    """doc_id and runs: the lines of each document that repeat an earlier passage, as [start, end) pairs."""
-    lines = checkpointed(read_lines(docs))
-    prints = lines.select("doc_id", F.inline(F.arrays_zip(F.col("prints").alias("hash"), F.col("places").alias("place"))))
+    ``first_words`` are the earlier document's words from number ``ahead`` on, and
+    ``shifts`` how much later a shared fingerprint is in this document.
+    """
+    read = checkpointed(read_prints(texts))
+    prints = read.select("doc_id", F.inline(F.arrays_zip(F.col("prints").alias("hash"), F.col("places").alias("place"))))
     first = checkpointed(prints.groupBy("hash").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n"))
                          .where("n > 1").select("hash", F.col("first.doc_id").alias("first_doc"), F.col("first.place").alias("first_place")))
-    matches = (prints.join(first, "hash").where("first_doc <> doc_id or first_place <> place")
-               .select("doc_id", "first_doc", (F.col("place") - F.col("first_place")).alias("shift")).distinct())
-
-    # Of the first document only the stretch beside this one is needed, and only it travels on.
-    earlier = lines.select(F.col("doc_id").alias("first_doc"), F.col("hashes").alias("first_hashes"))
-    skip, ahead = F.greatest("shift", F.lit(0)), F.greatest(-F.col("shift"), F.lit(0))
-    beside = (checkpointed(matches).join(lines, "doc_id").join(earlier, "first_doc")
-              .select("doc_id", skip.cast("int").alias("skip"), "hashes", "words",
-                      F.slice("first_hashes", ahead.cast("int") + 1, F.size("hashes")).alias("first_hashes")))
-
-    def extend(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            found = []
-            for doc, skip, own, words, first in rows.itertuples(index=False):
-                n = min(len(own) - skip, len(first))
-                found += [(doc, a + skip, b + skip) for a, b in repeated_runs(own[skip : skip + n], first[:n], words[skip : skip + n])]
-            yield pd.DataFrame(found, columns=["doc_id", "start", "end"])
-
-    runs = beside.mapInPandas(extend, "doc_id long, start int, end int").union(lines.select("doc_id", F.inline("own")))
-    return runs.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("runs"))
+    matches = checkpointed(prints.join(first, "hash").where("first_doc <> doc_id")
+                           .groupBy("doc_id", "first_doc").agg(F.collect_set(F.col("place") - F.col("first_place")).alias("shifts"))
+                           .join(read.groupBy("doc_id").agg(F.max("length").alias("length")), "doc_id"))
+    ids = matches.select(F.col("first_doc").alias("doc_id")).distinct()
+    ids = F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids
+
+    # Only the stretch beside this document is needed, and only it travels on.
+    ahead = F.greatest(-F.array_max("shifts"), F.lit(0))
+    return matches.join(read_words(texts.join(ids, "doc_id", "left_semi")), "first_doc").select(
+        "doc_id", "shifts", ahead.alias("ahead"),
+        F.substring("first_words", 4 * ahead + 1, 4 * (F.col("length") - F.array_min("shifts") - ahead)).alias("first_words"))
+
+
+def runs_beside(words: np.ndarray, shifts: np.ndarray, ahead: int, first: np.ndarray) -> list[tuple[int, int]]:
+    """The runs of ``words`` that repeat the words ``first`` of an earlier document."""
+    found = []
+    for shift in shifts.tolist():
+        skip, over = max(shift + ahead, 0), max(-shift - ahead, 0)
+        n = max(0, min(len(words) - skip, len(first) - over))
+        found += [(a + skip, b + skip) for a, b in repeated_runs(words[skip : skip + n], first[over : over + n])]
+    return found
+
+
+def cut_runs(text: str, runs: set[tuple[int, int]]) -> tuple[int, int, str]:
+    """(removed lines, removed words, remaining text) of ``text`` without the words in ``runs``."""
+    data = text.encode()
+    starts, _ = word_starts(data)
+    gone = np.zeros(len(starts), bool)
+    for a, b in runs:
+        gone[a:b] = True
+    lines = np.cumsum([len(x.encode()) for x in split_lines(text)])
+    line = np.searchsorted(lines, starts, side="right")
+    emptied = np.setdiff1d(line[gone], line[~gone])
+    # A word goes with the white space after it.
+    edges = np.append(starts, len(data))[np.flatnonzero(np.diff(gone, prepend=False, append=False))].tolist()
+    kept = b"".join(data[a:b] for a, b in zip([0, *edges[1::2]], [*edges[::2], len(data)], strict=True))
+    return len(emptied), int(gone.sum()), kept.decode()
 
 
 def drop_repeats(docs: DataFrame) -> DataFrame:
     """doc_id, lines, removed_lines, removed_words and the remaining text of every row of ``docs`` (doc_id, text).
 
-    The first position is that in the document with the smallest doc_id.  NULL text
-    stays NULL and empty text empty.  A doc_id should be unique: rows that repeat one
-    lose the lines that any of them repeats.
+    The first position is that in the document with the smallest doc_id.  Lines end at
+    line breaks and after sentences; those that lose all their words count as removed.
+    NULL text stays NULL and empty text empty.  A doc_id should be unique: rows that
+    repeat one are not compared with each other.
     """
 
+    def finish(held: list[tuple]) -> pd.DataFrame:
+        out = [(doc, len(split_lines(text or "")), *(cut_runs(text, runs) if runs else (0, 0, text))) for doc, text, _, runs in held]
+        return pd.DataFrame(out, columns=["doc_id", "lines", "removed_lines", "removed_words", "text"])
+
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # A document's text comes first, then a row for each earlier document.
+        done, held = [], []
         for rows in batches:
-            out = []
-            for doc, text, runs in rows.itertuples(index=False):
-                lines = split_lines(text or "")
-                gone = {i for run in (runs if runs is not None else []) for i in range(run["start"], min(run["end"], len(lines)))}
-                kept = text if not gone else "".join(x for i, x in enumerate(lines) if i not in gone)
-                out.append((doc, len(lines), len(gone), sum(len(lines[i].split()) for i in gone), kept))
-            yield pd.DataFrame(out, columns=["doc_id", "lines", "removed_lines", "removed_words", "text"])
+            for doc, text, shifts, ahead, first in rows.itertuples(index=False):
+                if shifts is None:
+                    if held and held[0][0] != doc:
+                        done += held
+                        held = []
+                    words = hash_words(text or "")
+                    held.append((doc, text, words, runs_within(words)))
+                else:
+                    for _, _, words, runs in held:
+                        runs.update(runs_beside(words.astype(np.uint32), shifts, int(ahead), np.frombuffer(first, np.uint32)))
+            yield finish(done)
+            done = []
+        yield finish(held)
 
     texts = docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["text"].cast("string").alias("text"))
-    return texts.join(find_repeats(docs), "doc_id", "left").mapInPandas(
-        cut, "doc_id long, lines int, removed_lines int, removed_words int, text string")
+    earlier = find_earlier(texts.where("text <> '' and doc_id is not null"))
+    return (texts.unionByName(earlier, allowMissingColumns=True).repartition("doc_id")
+            .sortWithinPartitions("doc_id", F.col("shifts").isNotNull())
+            .mapInPandas(cut, "doc_id long, lines int, removed_lines int, removed_words int, text string"))
 
 
 def drop_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

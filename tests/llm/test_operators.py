@@ -88,18 +88,37 @@ def test_repeated_passages_stay_once(spark):
     assert (rows[3].text, rows[4].text, rows[5].text) == (None, "", "Short.")
 
 
+def test_repeated_passages_with_odd_ids(spark):
+    rng = random.Random(9)
+    passage, own = made_up(rng, 64), made_up(rng, 400)
+    rows = [(1, f"{own} {passage}"), (1, "Short."), (2, f"{passage} {made_up(rng, 40)}"), (2, "Short."), (2, f"{made_up(rng, 400)} {passage}"), (None, passage)]
+    got = line_dedup.drop_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.removed_words) for r in got) == [(0, 0), (1, 0), (1, 0), (2, 0), (2, 64), (2, 64)]  # both long rows of 2 hold the passage of 1
+
+
 def test_winnowing_guarantees_a_fingerprint():
-    rng = np.random.default_rng(3)
-    hashes, words = rng.integers(0, 50, 200).astype(np.int64), rng.integers(0, 30, 200)
-    chosen = set(zip(*map(np.ndarray.tolist, line_dedup.winnow(hashes, words)), strict=True))
+    words = np.random.default_rng(3).integers(0, 3, 200).astype(np.uint64)
+    chosen = set(zip(*map(np.ndarray.tolist, line_dedup.winnow(words)), strict=True))
     # Every long enough part, read on its own, has only fingerprints that the whole has there too.
     for i in range(200):
-        for j in range(i + 1, min(i + 20, 201)):
-            part = list(zip(*map(np.ndarray.tolist, line_dedup.winnow(hashes[i:j], words[i:j])), strict=True))
-            assert bool(part) == (words[i:j].sum() >= line_dedup.LEAST_WORDS)
+        for j in range(i + 1, min(i + 60, 201)):
+            part = list(zip(*map(np.ndarray.tolist, line_dedup.winnow(words[i:j])), strict=True))
+            assert bool(part) == (j - i >= line_dedup.LEAST_WORDS)
             assert {(x, i + place) for x, place in part} <= chosen
 
 
+def test_a_passage_inside_sentences_is_found(spark):
+    rng = random.Random(8)
+    plain = lambda n: made_up(rng, n).replace(".", "")
+    # 51 words that start and end inside sentences of 24 more words on either side.
+    passage = f"{plain(24)} {plain(8)}. {plain(16)} end of it"
+    sides = [(plain(24), plain(24)) for _ in range(3)]
+    docs = spark.createDataFrame([(i, f"{a} {passage} {b}.") for i, (a, b) in enumerate(sides)], "doc_id long, text string")
+    rows = line_dedup.drop_repeats(docs).orderBy("doc_id").collect()
+    assert [r.removed_words for r in rows] == [0, 51, 51]
+    assert [r.text for r in rows[1:]] == [f"{a} {b}." for a, b in sides[1:]]
+
+
 def test_lines_are_cut_at_breaks_and_after_sentences():
     text = "\n\nOne two... three?! Four 3.14 five.\n\n six\nseven. "
     assert line_dedup.split_lines(text) == ["\n\n", "One two... ", "three?! ", "Four 3.14 five.\n\n ", "six\n", "seven. "]
