@@ -214,6 +214,18 @@ def test_urls_follow_rules_then_the_model(spark):
     assert rows[8:] == [("", None, "allow"), ("", None, "allow"), ("org", None, rows[10][2])]
 
 
+def test_urls_that_differ_in_digits_or_script_are_told_apart(spark, monkeypatch):
+    rules = (("allow", "a.org", "/"), ("block", "b.org", "/"))
+    urls = [f"http://{host}.org/{word}/{end}" for host, words in (("a", ("222", "мир")), ("b", ("111", "кот"))) for word in words for end in "xyz" * 5]
+    urls += ["http://c.net/222/x", "http://c.net/111/x", "http://c.net/мир/x", "http://c.net/кот/x"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    rows = url_filter.judge_urls(pages, rules).orderBy("page_id").collect()
+    assert [r.verdict for r in rows[-4:]] == ["allow", "block", "allow", "block"]
+    monkeypatch.setattr(url_filter, "BROADCAST_ROWS", 20)  # most grams are joined by a shuffle
+    again = url_filter.judge_urls(pages, rules).orderBy("page_id").collect()
+    assert np.allclose([r.score for r in again], [r.score for r in rows])
+
+
 def test_notices_match_by_word_pairs(spark):
     docs = spark.createDataFrame([(1, "Some text.\nreleased under the MIT license!"), (2, "Licensed under CC BY 4.0."), (3, "license"), (4, None), (5, "")], "doc_id long, text string")
     assert sorted((r.doc_id, r.license, r.dice) for r in license_scan.find_licenses(docs).collect()) == [(1, "MIT", 1.0), (2, "CC-BY-4.0", 1.0)]
