@@ -8,10 +8,11 @@ agree in a coordinate with a chance equal to their similarity.
    documents: with too many of them, it cannot agree with another in enough coordinates.
 3. Two nodes that agree in enough coordinates also share one of the rarest values of either, its prefix.
    Only prefixes are merged; longer lists are skipped, and agreement is counted on the signatures.
-4. Each list is merged against one member, its hub.  Those that agree with it in enough coordinates are
+4. For the nodes left, shingles that only one of them has are counted exactly, and nodes with too many drop out.
+5. Each list is merged against one member, its hub.  Those that agree with it in enough coordinates are
    confirmed on full sets, and linked ones become one component.  Members still apart are paired with each
-   other only if what is known of their coordinates leaves room: a coordinate differs if only one of the two
-   agrees there with the hub, or if the value of either is its own alone.
+   other only if what is known leaves room: a coordinate differs if only one of the two agrees there with
+   the hub, or if the value of either is its own alone, and shingles of one node alone are in no other.
 
 A pair is missed only if it agrees in fewer than ``LEAST`` of ``COORDINATES`` coordinates, which happens
 to one in a million pairs of similarity 0.8, and to fewer of more similar ones.
@@ -105,44 +106,71 @@ def compare(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     return pairs.join(side("a", "left"), "a").join(side("b", "right"), "b").select("a", "b", agreement("left", "right").alias("agreed"))
 
 
-def confirm(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """Those of the ``pairs`` (a, b) of nodes whose full sets are similar enough."""
+def read_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """node and shingles of the documents that ``nodes`` names."""
 
-    def hashes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             yield pd.DataFrame({"node": rows["doc_id"], "shingles": [shingle_set(t).view(np.int64) for t in rows["text"]]})
 
+    return docs.join(nodes, F.col("doc_id") == F.col("node"), "left_semi").mapInPandas(run, "node long, shingles array<long>").dropDuplicates(["node"])
+
+
+def may_link(common, size):
+    """Whether sets of together ``size`` shingles can be similar enough with ``common`` ones in common."""
+    return 100 * common >= PERCENT * (size - common)
+
+
+def drop_singular(nodes: DataFrame, sets: DataFrame) -> DataFrame:
+    """The ``nodes`` with ``size`` and ``shared``, the shingles that another of them has too, if those are enough for a link."""
+    owners = sets.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.min("node").alias("node"), F.max("node").alias("other"))
+    single = owners.where("node = other").groupBy("node").agg(F.count("*").alias("single"))
+    sizes = sets.select("node", F.size("shingles").cast("long").alias("size")).join(single, "node", "left")
+    shared = sizes.select("node", "size", (F.col("size") - F.coalesce("single", F.lit(0))).alias("shared"))
+    return nodes.join(shared.where(may_link(F.col("shared"), F.col("size") + F.col("shared"))), "node")
+
+
+def confirm(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """a, b, the number of ``common`` shingles and whether the full sets are similar enough, for each of the ``pairs`` (a, b) of nodes."""
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            common = np.array([len(np.intersect1d(a, b, assume_unique=True)) for a, b in zip(rows["left"], rows["right"], strict=True)], np.int64)
-            union = rows["left"].map(len) + rows["right"].map(len) - common
-            yield rows.loc[100 * common >= PERCENT * union, ["a", "b"]]
+            rows["common"] = np.array([len(np.intersect1d(a, b, assume_unique=True)) for a, b in zip(rows["left"], rows["right"], strict=True)], np.int64)
+            rows["linked"] = may_link(rows["common"], rows["left"].map(len) + rows["right"].map(len))
+            yield rows[["a", "b", "common", "linked"]]
 
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = checkpointed(docs.join(needed, "doc_id", "left_semi").mapInPandas(hashes, "node long, shingles array<long>"))
     side = lambda node, name: sets.select(F.col("node").alias(node), F.col("shingles").alias(name))
-    return checkpointed(pairs.join(side("a", "left"), "a").join(side("b", "right"), "b").mapInPandas(run, "a long, b long"))
+    return checkpointed(pairs.join(side("a", "left"), "a").join(side("b", "right"), "b").mapInPandas(run, "a long, b long, common long, linked boolean"))
 
 
 def link_nodes(nodes: DataFrame, docs: DataFrame) -> DataFrame:
     """(node, component) of the ``nodes`` (node, signature) that are linked."""
     nodes = checkpointed(open_nodes(nodes))
-    lists = checkpointed(prefixes(nodes).join(nodes.select("node", F.bit_count("alone").alias("own")), "node"))
-    hubs = lists.groupBy("value").agg(F.min(F.struct("own", "node"))["node"].alias("hub"), F.count("*").alias("n")).where("n > 1")
+    sets = checkpointed(read_sets(docs, nodes))
+    nodes = checkpointed(drop_singular(nodes, sets))
+    lists = checkpointed(prefixes(nodes).join(nodes.select("node", (F.col("size") - F.col("shared")).alias("single")), "node"))
+    hubs = lists.groupBy("value").agg(F.min(F.struct("single", "node"))["node"].alias("hub"), F.count("*").alias("n")).where("n > 1")
     members = lists.join(hubs, "value").where("node <> hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
     stars = checkpointed(compare(members, nodes))
     enough = F.bit_count("agreed") >= LEAST
-    links = confirm(stars.where(enough).select("a", "b"), docs)
+    confirmed = confirm(stars.where(enough).select("a", "b"), sets)
+    links = confirmed.where("linked").select("a", "b")
     components = connected_components(links)
 
-    placed = checkpointed(stars.join(nodes, F.col("b") == F.col("node")).select(F.col("a").alias("hub"), "node", "agreed", "alone")
+    placed = checkpointed(stars.join(confirmed, ["a", "b"], "left").join(nodes.drop("signature"), F.col("b") == F.col("node"))
+                          .select(F.col("a").alias("hub"), "node", "agreed", "alone", "size", "shared", "common")
                           .join(components, "node", "left").withColumn("component", F.coalesce("component", "node")))
     one, other = placed.alias("one"), placed.alias("other")
     differing = F.bit_count(F.col("one.agreed").bitwiseXOR(F.col("other.agreed")).bitwiseOR(F.col("one.alone")).bitwiseOR(F.col("other.alone")))
+    # What two nodes have in common lies in the hub or outside it; where the hub was not counted, only shared shingles bound it.
+    split = F.least("one.common", "other.common") + F.least(F.col("one.shared") - F.col("one.common"), F.col("other.shared") - F.col("other.common"))
+    counted = F.col("one.common").isNotNull() & F.col("other.common").isNotNull()
+    most = F.when(counted, split).otherwise(F.least("one.shared", "other.shared"))
     rest = (one.join(other, (F.col("one.hub") == F.col("other.hub")) & (F.col("one.node") < F.col("other.node"))
-                     & (F.col("one.component") != F.col("other.component")) & (differing <= COORDINATES - LEAST))
+                     & (F.col("one.component") != F.col("other.component")) & (differing <= COORDINATES - LEAST)
+                     & may_link(most, F.col("one.size") + F.col("other.size")))
             .select(F.col("one.node").alias("a"), F.col("other.node").alias("b")).distinct())
-    more = confirm(checkpointed(compare(rest, nodes).where(enough).select("a", "b")), docs)
+    more = confirm(checkpointed(compare(rest, nodes).where(enough).select("a", "b")), sets).where("linked").select("a", "b")
     return components if more.isEmpty() else connected_components(links.union(more))
 
 
