@@ -30,6 +30,14 @@ def founding_range(businesses: DataFrame) -> DataFrame:
                           F.max("year_founded").alias("max_year"))
 
 
+def biz_founding_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Earliest and latest founding year of all businesses."""
+    return founding_range(read_table(spark, data_dir, DATED_BUSINESSES))
+
+
+FOUNDING_RANGE_SQL = "SELECT min(year_founded) AS min_year, max(year_founded) AS max_year FROM businesses"
+
+
 def ancient_count(businesses: DataFrame, before: int = ANCIENT_BEFORE) -> DataFrame:
     """Number of businesses founded before ``before``."""
     return businesses.where(F.col("year_founded") < before).agg(F.count(F.lit(1)).alias("n"))

@@ -196,7 +196,7 @@ def footprint_intensity(emissions: DataFrame) -> DataFrame:
     return agg.select("industry_group", "year", "records",
                       F.col("total_footprint").cast(DecimalType(38, 3)),
                       F.col("total_weight_kg").cast(DecimalType(38, 3)),
-                      F.round(F.col("total_footprint") / F.col("total_weight_kg"), 3)
+                      div_round(F.col("total_footprint"), F.col("total_weight_kg"), 3)
                       .cast(DecimalType(38, 3)).alias("intensity"))
 
 

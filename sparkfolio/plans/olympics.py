@@ -19,13 +19,13 @@ from __future__ import annotations
 import math
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkfolio.functions import clean_code
 from sparkfolio.operators import leaderboard, per_capita, share_of_total
 from sparkfolio.sources import TableStore, read_table
-from sparkfolio.sources.schemas import COUNTRY_STATS, OLYMPIC_ENTRIES
+from sparkfolio.sources.schemas import COUNTRY_STATS, LOCATIONS, OLYMPIC_ENTRIES
 
 
 def top_gold_athletes(entries: DataFrame, athletes: DataFrame, min_golds: int = 3) -> DataFrame:
@@ -34,14 +34,61 @@ def top_gold_athletes(entries: DataFrame, athletes: DataFrame, min_golds: int =
     ``entries`` is one season's table (summer or winter games).  Entries are
     grouped by name, so two athletes sharing a name merge.
     """
-    return (entries.join(athletes.select(F.col("id").alias("athlete_id"), "name"),
-                        "athlete_id", "inner")
-            .groupBy(F.col("name").alias("athlete_name"))
+    return top_gold_names(entries.join(athletes.select(F.col("id").alias("athlete_id"), "name"), "athlete_id", "inner"), min_golds)
+
+
+def top_gold_names(entries: DataFrame, min_golds: int = 3) -> DataFrame:
+    """:func:`top_gold_athletes` of entries that hold the athletes' names."""
+    return (entries.groupBy(F.col("name").alias("athlete_name"))
             .agg(F.count("gold").alias("gold_medals"))
             .where(F.col("gold_medals") >= min_golds)
             .orderBy(F.desc("gold_medals"), F.asc_nulls_last("athlete_name")))
 
 
+def oly_top_gold_athletes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Athletes with at least three gold entries at summer games, most first."""
+    return top_gold_names(read_table(spark, data_dir, OLYMPIC_ENTRIES).where("season = 'summer'"))
+
+
+TOP_GOLD_ATHLETES_SQL = """
+SELECT name AS athlete_name, count(gold) AS gold_medals FROM olympic_entries WHERE season = 'summer'
+GROUP BY name HAVING count(gold) >= 3 ORDER BY gold_medals DESC, athlete_name
+"""
+
+
+def medal_table(entries: DataFrame, countries: DataFrame) -> DataFrame:
+    """Events with a gold, silver and bronze medal per country and games (season and year), with its rank.
+
+    A team's medal counts once: entries are reduced to events first.  Countries with equal
+    medals share a rank, and the ranks after it are skipped.
+    """
+    games, kinds = ["season", "year"], ["gold", "silver", "bronze"]
+    won = {k: F.coalesce(F.col(k) > 0, F.lit(False)) for k in kinds}
+    events = (entries.where(won["gold"] | won["silver"] | won["bronze"]).groupBy(*games, "country_id", "sport", "event")
+              .agg(*(F.max(won[k]).cast("long").alias(k) for k in kinds)))
+    table = events.groupBy(*games, "country_id").agg(*(F.sum(k).alias(k) for k in kinds))
+    rank = F.rank().over(Window.partitionBy(*games).orderBy(*map(F.desc, kinds)))
+    return (table.withColumn("rank", rank).join(countries.select("country_id", "country"), "country_id", "left")
+            .select(*games, "rank", "country_id", "country", *kinds))
+
+
+def oly_medal_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Medal table of every Olympic games."""
+    return medal_table(read_table(spark, data_dir, OLYMPIC_ENTRIES), read_table(spark, data_dir, LOCATIONS))
+
+
+MEDAL_TABLE_SQL = """
+WITH medals AS (
+  SELECT season, year, country_id, count(DISTINCT CASE WHEN gold > 0 THEN (sport, event) END) AS gold,
+         count(DISTINCT CASE WHEN silver > 0 THEN (sport, event) END) AS silver,
+         count(DISTINCT CASE WHEN bronze > 0 THEN (sport, event) END) AS bronze
+  FROM olympic_entries WHERE gold > 0 OR silver > 0 OR bronze > 0 GROUP BY ALL)
+SELECT season, year, rank() OVER (PARTITION BY season, year ORDER BY gold DESC, silver DESC, bronze DESC) AS rank,
+       country_id, country, gold, silver, bronze
+FROM medals LEFT JOIN countries USING (country_id)
+"""
+
+
 def nobel_country_events(first: DataFrame, second: DataFrame, country_stats: DataFrame,
                          k: int = 10) -> DataFrame:
     """Top ``k`` events by distinct athletes from countries that ever had a Nobel laureate.
@@ -59,6 +106,22 @@ def nobel_country_events(first: DataFrame, second: DataFrame, country_stats: Dat
     return leaderboard(events, [F.desc("athletes"), F.asc_nulls_last("event")], k)
 
 
+def oly_nobel_country_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten summer events with most athletes from countries that ever had a Nobel laureate."""
+    summer = read_table(spark, data_dir, OLYMPIC_ENTRIES).where("season = 'summer'")
+    stats = read_table(spark, data_dir, COUNTRY_STATS).select("country_id", F.inline("stats"))
+    return nobel_country_events(summer, summer.where(F.lit(False)), stats)
+
+
+NOBEL_COUNTRY_EVENTS_SQL = """
+SELECT event, CASE WHEN contains(event, 'Women') THEN 'female' ELSE 'male' END AS gender, count(DISTINCT athlete_id) AS athletes
+FROM olympic_entries
+WHERE season = 'summer' AND country_id IN (
+  SELECT country_id FROM (SELECT country_id, unnest(stats) AS s FROM countries) WHERE s.nobel_prize_winners > 0)
+GROUP BY event ORDER BY athletes DESC, event LIMIT 10
+"""
+
+
 def medals_per_million(summer: DataFrame, countries: DataFrame, country_stats: DataFrame,
                        k: int = 25) -> DataFrame:
     """Top ``k`` countries by summer medals over the same year's population in millions.

@@ -37,6 +37,14 @@ def listing(companies: DataFrame) -> DataFrame:
     return companies.select("company_id", "company", "city", "country", "continent")
 
 
+def unicorn_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every unicorn company with its place."""
+    return listing(read_table(spark, data_dir, COMPANIES))
+
+
+COMPANIES_SQL = "SELECT company_id, company, city, country, continent FROM companies"
+
+
 def recent(dates: DataFrame) -> DataFrame:
     """Companies by the date they reached unicorn status, newest first."""
     return dates.select("company_id", "date_joined", "year_founded") \

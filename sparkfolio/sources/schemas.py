@@ -116,7 +116,7 @@ COUNTRY_STATS = TableSpec("countries", _schema(
     ("stats", ArrayType(_schema(("year", S), ("gdp", D), ("pop_in_millions", S), ("nobel_prize_winners", I))))), "country_id")
 #: One row per athlete's entry in an event of summer or winter games.
 OLYMPIC_ENTRIES = TableSpec("olympic_entries", _schema(
-    ("season", S), ("event", S), ("year", DT), ("athlete_id", L), ("name", S), ("height", I), ("country_id", L),
+    ("season", S), ("sport", S), ("event", S), ("year", DT), ("athlete_id", L), ("name", S), ("height", I), ("country_id", L),
     ("bronze", D), ("silver", D), ("gold", D)), None)
 #: One row per unicorn company.
 COMPANIES = TableSpec("companies", _schema(

@@ -3,7 +3,7 @@
 import pytest
 from support import assert_same, duck
 
-from sparkfolio.plans import businesses, delivery, olympics, retail, unicorns
+from sparkfolio.plans import businesses, carbon, delivery, olympics, retail, unicorns
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -12,6 +12,12 @@ from sparkfolio.plans import businesses, delivery, olympics, retail, unicorns
     (unicorns.unicorn_report, unicorns.UNICORN_REPORT_SQL),
     (unicorns.unicorn_investor_portfolios, unicorns.INVESTOR_PORTFOLIOS_SQL),
     (olympics.oly_dashboard_report, olympics.DASHBOARD_SQL),
+    (olympics.oly_top_gold_athletes, olympics.TOP_GOLD_ATHLETES_SQL),
+    (olympics.oly_nobel_country_events, olympics.NOBEL_COUNTRY_EVENTS_SQL),
+    (olympics.oly_medal_table, olympics.MEDAL_TABLE_SQL),
+    (businesses.biz_founding_range, businesses.FOUNDING_RANGE_SQL),
+    (unicorns.unicorn_companies, unicorns.COMPANIES_SQL),
+    (retail.retail_rating_by_length, retail.RATING_BY_LENGTH_SQL),
     (delivery.delivery_meal_companions, delivery.MEAL_COMPANIONS_SQL),
 ])
 def test_job_matches_sql(spark, data_dirs, folder, job, sql):
@@ -20,6 +26,15 @@ def test_job_matches_sql(spark, data_dirs, folder, job, sql):
     assert_same(job(spark, data_dirs[folder]), duck(data_dirs[folder]), sql)
 
 
+def test_means_and_ratios_are_rounded_once(spark):
+    """Values just below or at a half, made up for the test."""
+    info = spark.createDataFrame([(str(i), "x") for i in range(4)], "product_id string, description string")
+    reviews = spark.createDataFrame([(str(i), r) for i, r in enumerate((3.8, 1.7, 4.1, 2.3))], "product_id string, rating double")
+    assert str(retail.rating_by_length(info, reviews).first()["average_rating"]) == "2.98"
+    emissions = spark.sql("select 'x' industry_group, 2017 year, 4999999.999bd carbon_footprint_pcf, 10000000000.000bd weight_kg")
+    assert carbon.footprint_intensity(emissions).first()["intensity"] == 0
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_csv_import_changes_nothing(spark, data_dirs, folder):
     if folder not in data_dirs:
