@@ -128,7 +128,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
 
 
 def records_in(file, start: int, end: int) -> Iterator[bytes]:
-    """The decompressed records whose gzip members start in [start, end)."""
+    """The decompressed records whose gzip members start in [start, end); a record without its end raises an error."""
     file.seek(start)
     data, base, at = b"", start, 0  # data[0] is byte base of the file
 
@@ -149,6 +149,8 @@ def records_in(file, start: int, end: int) -> Iterator[bytes]:
                 if fed == len(data):
                     data += (more := file.read(CHUNK))
                     if not more:
+                        if record.startswith(b"WARC/"):
+                            raise EOFError(f"the archive ends within the record at byte {base + at}")
                         break
                 record += inflate.decompress(data[fed : fed + FEED])
                 fed = min(len(data), fed + FEED)
@@ -189,7 +191,9 @@ def read_archives(archives: DataFrame, folder: str, split_bytes: int = SPLIT_BYT
 
     ranges = archives.where("bytes > 0").select("path", "bytes", F.explode(
         F.sequence(F.lit(0).cast("long"), F.col("bytes") - 1, F.lit(split_bytes).cast("long"))).alias("start"))
-    return ranges.repartition("path", "start").mapInArrow(read, RECORD)
+    # With their number given, the ranges stay apart; they are tiny rows, which Spark would otherwise put into one task.
+    number = archives.where("bytes > 0").agg(F.sum(F.ceil(F.col("bytes") / F.lit(split_bytes)))).first()[0] or 1
+    return ranges.repartition(int(number), "path", "start").mapInArrow(read, RECORD)
 
 
 def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
