@@ -20,6 +20,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import regex
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -38,6 +39,9 @@ VOCABULARY = "byte_bpe_50k.json"
 #: How byte-level BPE splits text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: White space so long that the pattern above would try too many ways to match it.
+LONG_SPACE = regex.compile(r"\p{White_Space}{10000,}")
+
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
           "sequence_id long, offset long, source string, window long")
 
@@ -56,6 +60,17 @@ def load_encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+def encode(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """The ids of ``text``.  White space before a word is one piece but for its last character, however long it is."""
+    ids, at = [], 0
+    for space in LONG_SPACE.finditer(text):
+        stop = space.end() - (space.end() < len(text))
+        ids += encoding.encode(text[at : space.start()], allowed_special="all")
+        ids += encoding._encode_single_piece(text[space.start() : stop])
+        at = stop
+    return ids + encoding.encode(text[at:], allowed_special="all")
+
+
 def fill_windows(sizes: np.ndarray, shares: np.ndarray, credit: np.ndarray, window: int = WINDOW) -> np.ndarray:
     """Tokens that each source sends to each window, as an array of windows by sources.
 
@@ -94,7 +109,7 @@ def pack_part(rows: pd.DataFrame, targets: pd.DataFrame, path: str) -> pd.DataFr
     """The pieces of one part: ``rows`` has part, doc_id, source and text; ``targets`` its sources' share and credit."""
     encoding = load_encoding(path)
     rows = rows.sort_values(["source", "doc_id"], na_position="last")
-    ids = [np.array([*encoding.encode(t, allowed_special="all"), END], "<u4") for t in rows["text"]]
+    ids = [np.array([*encode(encoding, t), END], "<u4") for t in rows["text"]]
     lengths = np.array([len(x) for x in ids], np.int64)
     names, first, queue = np.unique(rows["source"], return_index=True, return_inverse=True)
     targets = targets.set_index("source").loc[names]
