@@ -33,7 +33,7 @@ FREQUENT, TOP = 10, 2000
 ABSORBED = 50
 
 #: Bytes of text that are split at once, and words that a task numbers before it hands on its counts.
-SLICE, BATCH = 1 << 22, 1 << 21
+SLICE, BATCH = 1 << 21, 1 << 20
 #: Phrases handed on in one piece.
 PIECE = 1 << 17
 #: Ranks along the side of a tile, and pairs from which a tile is counted by direct address.
