@@ -9,6 +9,7 @@ from sparkfolio.operators.distributions import (
 from sparkfolio.operators.metrics import (
     active_entities,
     cohort_activity,
+    distinct_numbers,
     net_amount,
     new_entities,
     per_capita,
@@ -39,6 +40,7 @@ from sparkfolio.operators.stats import correlation, linear_fit
 __all__ = [
     "discrete_percentile", "exact_quantiles", "histogram",
     "within_percentiles", "net_amount", "per_capita", "missing_matches", "active_entities", "cohort_activity",
+    "distinct_numbers",
     "new_entities", "period_growth", "period_profit", "retention",
     "value_per_entity", "completeness", "key_violations", "one_sided_keys",
     "repeated_rows", "dropped_entries", "leaderboard",

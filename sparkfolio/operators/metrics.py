@@ -41,6 +41,17 @@ def new_entities(df: DataFrame, entity: str, date: str, period: str = "month",
             .agg(F.count(F.lit(1)).alias(name)))
 
 
+def distinct_numbers(df: DataFrame, key: str, number: str, out: str) -> DataFrame:
+    """Distinct values of the whole-number column ``number`` per ``key``, exactly.
+
+    Bitmaps of 32,768 neighbouring numbers are filled before the shuffle and merged after it, so
+    that only they travel.  Meant for numbers given in sequence, as ids are; random ones fill a bitmap each.
+    """
+    near = df.where(F.col(number).isNotNull()).groupBy(key, F.bitmap_bucket_number(number).alias("_bucket"))
+    maps = near.agg(F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position(number))).alias("_n"))
+    return maps.groupBy(key).agg(F.sum("_n").alias(out))
+
+
 def active_entities(df: DataFrame, entity: str, date: str, period: str = "month",
                     out: str = "period", name: str = "active") -> DataFrame:
     """Distinct entities per period of a non-NULL date."""

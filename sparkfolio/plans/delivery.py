@@ -30,6 +30,7 @@ from sparkfolio.operators import (
     cohort_activity,
     completeness,
     discrete_percentile,
+    distinct_numbers,
     heavy_hitters,
     histogram,
     new_entities,
@@ -547,12 +548,11 @@ FROM p, t
 
 def weekly_active_users(orders: DataFrame) -> DataFrame:
     """Distinct users, distinct orders and lines per Monday-start week."""
-    return (orders.where(F.col("order_date").isNotNull())
-            .groupBy(period_start("order_date", "week").alias("delivr_week"))
-            .agg(F.count_distinct("user_id").alias("active_users"),
-                 F.count_distinct("order_id").alias("orders"),
-                 F.count(F.lit(1)).alias("lines"))
-            .orderBy("delivr_week"))
+    week = "delivr_week"
+    dated = orders.where(F.col("order_date").isNotNull()).withColumn(week, period_start("order_date", "week"))
+    lines = dated.groupBy(week).agg(F.count(F.lit(1)).alias("lines"))
+    users, placed = distinct_numbers(dated, week, "user_id", "active_users"), distinct_numbers(dated, week, "order_id", "orders")
+    return lines.join(users, week).join(placed, week).select(week, "active_users", "orders", "lines").orderBy(week)
 
 
 def delivery_weekly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,6 +28,7 @@ from sparkfolio.operators import (
     top_per_group,
 )
 from sparkfolio.plans.sqltext import rounded_ratio
+from sparkfolio.session import checkpointed
 from sparkfolio.sources import TableStore, read_table
 from sparkfolio.sources.schemas import (
     GAMES_TABLES,
@@ -150,25 +151,30 @@ def consensus_sales(sales: DataFrame, years: DataFrame) -> DataFrame:
             .orderBy(F.desc_nulls_first("total_games_sold"), "year"))
 
 
+def year_lists(sales: DataFrame, reviews: DataFrame, k: int = 10, min_games: int = 5) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The lists of the three functions above from scores that are computed once; there is one row per year."""
+    scores = checkpointed(year_scores(sales, reviews))
+    critic, user, supported = "avg_critic_score", "avg_user_score", F.col("num_games") >= min_games
+    return (leaderboard(scores, _year_order(critic), k).select("year", critic),
+            leaderboard(scores, _year_order(critic), k, supported).select("year", critic, "num_games"),
+            leaderboard(scores, _year_order(user), k, supported).select("year", user, "num_games"))
+
+
 def games_dropped_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Critic top-ten years that drop off once years need more than four reviewed games."""
-    sales, reviews = load(spark, data_dir)
-    return dropped_years(top_critic_years(sales, reviews), top_critic_years_supported(sales, reviews))
+    critic, critic_supported, _ = year_lists(*load(spark, data_dir))
+    return dropped_years(critic, critic_supported)
 
 
 def games_consensus_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Years on both the critic and the user supported top-ten lists."""
-    sales, reviews = load(spark, data_dir)
-    return consensus_years(top_critic_years_supported(sales, reviews),
-                           top_user_years_supported(sales, reviews))
+    return consensus_years(*year_lists(*load(spark, data_dir))[1:])
 
 
 def games_consensus_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copies sold in the years both critics and users favour."""
     sales, reviews = load(spark, data_dir)
-    years = consensus_years(top_critic_years_supported(sales, reviews),
-                            top_user_years_supported(sales, reviews))
-    return consensus_sales(sales, years)
+    return consensus_sales(sales, consensus_years(*year_lists(sales, reviews)[1:]))
 
 
 _LISTS_SQL = f"""
@@ -397,10 +403,11 @@ def golden_age_report(spark: SparkSession, data_dir: str, store: TableStore) ->
     """
     sales = read_table(spark, data_dir, "game_sales", strict=True)
     reviews = read_table(spark, data_dir, "game_reviews", strict=True)
+    critic, critic_supported, user_supported = year_lists(sales, reviews)
     stored = store.save_all({
-        "top_critic_years": top_critic_years(sales, reviews),
-        "top_critic_years_more_than_four_games": top_critic_years_supported(sales, reviews),
-        "top_user_years_more_than_four_games": top_user_years_supported(sales, reviews),
+        "top_critic_years": critic,
+        "top_critic_years_more_than_four_games": critic_supported,
+        "top_user_years_more_than_four_games": user_supported,
     })
     return consensus_sales(sales, consensus_years(stored["top_critic_years_more_than_four_games"],
                                                   stored["top_user_years_more_than_four_games"]))

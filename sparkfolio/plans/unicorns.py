@@ -67,6 +67,11 @@ def industry_trends(industries: DataFrame, funding: DataFrame, dates: DataFrame,
     rows = (restrict_to_top(industries, "industry", top)
             .join(dates.where(_joined_in(first, last)), "company_id", "inner")
             .join(funding.select("company_id", "valuation"), "company_id", "inner"))
+    return yearly_valuation(rows)
+
+
+def yearly_valuation(rows: DataFrame) -> DataFrame:
+    """Companies and their mean valuation in billions per industry and year of ``date_joined``."""
     total = F.sum(F.col("valuation").cast(DecimalType(30, 2)))
     billions = (F.count("valuation") * F.lit(1_000_000_000)).cast(DecimalType(20, 0))
     return (rows.groupBy("industry", F.year("date_joined").alias("year"))
@@ -76,11 +81,16 @@ def industry_trends(industries: DataFrame, funding: DataFrame, dates: DataFrame,
             .orderBy("industry", F.desc("year")))
 
 
+def company_trends(companies: DataFrame, k: int = 3, first: int = FIRST_YEAR, last: int = LAST_YEAR) -> DataFrame:
+    """:func:`industry_trends` of one table that holds industry, date and valuation of each company."""
+    new = companies.where(_joined_in(first, last) & F.col("industry").isNotNull())
+    top = leaderboard(new.groupBy("industry").agg(F.count("*").alias("n")), [F.desc("n"), F.asc("industry")], k)
+    return yearly_valuation(restrict_to_top(new, "industry", top))
+
+
 def unicorn_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the companies and store yearly count and mean valuation of new unicorns in the leading industries."""
-    companies = read_table(spark, data_dir, COMPANIES, strict=True).where(F.col("industry").isNotNull())
-    trends = industry_trends(companies.select("company_id", "industry"), companies.select("company_id", "valuation"),
-                             companies.select("company_id", "date_joined"))
+    trends = company_trends(read_table(spark, data_dir, COMPANIES, strict=True))
     stored = TableStore.for_session(spark, "unicorns").save(trends, "industry_trends")
     return stored.orderBy("industry", F.desc("year"))
 

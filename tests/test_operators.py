@@ -112,3 +112,11 @@ def test_linear_fit_recovers_a_line(spark):
     flat = make_df(spark, [(1.0, 2.0), (1.0, 3.0)], "x double, y double")
     row = linear_fit(flat, "x", "y").first()
     assert (row.slope, row.intercept, row.r2) == (None, None, None)
+
+
+def test_distinct_numbers_are_exact(spark):
+    """Repeats, NULLs, negative and very large numbers, made up for the test."""
+    from sparkfolio.operators import distinct_numbers
+    rows = [("a", n) for n in [0, 0, 1, -1, -40_000, 32_767, 32_768, 2**62, 2**62, None]] + [("b", 5)]
+    df = spark.createDataFrame(rows, "k string, n long").repartition(3)
+    assert sorted(map(tuple, distinct_numbers(df, "k", "n", "found").collect())) == [("a", 7), ("b", 1)]
