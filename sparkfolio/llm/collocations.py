@@ -17,10 +17,11 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import cached_property
 from itertools import count
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -35,7 +36,7 @@ ABSORBED = 50
 #: Bytes of text that are split at once, and words that a task numbers before it hands on its counts.
 SLICE, BATCH = 1 << 21, 1 << 20
 #: Phrases handed on in one piece.
-PIECE = 1 << 17
+PIECE = 1 << 15
 #: Ranks along the side of a tile, and pairs from which a tile is counted by direct address.
 SIDE, CROWDED = 1024, 1 << 16
 #: Bits of the filter of frequent pairs.
@@ -96,26 +97,31 @@ class Phrases:
         self.parts.append(np.fromiter(map(self.numbers.__getitem__, words), np.int32, len(words)))
         return len(words)
 
-    def name(self, *columns: np.ndarray) -> list[bytes]:
+    @cached_property
+    def words(self) -> np.ndarray:
+        """The words in the order of their numbers, once all are added."""
+        return np.array(list(self.numbers), object)
+
+    def name(self, *columns: np.ndarray) -> Iterator[bytes]:
         """The phrases whose words have these numbers."""
-        words = np.array(list(self.numbers), object)
-        return list(map(b" ".join, zip(*(words[c] for c in columns), strict=True)))
+        for start in range(0, len(columns[0]), PIECE):
+            yield from map(b" ".join, zip(*(self.words[c[start : start + PIECE]] for c in columns), strict=True))
 
     def pairs(self) -> tuple[np.ndarray, np.ndarray]:
         """All words and the places where a pair begins."""
         ids = np.concatenate(self.parts).astype(np.int64)
         return ids, np.flatnonzero((ids[:-1] > 0) & (ids[1:] > 0))
 
-    def count_short(self) -> Iterator[pd.DataFrame]:
+    def count_short(self) -> Iterator[pa.RecordBatch]:
         """Words and pairs with their counts, and the number of all words as that of the empty phrase."""
         ids, at = self.pairs()
         times = np.bincount(ids, minlength=len(self.numbers))[1:]
-        yield pd.DataFrame({"lang": [self.lang], "words": [0], "phrase": [""], "times": [times.sum()]})
+        yield self.batch(0, [""], times.sum(keepdims=True))
         yield from self.tables(times, np.arange(1, len(self.numbers)))
         a, b, times = count_pairs(ids[at], ids[at + 1])
         yield from self.tables(times, a, b)
 
-    def count_long(self, frequent: np.ndarray) -> Iterator[pd.DataFrame]:
+    def count_long(self, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
         """Phrases of three words, both of whose pairs pass the filter, with their counts."""
         ids, at = self.pairs()
         keys, unit = np.unique(ids[at] * len(self.numbers) + ids[at + 1], return_inverse=True)
@@ -128,10 +134,15 @@ class Phrases:
         pair = keys[units[pair]] if len(pair) else pair
         yield from self.tables(times, pair // len(self.numbers), pair % len(self.numbers), last)
 
-    def tables(self, times: np.ndarray, *columns: np.ndarray) -> Iterator[pd.DataFrame]:
+    def tables(self, times: np.ndarray, *columns: np.ndarray) -> Iterator[pa.RecordBatch]:
         for start in range(0, len(times), PIECE):
             phrases = self.name(*(c[start : start + PIECE] for c in columns))
-            yield pd.DataFrame({"lang": self.lang, "words": len(columns), "phrase": [p.decode() for p in phrases], "times": times[start : start + PIECE]})
+            yield self.batch(len(columns), [p.decode() for p in phrases], times[start : start + PIECE])
+
+    def batch(self, words: int, phrases: list[str], times: np.ndarray) -> pa.RecordBatch:
+        columns = [pa.array([self.lang] * len(phrases), pa.string()), pa.array(np.full(len(phrases), words, np.int32)),
+                   pa.array(phrases, pa.string()), pa.array(times.astype(np.int64))]
+        return pa.RecordBatch.from_arrays(columns, ["lang", "words", "phrase", "times"])
 
 
 def count_phrases(docs: DataFrame, frequent: np.ndarray | None = None) -> DataFrame:
@@ -142,22 +153,25 @@ def count_phrases(docs: DataFrame, frequent: np.ndarray | None = None) -> DataFr
     """
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
-    def hand_on(langs: dict[str, Phrases]) -> Iterator[pd.DataFrame]:
-        for phrases in langs.values():
+    def hand_on(langs: dict[str, Phrases]) -> Iterator[pa.RecordBatch]:
+        while langs:
+            phrases = langs.popitem()[1]
             yield from phrases.count_short() if shared.value is None else phrases.count_long(shared.value)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         langs, held = {}, 0
         for rows in batches:
-            for lang, text in zip(rows["lang"], rows["text"], strict=True):
-                for words in split_words(text):
+            for lang, text in zip(rows.column("lang"), rows.column("text"), strict=True):
+                lang = lang.as_py()
+                for words in split_words(text.as_py()):
                     held += langs.setdefault(lang, Phrases(lang)).add(words)
                     if held >= BATCH:
                         yield from hand_on(langs)
-                        langs, held = {}, 0
+                        held = 0
         yield from hand_on(langs)
 
-    parts = docs.mapInPandas(run, "lang string, words int, phrase string, times long")
+    # Tasks have combined their counts already: dealt out first, the rest is added up once, after the shuffle.
+    parts = docs.mapInArrow(run, "lang string, words int, phrase string, times long").repartition("lang", "words", "phrase")
     return parts.groupBy("lang", "words", "phrase").agg(F.sum("times").alias("times"))
 
 
