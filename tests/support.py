@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 TABLES = ["meals", "meal_orders", "meal_stock", "product_info", "product_finance",
           "product_reviews", "product_traffic", "product_brands", "part_sales",
           "product_emissions", "olympic_entries", "game_sales", "game_reviews", "customer", "orders",
-          "businesses", "countries", "companies", "nation", "region", "lineitem", "part", "supplier"]
+          "documents", "businesses", "countries", "companies", "nation", "region", "lineitem", "part", "supplier"]
 
 
 def data_root() -> str:
