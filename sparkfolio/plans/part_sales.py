@@ -153,3 +153,62 @@ def sales_report(spark: SparkSession, data_dir: str, store: TableStore) -> DataF
 def part_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole part-sales job: load the table and store wholesale net revenue."""
     return sales_report(spark, data_dir, TableStore.for_session(spark, "part_sales"))
+
+
+#: Values that a clean table may hold.
+ALLOWED = {"warehouse": ("North", "Central", "West"), "client_type": ("Retail", WHOLESALE), "payment": ("Credit card", "Transfer", "Cash")}
+
+
+def repaired(column: str, allowed: tuple[str, ...]) -> Column:
+    """The allowed value that differs only in the case of A to Z or in spaces at the ends, else the value itself."""
+    plain = lambda text: F.translate(F.trim(text), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    return F.coalesce(*(F.when(plain(F.col(column)) == plain(F.lit(value)), value) for value in allowed), F.col(column))
+
+
+def clean_sales(sales: DataFrame) -> DataFrame:
+    """All rows with misspelt values repaired, and ``problem``: the first column that is missing or impossible.
+
+    Prices are compared as decimals, as the nearest doubles of two amounts that are a
+    cent apart can differ by more.  Cleaning the rows without a problem again changes nothing.
+    """
+    rows = sales.withColumns({name: repaired(name, allowed) for name, allowed in ALLOWED.items()})
+    missing = {f.name: F.col(f.name).isNull() | (F.isnan(f.name) if f.dataType.typeName() in ("double", "float") else F.lit(False))
+               for f in sales.schema}
+    exact = F.abs(F.col("total").try_cast("decimal(27,8)") - F.col("quantity") * F.col("unit_price").try_cast("decimal(25,8)"))
+    rough = F.abs(F.col("total") - F.col("quantity") * F.col("unit_price"))  # for amounts too large for a decimal
+    impossible = {name: ~F.col(name).isin(*allowed) for name, allowed in ALLOWED.items()} | {
+        "date": ~F.col("date").between(F.lit(PERIOD_START), F.lit(PERIOD_END)),
+        "total": ~missing["quantity"] & ~missing["unit_price"] & F.coalesce(exact > F.lit("0.01").cast("decimal(3,2)"), rough > 0.01)}
+    problems = [F.when(missing[name] | impossible.get(name, F.lit(False)), name) for name in sales.columns]
+    return rows.withColumn("problem", F.coalesce(*problems))
+
+
+def moto_clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair the part sales, store clean rows and those set aside as two tables, and return both."""
+    checked = clean_sales(read_table(spark, data_dir, PART_SALES, strict=True))
+    stored = TableStore.for_session(spark, "part_sales").save_all({
+        "clean": checked.where(F.col("problem").isNull()), "quarantine": checked.where(F.col("problem").isNotNull())})
+    return stored["clean"].unionByName(stored["quarantine"])
+
+
+CLEAN_SALES_SQL = """
+WITH r AS (
+  SELECT order_number, date,
+    coalesce(map {'north': 'North', 'central': 'Central', 'west': 'West'}[lower(trim(warehouse, ' '))], warehouse) AS warehouse,
+    coalesce(map {'retail': 'Retail', 'wholesale': 'Wholesale'}[lower(trim(client_type, ' '))], client_type) AS client_type,
+    product_line, quantity, unit_price, total,
+    coalesce(map {'credit card': 'Credit card', 'transfer': 'Transfer', 'cash': 'Cash'}[lower(trim(payment, ' '))], payment) AS payment,
+    payment_fee FROM part_sales)
+SELECT *, CASE
+  WHEN order_number IS NULL THEN 'order_number'
+  WHEN date IS NULL OR date NOT BETWEEN DATE '2021-06-01' AND DATE '2021-08-31' THEN 'date'
+  WHEN warehouse IS NULL OR warehouse NOT IN ('North', 'Central', 'West') THEN 'warehouse'
+  WHEN client_type IS NULL OR client_type NOT IN ('Retail', 'Wholesale') THEN 'client_type'
+  WHEN product_line IS NULL THEN 'product_line'
+  WHEN quantity IS NULL THEN 'quantity'
+  WHEN unit_price IS NULL OR isnan(unit_price) THEN 'unit_price'
+  WHEN total IS NULL OR isnan(total) OR round(abs(total - quantity * unit_price), 6) > 0.01 THEN 'total'
+  WHEN payment IS NULL OR payment NOT IN ('Credit card', 'Transfer', 'Cash') THEN 'payment'
+  WHEN payment_fee IS NULL OR isnan(payment_fee) THEN 'payment_fee' END AS problem
+FROM r
+"""
