@@ -9,9 +9,11 @@ failing, and a load job must fail on such a file.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sparkfolio.session import join_path
+from sparkfolio.sources.csv_records import read_records
 from sparkfolio.sources.schemas import ALL_TABLES, TableSpec
 
 
@@ -82,17 +84,12 @@ def load_csv(spark: SparkSession, path: str, schema: StructType,
     Doubled quotes inside a quoted field are one quote character, a malformed
     value fails the read (``FAILFAST``), CRLF line ends are accepted, and the
     header line is skipped without being matched to column names.  Fields with
-    line breaks need ``multi_line``, which reads each file in one task.
+    line breaks need ``multi_line``, which finds the records of a file in many tasks.
     """
-    return (spark.read.schema(schema)
-            .option("header", header)
-            .option("enforceSchema", True)
-            .option("quote", '"')
-            .option("escape", '"')
-            .option("mode", "FAILFAST")
-            .option("nullValue", _NULL_SENTINEL)
-            .option("emptyValue", "")
-            .option("multiLine", multi_line)
-            .option("timestampNTZFormat", CSV_TIME)
-            .option("timestampFormat", CSV_TIME)
-            .csv(path))
+    options = {"quote": '"', "escape": '"', "mode": "FAILFAST", "nullValue": _NULL_SENTINEL, "emptyValue": "",
+               "timestampNTZFormat": CSV_TIME, "timestampFormat": CSV_TIME}
+    if not multi_line:
+        return spark.read.schema(schema).options(header=header, enforceSchema=True, **options).csv(path)
+    declared = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+    row = F.from_csv("record", F.lit(declared), options | {"multiLine": "true"})
+    return read_records(spark, path, header).select(row.alias("row")).select("row.*")
