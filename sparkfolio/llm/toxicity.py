@@ -27,8 +27,6 @@ from sparkfolio.session import checkpointed
 
 #: Labelled documents of each class to learn from, at most.
 TRAINING_ROWS = 4000
-#: Insulting stems kept, at most: those with the most contexts.
-STEMS = 5000
 #: Lengths of stems, contexts that a stem needs, and how much more common it must be in toxic text.
 STEM_LENGTHS, LEAST_CONTEXTS, LEAST_RATIO = range(3, 11), 12, 20.0
 #: Score from which a document counts as toxic.
@@ -38,7 +36,8 @@ BIAS = -3.0
 
 WORDS = {
     "threat": "kill murder strangle stab töten umbringen ermorden tuer assassiner matar asesinar",
-    "target": "you your yourself he she they him them du dich dir ihr euch tu toi vous eux usted ustedes ellos",
+    "target": "you your yourself he she they him them du ihr tu toi eux usted ustedes ellos",
+    "object": "dich dir euch te vous os",
     "negation": "not never no nor without nicht kein keine nie pas jamais sans nunca sin jamás",
     "reported": "said says wrote called claimed quoted sagte schrieb nannte dit écrit appelé dijo escribió llamó",
 }
@@ -55,10 +54,12 @@ REPORTED: Transducer = {(0, "reported"): (1, "word"), (1, "insult"): (1, "report
 #: A negation reaches three words ahead.
 NEGATED: Transducer = {(s, "negation"): (3, "word") for s in range(4)} | {
     (s, x): (s - 1, "negated" if x in ("insult", "threat") else x) for s in (1, 2, 3)
-    for x in ("word", "insult", "threat", "target", "reported")}
+    for x in ("word", "insult", "threat", "target", "object", "reported")}
 TARGETED: Transducer = {(0, "target"): (1, "word"), (1, "insult"): (1, "targeted insult")}
-#: A threat counts once its target is known, before or after it.
-THREATENED: Transducer = {(0, "threat"): (1, "word"), (1, "target"): (0, "threat")}
+#: A threat counts once its target is known.  Only a pronoun that is an object can be its target before
+#: it ("ich werde dich umbringen"): others there are those who act ("they kill").
+THREATENED: Transducer = {(0, "threat"): (1, "word"), (1, "target"): (0, "threat"), (1, "object"): (2, "threat"),
+                          (0, "object"): (2, "target"), (2, "object"): (2, "target")}
 
 
 def compose(first: Transducer, second: Transducer) -> Transducer:
@@ -103,7 +104,10 @@ def findings(text: str, stems: dict[str, str], symbols: dict[str, str]) -> list[
 
 
 def learn_stems(sample: DataFrame) -> dict[str, str]:
-    """The insulting word stems of ``sample`` (text, y), at most ``STEMS``; doubtful if other texts have them too."""
+    """The insulting word stems of ``sample`` (text, y), doubtful if other texts have them too.
+
+    There are no more than the bounded sample has words.
+    """
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))
     near = lambda i: F.concat_ws(" ", F.get("words", i - 1), F.get("words", i + 1))
     each = F.transform("words", lambda w, i: F.struct(w.alias("word"), F.xxhash64(near(i)).alias("near")))
@@ -115,8 +119,7 @@ def learn_stems(sample: DataFrame) -> dict[str, str]:
              .groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
     totals = counts.agg(F.sum("toxic").alias("all_toxic"), F.sum("clean").alias("all_clean"))
     ratio = ((F.col("toxic") + 0.5) / (F.col("all_toxic") + 1)) / ((F.col("clean") + 0.5) / (F.col("all_clean") + 1))
-    found = (stems.where(F.col("toxic") >= LEAST_CONTEXTS).crossJoin(F.broadcast(totals)).where(ratio >= LEAST_RATIO)
-             .orderBy(F.desc("toxic"), "stem").limit(STEMS).collect())
+    found = (stems.where(F.col("toxic") >= LEAST_CONTEXTS).crossJoin(F.broadcast(totals)).where(ratio >= LEAST_RATIO).collect())
     kept = longest_stems({r["stem"]: r["toxic"] for r in found})
     return {r["stem"]: "doubtful insult" if r["clean"] else "insult" for r in found if r["stem"] in kept}
 
