@@ -22,8 +22,9 @@ from sparkfolio.session import checkpointed
 
 #: White space that does not tell texts apart.
 SPACE = "\t\n\x0b\f\r "
-#: Most documents of a block, and fingerprints of an owner: so many fit in one task with ease.
-BLOCK_ROWS = 1_000_000
+#: Documents of a block and fingerprints of an owner, about: so many fit in one task.  Every block writes to
+#: every owner, so large ones keep the messages few: 40 million for 50 billion documents.
+BLOCK_ROWS, OWNER_ROWS = 4_000_000, 16_000_000
 
 
 def compact(text) -> F.Column:
@@ -31,14 +32,15 @@ def compact(text) -> F.Column:
     return F.translate(F.coalesce(text, F.lit("")), SPACE, "")
 
 
-def shared_fingerprints(prints: DataFrame, parts: int) -> DataFrame:
+def shared_fingerprints(prints: DataFrame, owners: int) -> DataFrame:
     """The fingerprints of ``prints`` (block, fingerprint) that more than one row has, by block."""
-    step = np.uint64((1 << 64) // parts + 1)
+    step = np.uint64((1 << 64) // owners + 1)
+    starts = np.arange(1, owners, dtype=np.uint64) * step
 
     def send(rows: pd.DataFrame) -> pd.DataFrame:
         values = np.unique(rows["fingerprint"].to_numpy().view(np.uint64))
         sent = []
-        for owner, own in enumerate(np.split(values, np.searchsorted(values, np.arange(1, parts, dtype=np.uint64) * step))):
+        for owner, own in enumerate(np.split(values, np.searchsorted(values, starts))):
             if len(own):
                 width, code = encode(own - np.uint64(owner) * step)
                 sent.append((rows["block"].iat[0], owner, len(own), width, code))
@@ -53,9 +55,9 @@ def shared_fingerprints(prints: DataFrame, parts: int) -> DataFrame:
 
     def mark(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         values, times = np.unique(rows["fingerprint"].to_numpy().view(np.uint64), return_counts=True)
-        owners = np.split(values, np.searchsorted(values, np.arange(1, parts, dtype=np.uint64) * step))
+        ranges = np.split(values, np.searchsorted(values, starts))
         for owner, bitmap in zip(answers["owner"], answers["bitmap"], strict=True):
-            own = owners[owner]
+            own = ranges[owner]
             shared = np.unpackbits(np.frombuffer(bitmap, np.uint8), count=len(own))
             times[np.searchsorted(values, own)] += shared
         found = values[times > 1]
@@ -79,11 +81,12 @@ def group_copies(docs: DataFrame) -> DataFrame:
     rows = docs.select(docs["doc_id"].cast("long").alias("doc_id"), F.sha2(compact(text), 256).alias("text_sha256"),
                        F.coalesce(F.length(text), F.lit(0)).alias("length"))
     rows = checkpointed(rows)
-    parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), rows.count() // BLOCK_ROWS + 1)
+    count, least = rows.count(), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks, owners = max(least, count // BLOCK_ROWS + 1), max(least, count // OWNER_ROWS + 1)
     key = F.conv(F.substring("text_sha256", 1, 15), 16, 10).cast("long")
     # 60 hexadecimal bits, shifted to spread over the whole range of 64 bits.
-    rows = rows.withColumn("fingerprint", F.shiftleft(key, 4)).withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(parts)))
-    shared = shared_fingerprints(rows.select("block", "fingerprint"), parts)
+    rows = rows.withColumn("fingerprint", F.shiftleft(key, 4)).withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)))
+    shared = shared_fingerprints(rows.select("block", "fingerprint"), owners)
     suspects = checkpointed(rows.join(shared, ["block", "fingerprint"], "left_semi").select("doc_id", "text_sha256"))
 
     # The longest text first, then the smallest doc_id: as one number pair that combines before the shuffle.
