@@ -2,8 +2,10 @@
 
 Each stretch of ``LEAST_WORDS`` words gives fingerprints: the lowest hash of ``GRAM``
 neighbouring words in it.  So any repeated run of so many words has one in common,
-wherever in a sentence it starts.  Each fingerprint is matched with its first position in
-the corpus, the match is extended both ways word by word, and runs of at least
+wherever in a sentence it starts.  A fingerprint at two positions of the corpus matches
+them with each other.  One at more positions does not tell which of them hold the whole
+run, so there the stretches that it stands for are compared, each with the first equal
+one.  Matches are extended both ways word by word, and all runs of at least
 ``LEAST_WORDS`` equal words are deleted.
 
 Every deleted word has an equal one at an earlier position, so the first copy of each
@@ -84,15 +86,20 @@ def lowest(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
+def hash_runs(words: np.ndarray, size: int) -> np.ndarray:
+    """A hash of each ``size`` neighbouring words."""
+    count = max(len(words) - size + 1, 0)
+    hashes = np.zeros(count, np.uint64)
+    for i in range(size):
+        hashes = hashes * BASE + words[i : i + count]
+    return mixed(hashes)
+
+
 def winnow(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(fingerprints, places) of a text with these word hashes, each fingerprint at every place."""
     if len(words) < LEAST_WORDS:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    count, width = len(words) - GRAM + 1, LEAST_WORDS - GRAM + 1
-    grams = np.zeros(count, np.uint64)
-    for i in range(GRAM):
-        grams = grams * BASE + words[i : i + count]
-    grams = mixed(grams)
+    grams, width = hash_runs(words, GRAM), LEAST_WORDS - GRAM + 1
     # A gram is chosen if it is the lowest of any stretch that it lies in.
     beside = np.full(width - 1, ~np.uint64(0))
     highest = ~lowest(np.concatenate([beside, ~lowest(grams, width), beside]), width)
@@ -107,21 +114,19 @@ def repeated_runs(own: np.ndarray, first: np.ndarray) -> list[tuple[int, int]]:
 
 
 def runs_within(words: np.ndarray) -> set[tuple[int, int]]:
-    """The runs of a document that repeat an earlier part of the same document.
-
-    Each fingerprint is matched with its last place before, so a word repeated many times
-    in a row is one match.
-    """
-    prints, places = winnow(words)
-    order = np.lexsort((places, prints))
-    prints, places = prints[order], places[order]
-    same = prints[1:] == prints[:-1]
-    return {(a + shift, b + shift) for shift in np.unique(np.diff(places)[same]).tolist()
-            for a, b in repeated_runs(words[shift:], words[:-shift])}
+    """The runs of a document that repeat an earlier part of the same document."""
+    hashes = hash_runs(words, LEAST_WORDS)
+    repeated = np.ones(len(hashes), bool)
+    repeated[np.unique(hashes, return_index=True)[1]] = False
+    edges = np.flatnonzero(np.diff(repeated, prepend=False, append=False)).reshape(-1, 2)
+    return {(a, b + LEAST_WORDS - 1) for a, b in edges.tolist()}
 
 
 def read_prints(texts: DataFrame) -> DataFrame:
-    """doc_id, length in words, fingerprints and the first place of each, for every document with any."""
+    """doc_id, length in words, fingerprints and their places, for every document with any.
+
+    A fingerprint with several places in a document is there twice, with the first and the last.
+    """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
@@ -130,13 +135,41 @@ def read_prints(texts: DataFrame) -> DataFrame:
                 words = hash_words(text)
                 prints, places = winnow(words)
                 if len(prints):
-                    prints, first = np.unique(prints, return_index=True)
-                    out.append((doc, len(words), prints, places[first].astype(np.int32)))
+                    order = np.argsort(prints, kind="stable")
+                    prints, places = prints[order], places[order].astype(np.int32)
+                    changes = prints[1:] != prints[:-1]
+                    outer = np.append(True, changes) | np.append(changes, True)
+                    out.append((doc, len(words), prints[outer], places[outer]))
             yield pd.DataFrame(out, columns=["doc_id", "length", "prints", "places"])
 
     return texts.mapInPandas(run, "doc_id long, length int, prints array<long>, places array<int>")
 
 
+def read_stretches(texts: DataFrame) -> DataFrame:
+    """doc_id, hashes and first places of the stretches of ``texts`` whose fingerprint is in the column ``common``."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            out = []
+            for doc, text, common in rows.itertuples(index=False):
+                words = hash_words(text)
+                if len(words) >= LEAST_WORDS:
+                    places = np.flatnonzero(np.isin(lowest(hash_runs(words, GRAM), LEAST_WORDS - GRAM + 1).view(np.int64), common))
+                    hashes, first = np.unique(hash_runs(words, LEAST_WORDS)[places].view(np.int64), return_index=True)
+                    out.append((doc, hashes, places[first].astype(np.int32)))
+            yield pd.DataFrame(out, columns=["doc_id", "prints", "places"])
+
+    return texts.mapInPandas(run, "doc_id long, prints array<long>, places array<int>")
+
+
+def join_first(read: DataFrame) -> DataFrame:
+    """doc_id, hash and place of all hashes of ``read`` that occur more than once (n), beside their first_doc and first_place."""
+    prints = read.select("doc_id", F.inline(F.arrays_zip(F.col("prints").alias("hash"), F.col("places").alias("place"))))
+    first = checkpointed(prints.groupBy("hash").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n"))
+                         .where("n > 1").select("hash", "n", F.col("first.doc_id").alias("first_doc"), F.col("first.place").alias("first_place")))
+    return prints.join(first, "hash")
+
+
 def read_words(texts: DataFrame) -> DataFrame:
     """first_doc and first_words, four bytes for each word of the text."""
 
@@ -154,11 +187,16 @@ def find_earlier(texts: DataFrame) -> DataFrame:
     ``shifts`` how much later a shared fingerprint is in this document.
     """
     read = checkpointed(read_prints(texts))
-    prints = read.select("doc_id", F.inline(F.arrays_zip(F.col("prints").alias("hash"), F.col("places").alias("place"))))
-    first = checkpointed(prints.groupBy("hash").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n"))
-                         .where("n > 1").select("hash", F.col("first.doc_id").alias("first_doc"), F.col("first.place").alias("first_place")))
-    matches = checkpointed(prints.join(first, "hash").where("first_doc <> doc_id")
-                           .groupBy("doc_id", "first_doc").agg(F.collect_set(F.col("place") - F.col("first_place")).alias("shifts"))
+    shift = F.col("place") - F.col("first_place")
+    # Fingerprints at more than two places go to the row without a first document.
+    found = checkpointed(join_first(read).where("n > 2 or first_doc <> doc_id")
+                         .groupBy("doc_id", F.when(F.col("n") == 2, F.col("first_doc")).alias("first_doc"))
+                         .agg(F.collect_set(F.when(F.col("n") == 2, shift)).alias("shifts"), F.collect_set(F.when(F.col("n") > 2, F.col("hash"))).alias("common")))
+    common = found.where("first_doc is null").select("doc_id", "common")
+    stretches = checkpointed(read_stretches(texts.join(common, "doc_id").select("doc_id", "text", "common")))
+    same = join_first(stretches).where("first_doc <> doc_id").groupBy("doc_id", "first_doc").agg(F.collect_set(shift).alias("shifts"))
+    matches = checkpointed(found.where("first_doc is not null").select("doc_id", "first_doc", "shifts").unionByName(same)
+                           .groupBy("doc_id", "first_doc").agg(F.array_distinct(F.flatten(F.collect_list("shifts"))).alias("shifts"))
                            .join(read.groupBy("doc_id").agg(F.max("length").alias("length")), "doc_id"))
     ids = matches.select(F.col("first_doc").alias("doc_id")).distinct()
     ids = F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids
