@@ -4,8 +4,8 @@ Each stretch of ``LEAST_WORDS`` words gives fingerprints: the lowest hash of ``G
 neighbouring words in it.  So any repeated run of so many words has one in common,
 wherever in a sentence it starts.  A fingerprint at two positions of the corpus matches
 them with each other.  One at more positions does not tell which of them hold the whole
-run, so there the stretches that it stands for are compared, each with the first equal
-one.  Matches are extended both ways word by word, and all runs of at least
+run, so it is matched with the first that has the same words around it or, where there is
+none, the stretches that it stands for are each matched with the first equal one.  Matches are extended both ways word by word, and all runs of at least
 ``LEAST_WORDS`` equal words are deleted.
 
 Every deleted word has an equal one at an earlier position, so the first copy of each
@@ -123,10 +123,12 @@ def runs_within(words: np.ndarray) -> set[tuple[int, int]]:
 
 
 def read_prints(texts: DataFrame) -> DataFrame:
-    """doc_id, length in words, fingerprints and their places, for every document with any.
+    """doc_id, length in words, fingerprints, their places and contexts, for every document with any.
 
-    A fingerprint with several places in a document is there twice, with the first and the last.
+    A context is a hash of all words that a stretch with this fingerprint can hold.  A fingerprint
+    with several places in a document is there twice, with the first and the last, and context 0.
     """
+    beside = np.zeros(LEAST_WORDS - GRAM, np.uint64)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
@@ -139,10 +141,13 @@ def read_prints(texts: DataFrame) -> DataFrame:
                     prints, places = prints[order], places[order].astype(np.int32)
                     changes = prints[1:] != prints[:-1]
                     outer = np.append(True, changes) | np.append(changes, True)
-                    out.append((doc, len(words), prints[outer], places[outer]))
-            yield pd.DataFrame(out, columns=["doc_id", "length", "prints", "places"])
+                    prints, places, single = prints[outer], places[outer], (np.append(True, changes) & np.append(changes, True))[outer]
+                    around = hash_runs(np.concatenate([beside, words, beside]), LEAST_WORDS)
+                    contexts = mixed(around[places] * BASE + around[places + len(beside)]).astype(np.uint32) | np.uint32(1)
+                    out.append((doc, len(words), prints, places, np.where(single, contexts, 0).astype(np.uint32).view(np.int32)))
+            yield pd.DataFrame(out, columns=["doc_id", "length", "prints", "places", "contexts"])
 
-    return texts.mapInPandas(run, "doc_id long, length int, prints array<long>, places array<int>")
+    return texts.mapInPandas(run, "doc_id long, length int, prints array<long>, places array<int>, contexts array<int>")
 
 
 def read_stretches(texts: DataFrame) -> DataFrame:
@@ -162,12 +167,26 @@ def read_stretches(texts: DataFrame) -> DataFrame:
     return texts.mapInPandas(run, "doc_id long, prints array<long>, places array<int>")
 
 
-def join_first(read: DataFrame) -> DataFrame:
-    """doc_id, hash and place of all hashes of ``read`` that occur more than once (n), beside their first_doc and first_place."""
-    prints = read.select("doc_id", F.inline(F.arrays_zip(F.col("prints").alias("hash"), F.col("places").alias("place"))))
-    first = checkpointed(prints.groupBy("hash").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n"))
-                         .where("n > 1").select("hash", "n", F.col("first.doc_id").alias("first_doc"), F.col("first.place").alias("first_place")))
-    return prints.join(first, "hash")
+def with_first(prints: DataFrame, key: list[str], how: str = "inner") -> DataFrame:
+    """``prints`` (doc_id, place and others) whose ``key`` occurs more than once (n), beside its first_doc and first_place."""
+    first = checkpointed(prints.groupBy(key).agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n"))
+                         .where("n > 1").select(*key, "n", F.col("first.doc_id").alias("first_doc"), F.col("first.place").alias("first_place")))
+    return prints.join(first, key, how)
+
+
+def split_matches(prints: DataFrame, matched: str, rest: F.Column) -> tuple[DataFrame, DataFrame]:
+    """(doc_id, first_doc and shifts of the ``prints`` that are ``matched``; doc_id and a list of ``rest`` of the others)."""
+    is_matched = F.coalesce(F.expr(matched), F.lit(False))
+    both = checkpointed(prints.groupBy("doc_id", F.when(is_matched, F.col("first_doc")).alias("first_doc"))
+                        .agg(F.collect_set(F.when(is_matched, F.col("place") - F.col("first_place"))).alias("shifts"),
+                             F.collect_list(F.when(~is_matched, rest)).alias("rest")))
+    return both.where("first_doc is not null").drop("rest"), both.where("first_doc is null").select("doc_id", "rest")
+
+
+def among(texts: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The ``texts`` whose doc_id is in ``ids``, or with ``left_anti`` those whose is not."""
+    ids = ids.select("doc_id").distinct()
+    return texts.join(F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids, "doc_id", how)
 
 
 def read_words(texts: DataFrame) -> DataFrame:
@@ -180,30 +199,30 @@ def read_words(texts: DataFrame) -> DataFrame:
     return texts.mapInPandas(run, "first_doc long, first_words binary")
 
 
-def find_earlier(texts: DataFrame) -> DataFrame:
-    """doc_id, shifts, ahead and first_words: what may be repeated in a document, a row for each earlier one.
+def find_earlier(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents that may repeat others, and for each a row for every earlier one: doc_id, shifts, ahead and first_words.
 
     ``first_words`` are the earlier document's words from number ``ahead`` on, and
     ``shifts`` how much later a shared fingerprint is in this document.
     """
     read = checkpointed(read_prints(texts))
-    shift = F.col("place") - F.col("first_place")
-    # Fingerprints at more than two places go to the row without a first document.
-    found = checkpointed(join_first(read).where("n > 2 or first_doc <> doc_id")
-                         .groupBy("doc_id", F.when(F.col("n") == 2, F.col("first_doc")).alias("first_doc"))
-                         .agg(F.collect_set(F.when(F.col("n") == 2, shift)).alias("shifts"), F.collect_set(F.when(F.col("n") > 2, F.col("hash"))).alias("common")))
-    common = found.where("first_doc is null").select("doc_id", "common")
-    stretches = checkpointed(read_stretches(texts.join(common, "doc_id").select("doc_id", "text", "common")))
-    same = join_first(stretches).where("first_doc <> doc_id").groupBy("doc_id", "first_doc").agg(F.collect_set(shift).alias("shifts"))
-    matches = checkpointed(found.where("first_doc is not null").select("doc_id", "first_doc", "shifts").unionByName(same)
+    prints = read.select("doc_id", F.inline(F.arrays_zip(F.col("prints").alias("hash"), F.col("places").alias("place"), F.col("contexts").alias("context"))))
+    shared = with_first(prints, ["hash"]).where("n > 2 or first_doc <> doc_id")
+    pairs, many = split_matches(shared, "n = 2", F.struct("hash", "place", "context"))
+    alike = with_first(many.select("doc_id", F.inline("rest")), ["hash", "context"], "left")
+    copies, common = split_matches(alike, "context <> 0 and first_doc <> doc_id", F.col("hash"))
+    stretches = checkpointed(read_stretches(among(texts, common).join(common, "doc_id").select("doc_id", "text", F.col("rest").alias("common"))))
+    places = stretches.select("doc_id", F.inline(F.arrays_zip(F.col("prints").alias("hash"), F.col("places").alias("place"))))
+    parts = (with_first(places, ["hash"]).where("first_doc <> doc_id")
+             .groupBy("doc_id", "first_doc").agg(F.collect_set(F.col("place") - F.col("first_place")).alias("shifts")))
+    matches = checkpointed(pairs.unionByName(copies).unionByName(parts)
                            .groupBy("doc_id", "first_doc").agg(F.array_distinct(F.flatten(F.collect_list("shifts"))).alias("shifts"))
                            .join(read.groupBy("doc_id").agg(F.max("length").alias("length")), "doc_id"))
-    ids = matches.select(F.col("first_doc").alias("doc_id")).distinct()
-    ids = F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids
 
     # Only the stretch beside this document is needed, and only it travels on.
     ahead = F.greatest(-F.array_max("shifts"), F.lit(0))
-    return matches.join(read_words(texts.join(ids, "doc_id", "left_semi")), "first_doc").select(
+    first = read_words(among(texts, matches.select(F.col("first_doc").alias("doc_id"))))
+    return matches, matches.join(first, "first_doc").select(
         "doc_id", "shifts", ahead.alias("ahead"),
         F.substring("first_words", 4 * ahead + 1, 4 * (F.col("length") - F.array_min("shifts") - ahead)).alias("first_words"))
 
@@ -266,10 +285,14 @@ def drop_repeats(docs: DataFrame) -> DataFrame:
         yield finish(held)
 
     texts = docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["text"].cast("string").alias("text"))
-    earlier = find_earlier(texts.where("text <> '' and doc_id is not null"))
-    return (texts.unionByName(earlier, allowMissingColumns=True).repartition("doc_id")
-            .sortWithinPartitions("doc_id", F.col("shifts").isNotNull())
-            .mapInPandas(cut, "doc_id long, lines int, removed_lines int, removed_words int, text string"))
+    repeating, earlier = find_earlier(texts.where("text <> '' and doc_id is not null"))
+    # Other documents stay where they are: only what they repeat of themselves is deleted.
+    moved = (among(texts, repeating).unionByName(earlier, allowMissingColumns=True).repartition("doc_id")
+             .sortWithinPartitions("doc_id", F.col("shifts").isNotNull()))
+    others = among(texts, repeating, "left_anti").select(
+        "doc_id", "text", *(F.lit(None).cast(earlier.schema[c].dataType).alias(c) for c in ("shifts", "ahead", "first_words")))
+    out = "doc_id long, lines int, removed_lines int, removed_words int, text string"
+    return moved.mapInPandas(cut, out).unionByName(others.mapInPandas(cut, out))
 
 
 def drop_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
