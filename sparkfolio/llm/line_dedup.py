@@ -87,12 +87,19 @@ def lowest(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def hash_runs(words: np.ndarray, size: int) -> np.ndarray:
-    """A hash of each ``size`` neighbouring words."""
-    count = max(len(words) - size + 1, 0)
-    hashes = np.zeros(count, np.uint64)
-    for i in range(size):
-        hashes = hashes * BASE + words[i : i + count]
-    return mixed(hashes)
+    """A hash of each ``size`` neighbouring words, put together from runs of 1, 2, 4 and more words."""
+    if len(words) < size:
+        return np.zeros(0, np.uint64)
+    hashes, done, run, width = np.zeros(len(words), np.uint64), 0, words, 1
+    while True:
+        step = np.uint64(pow(int(BASE), width, 1 << 64))
+        if size & width:
+            count = len(words) - done - width + 1
+            hashes = hashes[:count] * step + run[done : done + count]
+            done += width
+        if done == size:
+            return mixed(hashes)
+        run, width = run[:-width] * step + run[width:], 2 * width
 
 
 def winnow(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -115,6 +122,9 @@ def repeated_runs(own: np.ndarray, first: np.ndarray) -> list[tuple[int, int]]:
 
 def runs_within(words: np.ndarray) -> set[tuple[int, int]]:
     """The runs of a document that repeat an earlier part of the same document."""
+    prints = np.sort(winnow(words)[0])
+    if not (prints[1:] == prints[:-1]).any():
+        return set()
     hashes = hash_runs(words, LEAST_WORDS)
     repeated = np.ones(len(hashes), bool)
     repeated[np.unique(hashes, return_index=True)[1]] = False
