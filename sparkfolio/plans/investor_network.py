@@ -1,9 +1,9 @@
 """Influence of investors in the network of those who back the same companies.
 
 Influence flows from each investor to the partners, in proportion to the companies that
-they share; a small part is spread evenly.  What the partners in one company pass on is
-added up per company first, so that a step costs as much as there are names in the
-lists, not pairs of names.
+they share; a small part is spread evenly.  The companies that two investors share are
+counted once.  Each step then brings every investor's influence to these counts, which
+stay where they are unless there are very many investors.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ from sparkfolio.sources.schemas import COMPANIES
 PASSED_ON = 0.85
 #: Largest relative error of an investor's influence.
 TOLERANCE = 0.0005
+#: Investors whose influence is broadcast, at most; that of more is joined by a shuffle.
+BROADCAST_ROWS = 100_000
 
 
 def investor_influence(companies: DataFrame, passed_on: float = PASSED_ON, tolerance: float = TOLERANCE) -> DataFrame:
@@ -31,30 +33,28 @@ def investor_influence(companies: DataFrame, passed_on: float = PASSED_ON, toler
     ``c / (1 - passed_on)`` per shared company.
     """
     names = F.array_distinct(F.filter("select_investors", lambda name: name.isNotNull()))
-    listed = companies.select(F.monotonically_increasing_id().alias("company"), names.alias("names")).where(F.size("names") > 1)
-    backed = checkpointed(listed.select("company", "names", F.explode("names").alias("investor")))
-    shares = backed.groupBy("investor").agg(F.sum(F.size("names") - 1).alias("shared"), F.count("*").alias("companies"))
-    partners = (backed.select("investor", F.explode("names").alias("partner")).where("investor <> partner").distinct()
-                .groupBy("investor").agg(F.count("*").alias("partners")))
-    state = shares.join(partners, "investor")
-    n, total = state.agg(F.count("*"), F.sum("shared")).first()
+    backed = companies.select(names.alias("names")).where(F.size("names") > 1).select("names", F.explode("names").alias("investor"))
+    pairs = checkpointed(backed.select("investor", F.explode("names").alias("partner")).where("investor <> partner")
+                         .groupBy("investor", "partner").agg(F.count("*").alias("shared")))
+    state = checkpointed(pairs.groupBy("investor").agg(F.count("*").alias("partners"), F.sum("shared").alias("total")))
+    n, total = state.agg(F.count("*"), F.sum("total")).first()
     spread = (1 - passed_on) / max(n, 1)
-    links = backed.select("company", "investor")
-    state = checkpointed(state.withColumn("influence", F.col("shared") / F.lit(float(total or 1))).withColumn("before", F.lit(0.0)))
+    state = state.withColumn("influence", F.col("total") / F.lit(float(total or 1))).withColumn("before", F.lit(0.0))
 
     weight, first = 1.0, True
     while True:
-        given = F.col("influence") / F.col("shared")
-        pots = links.join(state.select("investor", given.alias("given")), "investor").groupBy("company").agg(F.sum("given").alias("pot"))
-        received = links.join(pots, "company").groupBy("investor").agg(F.sum("pot").alias("received"))
-        after = spread + passed_on * (F.col("received") - F.col("companies") * given)
-        state = checkpointed(state.join(received, "investor").withColumn("after", after).drop("received"))
-        change, least = state.agg(F.max(F.abs(F.col("after") - F.col("influence")) / F.col("shared")),
-                                  F.min(F.col("influence") / F.col("shared"))).first()
+        # Without a hint, Spark may take the pairs for small and broadcast them.
+        given = state.select(F.col("investor").alias("partner"), (F.col("influence") / F.col("total")).alias("given"))
+        given = given.hint("broadcast" if n <= BROADCAST_ROWS else "merge")
+        received = pairs.join(given, "partner").select("investor", (F.col("given") * F.col("shared")).alias("received"))
+        state = checkpointed(state.unionByName(received, allowMissingColumns=True).groupBy("investor")
+                             .agg(*(F.max(c).alias(c) for c in state.columns[1:]), (spread + passed_on * F.sum("received")).alias("after")))
+        change, least = state.agg(F.max(F.abs(F.col("after") - F.col("influence")) / F.col("total")),
+                                  F.min(F.col("influence") / F.col("total"))).first()
         if change is None or change / (1 - passed_on) <= tolerance * least:
             return state.select("investor", "partners", "influence")
         combined = weight * (F.col("after") - F.col("before")) + F.col("before")
-        state = state.select("investor", "shared", "companies", "partners", combined.alias("next"), F.col("influence").alias("before")) \
+        state = state.select("investor", "partners", "total", combined.alias("next"), F.col("influence").alias("before")) \
             .withColumnRenamed("next", "influence")
         weight = 1 / (1 - passed_on**2 / 2) if first else 1 / (1 - passed_on**2 * weight / 4)
         first = False

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from support import assert_same, duck, make_df
 
-from sparkfolio.plans import part_sales, stock
+from sparkfolio.plans import investor_network, part_sales, stock
 from sparkfolio.plans.investor_network import investor_influence, unicorn_investor_influence
 from sparkfolio.sources.schemas import MEAL_ORDERS, MEAL_STOCK, PART_SALES
 
@@ -68,3 +68,18 @@ def test_influence_follows_its_definition(spark, data_dirs):
     assert investor_influence(make_df(spark, [(["x"],)], "select_investors array<string>")).collect() == []
     lists = [r[0] for r in duck(data_dirs["sf0.01"]).execute("SELECT [select_investors] FROM companies").fetchall()]
     check_influence(unicorn_investor_influence(spark, data_dirs["sf0.01"]), [x[0] for x in lists])
+
+
+def test_pairs_of_investors_are_never_broadcast(spark, monkeypatch):
+    plans, keep = [], investor_network.checkpointed
+
+    def record(df):
+        kept = keep(df)
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return kept
+
+    monkeypatch.setattr(investor_network, "checkpointed", record)
+    monkeypatch.setattr(investor_network, "BROADCAST_ROWS", 0, raising=False)
+    lists = [["a", "b"], ["a", "c"], ["b", "c", "d"], ["d", None, "a"]]
+    check_influence(investor_influence(make_df(spark, [(x,) for x in lists], "select_investors array<string>")), lists)
+    assert any("SortMergeJoin" in plan for plan in plans) and not any("Broadcast" in plan for plan in plans)
