@@ -12,6 +12,8 @@ has been loaded before changes nothing.
 from __future__ import annotations
 
 import hashlib
+import re
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,7 +60,8 @@ class MonthlySales:
             return False
         dated = lines.where(F.col("order_date").isNotNull()).withColumn("month", period_start("order_date", "month"))
         stored = self.store.save(dated.repartition("month", F.pmod(F.xxhash64("order_id"), F.lit(8))), self.name("lines", batch), ["month"])
-        touched = [r["month"] for r in stored.select("month").distinct().collect()]  # one row per calendar month
+        # The stored folders tell the months, so that the lines are not read for them.
+        touched = sorted({date.fromisoformat(m) for f in stored.inputFiles() for m in re.findall(r"/month=([^/]+)/[^/]+$", f)})
         everything = stored
         for earlier in self.history[:-1]:
             everything = everything.unionByName(self.store.load(self.name("lines", earlier), stored.schema))

@@ -46,3 +46,14 @@ def test_batches_touch_only_their_months(spark, scratch_dir, monkeypatch):
     assert [tuple(r) for r in store.load(sales.name("figures", "late")).collect()] == [(day(1).replace(day=1), 4, 2, 2, Decimal("16.50"))]
     assert not sales.load("late", late, meals) and not sales.load("first", first, meals)
     assert sorted(map(tuple, sales.table().collect())) == [(day(1).replace(day=1), 4, 2, 2, Decimal("16.50")), before[1]]
+
+
+def test_stored_lines_are_not_read_for_their_months(spark, scratch_dir, monkeypatch):
+    meals = spark.createDataFrame([(1, Decimal("2.50"), None)], "meal_id long, meal_price decimal(8,2), meal_cost decimal(8,2)")
+    dated = spark.createDataFrame([(1, 7, dt.date(2024, m, 9), 1, 2) for m in (1, 2, 2)] + [(None, None, dt.date(2024, 2, 1), None, None), (2, 8, None, 1, 1)], LINES)
+    sales = delivery_months.MonthlySales(TableStore(spark, f"{scratch_dir}/written_months"))
+    with monkeypatch.context() as patch:
+        patch.setattr(type(dated), "collect", None)
+        assert sales.load("dated", dated, meals)
+        assert sales.load("undated", dated.where("order_date IS NULL"), meals)
+    assert sorted(map(tuple, sales.table().collect())) == [(dt.date(2024, 1, 1), 1, 1, 1, Decimal("5.00")), (dt.date(2024, 2, 1), 3, 2, 2, Decimal("10.00"))]
