delivery_meal_companions: count two meals as one pair and rank before gathering

Symptom: on large order tables the job spilled to disk in every step, as each pair of meals was held twice and all pairs were gathered and sorted per meal to keep three.
Evidence: over 42 million lines with a 1.5 GB heap it spilled 2772 MB and shuffled 1302 MB, and the largest task held 520 MB; over the profiler's 8.4 million lines (0.06 GB) it shuffled 314 MB, with 168 MB in the largest task and no spill.
Fix: a pair is counted once and seen from both meals after that; a meal's own orders are ranked with its companions, so that each task drops all but the best before rows are gathered per meal.
Effect: at 1 GB of input CPU 882 -> 758 s, shuffle 3.31 -> 1.58 GB, spill 0.54 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 30 -> 24 s, peak JVM execution memory of a task 940 -> 1208 MB; at 6 GB of input CPU 4028 -> 3303 s, shuffle 22.42 -> 13.88 GB, spill 3.41 -> 0.41 GB, read 2.16 -> 2.16 GB, longest task 27 -> 27 s, peak JVM execution memory of a task 738 -> 906 MB; with hot keys, at 1 GB of input CPU 902 -> 609 s, shuffle 2.62 -> 1.41 GB, spill 0.40 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 29 -> 20 s, peak JVM execution memory of a task 1074 -> 872 MB.

@@ -604,17 +604,22 @@ def meal_companions(orders: DataFrame, n: int = 3) -> DataFrame:
     """The ``n`` meals that share most orders with each meal, and their share of its orders.
 
     An order has a handful of lines, so its pairs are few.  Each meal is also paired with
-    itself, which counts its orders in the same pass.
+    itself, which counts its orders in the same pass.  Two meals are counted as one pair and
+    seen from both sides only then.  No companion shares more orders with a meal than it has,
+    so a meal's pair with itself goes first and is ranked along: all other pairs than the best
+    are dropped before anything is gathered per meal.
     """
     baskets = (orders.where(F.col("order_id").isNotNull() & F.col("meal_id").isNotNull())
                .groupBy("order_id").agg(F.collect_set("meal_id").alias("meals")))
-    pairs = (baskets.select(F.explode("meals").alias("meal_id"), "meals")
-             .select("meal_id", F.explode("meals").alias("companion_id"))
-             .groupBy("meal_id", "companion_id").agg(F.count(F.lit(1)).alias("shared_orders")))
+    pairs = (baskets.select(F.explode("meals").alias("one"), "meals").select("one", F.explode("meals").alias("other"))
+             .where(F.col("one") <= F.col("other"))
+             .groupBy("one", "other").agg(F.count(F.lit(1)).alias("shared_orders")))
+    side = lambda meal, companion: F.struct(F.col(meal).alias("meal_id"), F.col(companion).alias("companion_id"))
+    sides = pairs.select(F.inline(F.array_distinct(F.array(side("one", "other"), side("other", "one")))), "shared_orders")
     itself = F.col("meal_id") == F.col("companion_id")
+    best = top_per_group(sides, ["meal_id"], [F.desc(itself), F.desc("shared_orders"), F.asc("companion_id")], n + 1)
     own = F.max(F.when(itself, F.col("shared_orders"))).over(Window.partitionBy("meal_id"))
-    others = pairs.withColumn("orders", own).where(~itself)
-    return (top_per_group(others, ["meal_id"], [F.desc("shared_orders"), F.asc("companion_id")], n)
+    return (best.withColumn("orders", own).where(~itself)
             .select("meal_id", "companion_id", "shared_orders", (F.col("shared_orders") / F.col("orders")).alias("share")))
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import re
 from decimal import Decimal
 
 import pytest
@@ -222,3 +223,15 @@ def test_forecast_ignores_later_lines(spark):
     one, other = (sorted(D.demand_forecast(spark.createDataFrame(x, schema), dt.date(2024, 10, 1)).collect()) for x in (lines, lines + later))
     assert [round(r.forecast, 6) for r in one] == [round(r.forecast, 6) for r in other] == [10, 11, 12]
     assert [r.actual for r in one] == [0, 0, 0] and [r.actual for r in other] == [1000, 0, 0]
+
+
+def test_companions_are_ranked_before_they_are_gathered(spark):
+    """Made-up orders: 1 and 2 always come together, 9 comes alone; repeated lines and missing ids change nothing."""
+    held = {10: (1, 2, 3, 4, 5), 11: (1, 2, 5), 12: (2, 1), 13: (9,), 14: (5, 4), None: (1, 9)}
+    lines = [(order, meal) for order, meals in held.items() for meal in meals] + [(12, 1), (12, None), (13, None)]
+    companions = D.meal_companions(spark.createDataFrame(lines, "order_id long, meal_id long"))
+    expected = {1: [(2, 3, 1.0), (5, 2, 2 / 3), (3, 1, 1 / 3)], 2: [(1, 3, 1.0), (5, 2, 2 / 3), (3, 1, 1 / 3)], 3: [(1, 1, 1.0), (2, 1, 1.0), (4, 1, 1.0)],
+                4: [(5, 2, 1.0), (1, 1, 0.5), (2, 1, 0.5)], 5: [(1, 2, 2 / 3), (2, 2, 2 / 3), (4, 2, 2 / 3)]}
+    assert sorted(map(tuple, companions.collect())) == sorted((meal, *row) for meal, rows in expected.items() for row in rows)
+    plan = companions._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"WindowGroupLimit.*Partial", plan), plan
