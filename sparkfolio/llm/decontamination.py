op10_decontamination: let hits take their words along instead of shuffling texts

Symptom: to compare the few documents that share words with a benchmark question, the job shuffled the whole text of every document by id.
Evidence: over 0.51 GB it wrote 564 MB of shuffle and read 1127 MB, for 6863 leaks; scratch disk was 0.57 GB.
Fix: where a document's words match a question, the words that stand in the question's place are cut out at once, and only these are shuffled. If ids repeat, or there are over a million question windows, words are still looked up by id as before.
Effect: at 0.6 GB of input CPU 509 -> 595 s, shuffle 0.68 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.21 GB, longest task 21 -> 22 s, peak JVM execution memory of a task 139 -> 101 MB; at 6 GB of input CPU 3480 -> 3127 s, shuffle 6.84 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 18.13 -> 12.11 GB, longest task 63 -> 64 s, peak JVM execution memory of a task 133 -> 101 MB; with hot keys, at 0.6 GB of input CPU 321 -> 372 s, shuffle 0.20 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.37 GB, longest task 13 -> 18 s, peak JVM execution memory of a task 137 -> 101 MB.

@@ -8,7 +8,8 @@ Windows of either reading are joined by hash.  The documents' windows do not ove
 while those of the questions start at every word, so each stretch of two windows less
 a word has a window in common.
 
-A hit is then aligned with the whole question.  Runs of words that agree count, those
+A hit takes along the words that stand where the question would, so texts are not shuffled.
+It is then aligned with the whole question.  Runs of words that agree count, those
 a few words further on or back too, as a longer name or an added word moves the rest.
 The slots must be filled consistently: the same name in the question stands for the
 same name in the document.
@@ -98,36 +99,50 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Questions of fewer than 9 words can be missed: they are too short to tell a leak
     from chance.
     """
-    texts = docs.select(docs["doc_id"].alias("doc_id"), docs["text"].alias("text"))
+    texts = docs.select(docs["doc_id"].alias("doc_id"), docs["text"].alias("text")).where(docs["doc_id"].isNotNull())
     questions = benchmark.select(benchmark["item_id"].alias("item_id"), benchmark["text"].alias("text"))
-    found = leaks_by(RETOLD, texts, questions).unionByName(leaks_by(COPIED, texts, questions))
+    single = texts.groupBy("doc_id").count().where(F.col("count") > 1).isEmpty()
+    found = leaks_by(RETOLD, texts, questions, single).unionByName(leaks_by(COPIED, texts, questions, single))
     return found.groupBy("doc_id", "item_id").agg(F.max("agreement").alias("agreement"), F.max("verbatim").alias("verbatim"))
 
 
-def leaks_by(reading: Reading, texts: DataFrame, questions: DataFrame) -> DataFrame:
-    """The leaks that one way of reading shows."""
+def leaks_by(reading: Reading, texts: DataFrame, questions: DataFrame, single: bool) -> DataFrame:
+    """The leaks that one way of reading shows.  ``single``: no two texts have the same id."""
     items = questions.select("item_id", tokens(F.col("text"), reading.pattern).alias("item_words"))
-    items = checkpointed(items.withColumn("item_form", reading.form(F.col("item_words"))))
+    items = checkpointed(items.withColumn("item_form", reading.form(F.col("item_words")))
+                         .withColumn("longest", F.max(F.size("item_words")).over(Window.partitionBy("item_id"))))
     literal = lambda w: ~w.startswith("<")
-    asked = (items.select("item_id", "item_form", F.inline(windows(F.col("item_form"), reading.window, 1)))
+    asked = (items.select("item_id", "item_form", "longest", F.inline(windows(F.col("item_form"), reading.window, 1)))
              .where(F.size(F.filter(F.slice("item_form", F.col("position") + 1, reading.window), literal)) >= LITERALS)
-             .select("item_id", F.col("position").alias("item_position"), "hash"))
-    asked = F.broadcast(asked) if asked.count() <= BROADCAST_ROWS else asked
-    hits = (texts.select("doc_id", reading.form(tokens(F.col("text"), reading.pattern)).alias("form"))
-            .select("doc_id", F.inline(windows(F.col("form"), reading.window, reading.window)))
-            .join(asked, "hash")
-            .select("doc_id", "item_id", (F.col("position") - F.col("item_position")).alias("shift")).distinct())
-    return check_hits(reading, checkpointed(hits), texts, items)
-
-
-def check_hits(reading: Reading, hits: DataFrame, texts: DataFrame, items: DataFrame) -> DataFrame:
-    """The ``hits`` (doc_id, item_id, shift) that agree with enough of the question and fill its slots consistently."""
-    pairs = (texts.join(hits.select("doc_id").distinct(), "doc_id", "left_semi")
-             .select("doc_id", tokens(F.col("text"), reading.pattern).alias("words")).join(hits, "doc_id").join(items, "item_id"))
-    place = F.greatest(F.col("shift"), F.lit(0))
+             .select("item_id", "longest", F.col("position").alias("item_position"), "hash"))
+    few = asked.count() <= BROADCAST_ROWS
+    words = texts.select("doc_id", tokens(F.col("text"), reading.pattern).alias("words"))
+    # Windows are computed before they are dealt into rows: so the words are copied for hits only, not for every window.
+    parts = (words.withColumn("form", reading.form(F.col("words"))).withColumn("windows", windows(F.col("form"), reading.window, reading.window))
+             .select("doc_id", "words", F.col("windows.position").alias("position"), F.col("windows.hash").alias("hash")))
+    each = F.inline(F.arrays_zip("position", "hash"))
+    place = ["doc_id", "item_id", (F.col("position") - F.col("item_position")).alias("shift"), "longest"]
+    if few and single:
+        hits = parts.select("doc_id", "words", each).join(F.broadcast(asked), "hash").select(*place, "words")
+        return check_hits(reading, with_found(hits).distinct(), items)
+    # Windows that are shuffled can't take words along, and texts with the same id share their hits: look the words up by id.
+    hits = checkpointed(parts.select("doc_id", each).join(F.broadcast(asked) if few else asked, "hash").select(*place).distinct())
+    hit = texts.join(hits.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", tokens(F.col("text"), reading.pattern).alias("words"))
+    return check_hits(reading, with_found(hit.join(hits, "doc_id")), items)
+
+
+def with_found(hits: DataFrame) -> DataFrame:
+    """``hits`` with the words ``found`` where the question would stand, instead of all ``words`` of the text."""
     before = F.greatest(-F.col("shift"), F.lit(0))  # words of the question before the document's first
-    pairs = pairs.select("doc_id", "item_id", "shift", "item_words", "item_form", before.alias("before"),
-                         F.slice("words", place + 1, F.size("item_words") - before).alias("found"))
+    found = F.slice("words", F.greatest(F.col("shift"), F.lit(0)) + 1, F.col("longest") - before)
+    return hits.select("doc_id", "item_id", "shift", found.alias("found"))
+
+
+def check_hits(reading: Reading, hits: DataFrame, items: DataFrame) -> DataFrame:
+    """The ``hits`` (doc_id, item_id, shift, found) that agree with enough of the question and fill its slots consistently."""
+    before = F.greatest(-F.col("shift"), F.lit(0))
+    pairs = hits.join(items, "item_id").select("doc_id", "item_id", "shift", "item_words", "item_form", before.alias("before"),
+                                               F.slice("found", F.lit(1), F.size("item_words") - before).alias("found"))
     pairs = pairs.withColumn("form", reading.form(F.col("found"))).withColumn("ours", F.slice("item_form", F.col("before") + 1, F.size("found")))
     part = lambda of, i: F.slice(of, i + 1, reading.run)
     runs = F.filter(F.when(F.size("found") >= reading.run, F.sequence(F.lit(0), F.size("found") - reading.run)),

@@ -1,5 +1,6 @@
 """Licence notices within other text, and benchmark questions that were told anew or cut."""
 
+from sparkfolio.llm import decontamination
 from sparkfolio.llm.decontamination import find_leaks
 from sparkfolio.llm.license_scan import NOTICES, find_licenses
 
@@ -52,3 +53,18 @@ def test_questions_told_anew_or_cut(spark):
     names = list(texts)
     found = {(names[r.doc_id], r.item_id): r.verbatim for r in find_leaks(docs, benchmark).collect()}
     assert found == {("same", 1): True, ("longer name", 1): False, ("added word", 1): True, ("excerpt", 1): True, ("dense", 2): True}
+
+
+def test_leaks_are_found_without_shuffling_texts(spark, monkeypatch):
+    """Texts made up for the test: looked up by id, they give the same leaks as the words that hits take along."""
+    texts = [QUESTION, "well " * 11 + QUESTION.replace("Anna", "Maria Lopez"), "x " * 40 + LIST, " ".join(QUESTION.split()[9:]), "", None]
+    benchmark = spark.createDataFrame([(1, QUESTION), (2, LIST), (3, None), (None, QUESTION)], "item_id long, text string")
+    single = spark.createDataFrame([*enumerate(texts), (None, QUESTION), (None, LIST)], "doc_id long, text string")
+    # The second text with id 1 has no window in common with the question, only runs of words at the same place.
+    repeated = single.union(spark.createDataFrame([(0, QUESTION), (1, "well " * 11 + "if Anna buys some " + "pears " * 30), (5, LIST)], single.schema))
+    found = find_leaks(single, benchmark)
+    assert not [x for x in found._jdf.queryExecution().optimizedPlan().toString().split("\n") if "Join" in x and "doc_id" in x]
+    few = [sorted(map(tuple, find_leaks(docs, benchmark).collect())) for docs in (single, repeated)]
+    assert {(r[0], r[1]) for r in few[0]} == {(0, 1), (1, 1), (2, 2), (3, 1)} and {(r[0], r[1]) for r in few[1]} == {(0, 1), (1, 1), (2, 2), (3, 1), (5, 2)}
+    monkeypatch.setattr(decontamination, "BROADCAST_ROWS", 0)
+    assert [sorted(map(tuple, find_leaks(docs, benchmark).collect())) for docs in (single, repeated)] == few
